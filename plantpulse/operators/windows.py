@@ -62,3 +62,18 @@ def as_records(counts: DataFrame, start: Column) -> DataFrame:
     """Window counts as string records: key is the window start in epoch ms,
     value the count, both decimal text."""
     return counts.select(start.cast("string").alias("key"), F.col("count").cast("string").alias("value"))
+
+
+def counts_by_clock(df: DataFrame, clocks: dict[str, Column], size_ms: int = WINDOW_MS) -> DataFrame:
+    """``clock, window_start_ms, count`` for several time columns at once.
+
+    ``clocks`` maps a clock name to an epoch-ms column. Each row is expanded
+    into one (clock, window) pair per non-null time and counted in a single
+    aggregation, so all clocks share one shuffle.
+    """
+    pairs = F.array(*[F.struct(F.lit(name).alias("clock"), ms.cast("long").alias("ms"))
+                      for name, ms in clocks.items()])
+    times = df.select(F.explode(pairs).alias("_t")).select("_t.clock", "_t.ms")
+    return (times.where(F.col("ms").isNotNull())
+            .select("clock", floor_multiple("ms", size_ms).alias("window_start_ms"))
+            .groupBy("clock", "window_start_ms").count())

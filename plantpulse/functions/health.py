@@ -9,7 +9,10 @@ fields are ignored and no vocabulary is checked.
 
 The value is parsed once into a VARIANT with ``try_parse_json``; the JSON type
 of each field is then read from the variant, which tells strings, numbers,
-booleans, objects and nulls apart without a Python UDF.
+booleans, objects and nulls apart without a Python UDF. The work is split into
+four projections (parse, fields, types, verdict) applied one after another by
+:func:`plantpulse.operators.health.checked_records`; each stage refers to the
+previous one's columns, so every expensive step runs once per record.
 """
 
 from __future__ import annotations
@@ -47,36 +50,51 @@ def parse_wrapped(value: Column | str) -> Column:
     Spark's JSON readers stop after the first complete value and ignore what
     follows; inside the wrapper any trailing text becomes a parse error, and
     a value holding several comma-separated values gives more than one
-    element. Compute this once, in its own projection, and pass the result to
-    :func:`inspect_health`.
+    element. Compute this once, in its own projection; :func:`object_fields`,
+    :func:`field_types` and :func:`verdict` then work on the result in
+    projections of their own, so that no stage is recomputed per use.
     """
     v = F.col(value) if isinstance(value, str) else value
     return F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
 
 
-def inspect_health(value: Column | str, wrapped: Column | str) -> Column:
-    """Check and decode one health-check value.
+#: The eight fields as a struct of VARIANTs: casting the parsed object to it
+#: looks every field up in one pass (names match case-sensitively); a missing
+#: field gives null, a JSON null a VOID variant, and a non-object no struct.
+FIELDS_STRUCT = "struct<" + ",".join(f"{f}:variant" for f in HEALTH_FIELDS) + ">"
 
-    ``wrapped`` is :func:`parse_wrapped` of ``value``. Returns a struct with
-    ``reason`` (null for a valid record, else the first of
-    :data:`REJECT_REASONS` that applies), ``text`` (the ``lastStartedAt``
-    string when the value is an object holding it as a JSON string) and the
-    eight typed fields, filled only for valid records.
-    """
-    v = F.col(value) if isinstance(value, str) else value
+
+def object_fields(wrapped: Column | str) -> list[Column]:
+    """Stage 2: ``_doc`` (the fields, null unless the value is one JSON
+    object) from :func:`parse_wrapped` output."""
     w = F.col(wrapped) if isinstance(wrapped, str) else wrapped
-    doc = F.variant_get(w, "$[0]", "variant")
     single = F.variant_get(w, "$[1]", "variant").isNull()
-    is_object = w.isNotNull() & single & F.schema_of_variant(doc).startswith("OBJECT")
-
-    field = {f: F.variant_get(doc, f"$.{f}", "variant") for f in HEALTH_FIELDS}
-    jtype = {f: F.schema_of_variant(field[f]) for f in HEALTH_FIELDS}
-    present = [jtype[f].isNotNull() & (jtype[f] != F.lit("VOID")) for f in HEALTH_FIELDS]
-    typed_ok = [_is_number(jtype["temperature"])] + [
-        (jtype[f] == F.lit("STRING")) | _is_number(jtype[f]) for f in TEXT_FIELDS]
-    text = F.when(is_object & (jtype["lastStartedAt"] == F.lit("STRING")),
-                  F.variant_get(doc, "$.lastStartedAt", "string"))
-    started = parse_wire_timestamp(text)
+    doc = F.try_variant_get(w, "$[0]", FIELDS_STRUCT)
+    return [F.when(single, doc).alias("_doc")]
+
+
+def field_types(doc: str = "_doc") -> list[Column]:
+    """Stage 3: JSON type of each field (``_t_<field>``), the ``lastStartedAt``
+    text when it is a JSON string (``text``) and the candidate typed values
+    (``_v_<field>``)."""
+    cols = [F.schema_of_variant(F.col(f"{doc}.{f}")).alias(f"_t_{f}") for f in HEALTH_FIELDS]
+    is_text = F.schema_of_variant(F.col(f"{doc}.lastStartedAt")) == F.lit("STRING")
+    text = F.when(is_text, F.variant_get(F.col(f"{doc}.lastStartedAt"), "$", "string"))
+    cols.append(text.alias("text"))
+    cols.append(parse_wire_timestamp(text).alias("_v_lastStartedAt"))
+    cols.append(F.try_variant_get(F.col(f"{doc}.temperature"), "$", "float").alias("_v_temperature"))
+    for f in TEXT_FIELDS:
+        cols.append(F.try_variant_get(F.col(f"{doc}.{f}"), "$", "string").alias(f"_v_{f}"))
+    cols.append(F.col(doc).isNotNull().alias("_object"))
+    return cols
+
+
+def verdict(value: str = "value") -> list[Column]:
+    """Stage 4: ``reason`` (null when valid, else the first failed check of
+    :data:`REJECT_REASONS`) and the eight typed fields, filled only when
+    valid."""
+    v = F.col(value)
+    t = {f: F.col(f"_t_{f}") for f in HEALTH_FIELDS}
 
     def all_of(conds):
         out = conds[0]
@@ -84,23 +102,17 @@ def inspect_health(value: Column | str, wrapped: Column | str) -> Column:
             out = out & c
         return out
 
+    present = all_of([t[f].isNotNull() & (t[f] != F.lit("VOID")) for f in HEALTH_FIELDS])
+    typed = all_of([_is_number(t["temperature"])] + [
+        (t[f] == F.lit("STRING")) | _is_number(t[f]) for f in TEXT_FIELDS])
     reason = (F.when(v.isNull() | v.rlike(_BLANK), F.lit("empty"))
-              .when(~is_object, F.lit("not_object"))
-              .when(~all_of(present), F.lit("missing"))
-              .when(~all_of(typed_ok), F.lit("bad_type"))
-              .when(started.isNull(), F.lit("bad_time")))
+              .when(~F.col("_object"), F.lit("not_object"))
+              .when(~present, F.lit("missing"))
+              .when(~typed, F.lit("bad_type"))
+              .when(F.col("_v_lastStartedAt").isNull(), F.lit("bad_time")))
     valid = reason.isNull()
-
-    fields = []
-    for f in HEALTH_FIELDS:
-        if f == "lastStartedAt":
-            col = started
-        elif f == "temperature":
-            col = F.try_variant_get(doc, "$.temperature", "float")
-        else:
-            col = F.variant_get(doc, f"$.{f}", "string")
-        fields.append(F.when(valid, col).alias(f))
-    return F.struct(reason.alias("reason"), text.alias("text"), *fields)
+    return [reason.alias("reason"), F.col("text")] + [
+        F.when(valid, F.col(f"_v_{f}")).alias(f) for f in HEALTH_FIELDS]
 
 
 def encode_health(cols: dict[str, Column] | None = None, zone: str = "UTC") -> Column:
@@ -121,4 +133,5 @@ def encode_health(cols: dict[str, Column] | None = None, zone: str = "UTC") -> C
 
 
 __all__ = ["HEALTH_FIELDS", "TEXT_FIELDS", "REJECT_REASONS", "HEALTH_DDL", "WIRE_FORMAT",
-           "parse_wrapped", "inspect_health", "encode_health"]
+           "FIELDS_STRUCT", "parse_wrapped", "object_fields", "field_types", "verdict",
+           "encode_health"]

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.functions.health import HEALTH_FIELDS, encode_health, inspect_health, parse_wrapped
+from plantpulse.functions.health import (HEALTH_FIELDS, encode_health, field_types, object_fields,
+                                         parse_wrapped, verdict)
 from plantpulse.functions.times import as_date, local_date, uptime_period
 from plantpulse.sources.topics import RECORD_ID
 
@@ -29,39 +30,66 @@ def checked_records(records: DataFrame, keep_rejected_value: bool = False) -> Da
     """
     keys = [c for c in ENVELOPE_KEYS if c in records.columns]
     parsed = records.select(*keys, "value", parse_wrapped("value").alias("_wrapped"))
-    checked = parsed.select(*keys, "value", inspect_health("value", "_wrapped").alias("_check"))
-    out = [*keys, "_check.reason", "_check.text", *[f"_check.{f}" for f in HEALTH_FIELDS]]
+    fields = parsed.select(*keys, "value", *object_fields("_wrapped"))
+    typed = fields.select(*keys, "value", *field_types("_doc"))
+    checked = typed.select(*keys, "value", *verdict("value"))
+    out = [*keys, "reason", "text", *HEALTH_FIELDS]
     if keep_rejected_value:
-        out.append(F.when(F.col("_check.reason").isNotNull(), F.col("value")).alias("value"))
+        out.append(F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
     return checked.select(*out)
 
 
+def _few_splits(records: DataFrame) -> bool:
+    """True for a batch input with fewer splits than the cluster has cores."""
+    if records.isStreaming:
+        return False
+    return records.rdd.getNumPartitions() < records.sparkSession.sparkContext.defaultParallelism
+
+
+def unique_checked(records: DataFrame, cols: list, keep_rejected_value: bool = False) -> DataFrame:
+    """:func:`checked_records` projected to ``cols``, one row per record.
+
+    The dedupe is one hash exchange on ``(partition, offset)``, a key without
+    skew. Normally records are decoded where they are read and only the
+    projected typed columns cross the exchange. When the input has fewer
+    splits than there are cores (one large unsplittable file), the raw records
+    are exchanged first, so that decoding runs on every core; the dedupe then
+    needs no second exchange.
+
+    ``dropDuplicates`` keeps its non-key columns as aggregate results, so a
+    filter on them stays above the dedupe and the decode is not copied into
+    it.
+    """
+    if _few_splits(records):
+        spread = records.repartition(*RECORD_ID)
+        checked = checked_records(spread, keep_rejected_value).select(*cols)
+    else:
+        checked = checked_records(records, keep_rejected_value).select(*cols).repartition(*RECORD_ID)
+    return checked.dropDuplicates(RECORD_ID)
+
+
 def validate_health(records: DataFrame) -> DataFrame:
     """``partition, offset, ok``: one row per record, ``ok`` when it decodes in full."""
-    checked = checked_records(records).select(*RECORD_ID, F.col("reason").isNull().alias("ok"))
-    return checked.dropDuplicates(RECORD_ID)
+    return unique_checked(records, [*RECORD_ID, F.col("reason").isNull().alias("ok")])
 
 
 def health_rejects(records: DataFrame) -> DataFrame:
     """Invalid records with their value and the first reason that rejects them."""
-    checked = checked_records(records, keep_rejected_value=True)
-    rejected = checked.select(*RECORD_ID, "value", "reason").dropDuplicates(RECORD_ID)
+    rejected = unique_checked(records, [*RECORD_ID, "value", "reason"], keep_rejected_value=True)
     return rejected.where(F.col("reason").isNotNull())
 
 
 def decode_health(records: DataFrame, extra: tuple[str, ...] = ("key",)) -> DataFrame:
     """Typed rows of valid records, one per record, keeping envelope columns."""
-    checked = checked_records(records)
-    cols = [*RECORD_ID, *extra, "reason", *HEALTH_FIELDS]
-    decoded = checked.select(*cols).dropDuplicates(RECORD_ID)
+    decoded = unique_checked(records, [*RECORD_ID, *extra, "reason", *HEALTH_FIELDS])
     return decoded.where(F.col("reason").isNull()).drop("reason")
 
 
 def wire_times(records: DataFrame) -> DataFrame:
     """``partition, offset, text`` of records whose value is one JSON object with
     a string ``lastStartedAt``; the text is kept verbatim."""
-    checked = checked_records(records).select(*RECORD_ID, "text")
-    return checked.dropDuplicates(RECORD_ID).where(F.col("text").isNotNull())
+    times = unique_checked(records, [*RECORD_ID, "text"])
+    return times.where(F.col("text").isNotNull())
 
 
 def encode_health_values(checks: DataFrame, zone: str = "UTC",

@@ -132,14 +132,15 @@ def window_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENTRY_WINDOW_COUNT_SQL = """
 SELECT CAST(epoch_us(ts) // 10000000 * 10000 AS VARCHAR) AS key, CAST(count(*) AS VARCHAR) AS value
-FROM events GROUP BY 1
+FROM events WHERE ts IS NOT NULL GROUP BY 1
 """
 
 
 def entry_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared events per 10-second window of their time, as string records.
 
-    ``ts`` has no zone and is read as UTC; every row counts.
+    ``ts`` has no zone and is read as UTC; every row with a time counts,
+    repeated rows included (a row without a time lies in no window).
     """
     events = read_table(spark, data_dir, "events").select(ntz_as_utc("ts").alias("ts"))
     counts = window_counts(events, "ts")

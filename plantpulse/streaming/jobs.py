@@ -53,10 +53,20 @@ def uptime_days(started: str, as_of: dt.date | str | None, zone: str):
     return uptime_period(local_date(started, zone), end).days
 
 
+def spread_records(records: DataFrame, spread: bool) -> DataFrame:
+    """Hash-partition raw records by record id ahead of decoding.
+
+    The dedupe needs this exchange anyway; placing it before the decode lets
+    decoding use every core even when the source has few partitions (a topic
+    with fewer partitions than the cluster has cores, or one large file).
+    """
+    return records.repartition(*RECORD_ID) if spread else records
+
+
 def start_uptime_job(records: DataFrame, uptimes_dir: str, rejects_dir: str, checkpoint: str,
                      as_of: dt.date | str | None = None, zone: str = "UTC",
                      trigger: dict | None = None, name: str | None = None,
-                     fail_fast: bool = False) -> StreamingQuery:
+                     fail_fast: bool = False, spread: bool = True) -> StreamingQuery:
     """Validate health checks and publish one uptime record per valid record.
 
     Output: ``uptimes_dir`` gets ``key`` (serial) and ``value`` (uptime day
@@ -66,9 +76,10 @@ def start_uptime_job(records: DataFrame, uptimes_dir: str, rejects_dir: str, che
     is cached while its two outputs are written.
 
     With ``fail_fast`` the job instead stops with an error at the first
-    record that does not decode in full, and writes no rejects.
+    record that does not decode in full, and writes no rejects. ``spread``:
+    see :func:`spread_records`.
     """
-    checked = checked_records(records, keep_rejected_value=True)
+    checked = checked_records(spread_records(records, spread), keep_rejected_value=True)
     if fail_fast:
         error = F.concat(F.lit("health check does not decode: "), F.coalesce("reason", F.lit("")))
         checked = checked.where(F.assert_true(F.col("reason").isNull(), error).isNull())
@@ -176,15 +187,17 @@ def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
 
 
 def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, checkpoint: str,
-                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, name: str | None = None,
+                      spread: bool = True) -> StreamingQuery:
     """Land health checks in a typed table partitioned by record date.
 
     Valid records go to ``table_dir`` partitioned by ``record_date`` and by
     load batch; rewriting a replayed batch replaces exactly its own
     partitions, so reruns and restarts add no duplicates. Invalid records go
-    to ``rejects_dir`` with partition, offset, value and reason.
+    to ``rejects_dir`` with partition, offset, value and reason. ``spread``:
+    see :func:`spread_records`.
     """
-    checked = checked_records(records, keep_rejected_value=True)
+    checked = checked_records(spread_records(records, spread), keep_rejected_value=True)
     rows = (checked.dropDuplicates(RECORD_ID)
             .withColumn("record_date", local_date("timestamp", "UTC")))
     table_cols = ["partition", "offset", "timestamp", "record_date", "key", *HEALTH_FIELDS]

@@ -170,15 +170,18 @@ def restart_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.restart_log(decoded)
 
 
-def approx_serials_per_hour(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_serials_per_hour(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct serials and exact valid records per hour of record time.
 
-    ``approx_count_distinct`` is a HyperLogLog++ sketch merged across tasks;
-    ``rsd`` is its relative standard deviation.
+    Each task builds a DataSketches HLL sketch per hour and the sketches are
+    merged after the shuffle, so an hour's state is a few KB whatever its
+    size. For small hours the sketch keeps exact coupons (no register
+    collisions); with ``lg_config_k=14`` the relative standard error of large
+    estimates is about 0.8%.
     """
     decoded = ops.decode_health(health_records(spark, data_dir), extra=("timestamp",))
     return (decoded.groupBy(window_start_ms("timestamp", 3_600_000).alias("window_start_ms"))
-            .agg(F.approx_count_distinct("serial", rsd).cast("double").alias("serials"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("serial", lg_config_k)).cast("double").alias("serials"),
                  F.count(F.lit(1)).alias("records")))
 
 

@@ -174,7 +174,8 @@ def event_publish_job(spark: SparkSession, data_dir: str, tolerance_ms: int = 10
     """Publish timestamped rows as event records keyed by event time."""
     from plantpulse.operators.events import event_records
     run_dir = new_run_folder(spark, "event-publish")
-    ticks = spark.read.parquet(table_path(data_dir, "tick_rows")).dropDuplicates(["tick_id"])
+    from plantpulse.plans.ticks import distinct_ticks
+    ticks = distinct_ticks(spark, data_dir)
     write_topic(event_records(ticks, tolerance_ms=tolerance_ms), f"{run_dir}/topic")
     return spark.read.schema("key STRING, value STRING, timestamp TIMESTAMP").parquet(f"{run_dir}/topic")
 

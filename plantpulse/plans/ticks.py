@@ -13,7 +13,8 @@ TOLERANCE_MS = 1000
 
 def distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tick_rows`` with repeated rows (equal ``tick_id``) once."""
-    return read_table(spark, data_dir, "tick_rows").dropDuplicates(["tick_id"])
+    ticks = read_table(spark, data_dir, "tick_rows")
+    return ticks.repartition("tick_id").dropDuplicates(["tick_id"])
 
 
 LABEL_LATENESS_SQL = f"""

@@ -83,12 +83,32 @@ def kafka_records(df: DataFrame) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record ``(partition, offset)``; replayed copies removed.
 
-    Copies are identical in every column, so any of them is the record. In a
-    batch plan this is one hash shuffle on a unique key, which spreads evenly
-    whatever the skew of the payload. On a stream the seen keys are kept in
-    the state store across batches and restarts.
+    Copies are identical in every column, so any of them is the record. The
+    records are hash-partitioned on the record id and deduplicated after the
+    exchange: one shuffle on a unique key, which spreads evenly whatever the
+    skew of the payload, and no map-side partial aggregate (on a unique key
+    it would not reduce anything). On a stream the seen keys are kept in the
+    state store across batches and restarts.
     """
-    return df.dropDuplicates(RECORD_ID)
+    return df.repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
+
+
+def drop_replays(records: DataFrame, mode: str = "exact") -> DataFrame:
+    """Remove replayed copies from a stream of records.
+
+    ``"exact"`` keeps every seen record id in the state store (exact, state
+    grows with the topic). ``"none"`` trusts the source to deliver each
+    offset once per query, as the Kafka source does with checkpointed
+    offsets. Any other value is a duration such as ``"7 days"``: copies
+    arriving within that time after the record time are removed, state older
+    than that is dropped, and records stamped further behind the newest
+    record time than that are dropped as late.
+    """
+    if mode == "none":
+        return records
+    if mode == "exact":
+        return records.dropDuplicates(RECORD_ID)
+    return records.withWatermark("timestamp", mode).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
 def stamped(df: DataFrame, ts: Column | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantpulse.functions.health import HEALTH_FIELDS
 from plantpulse.functions.times import as_date, epoch_ms, local_date, uptime_period
 from plantpulse.operators.health import checked_records
-from plantpulse.sources.topics import RECORD_COLUMNS, RECORD_ID
+from plantpulse.sources.topics import RECORD_COLUMNS, RECORD_ID, drop_replays
 from plantpulse.streaming.sinks import write_batch
 
 WINDOW = "10 seconds"
@@ -66,7 +66,8 @@ def spread_records(records: DataFrame, spread: bool) -> DataFrame:
 def start_uptime_job(records: DataFrame, uptimes_dir: str, rejects_dir: str, checkpoint: str,
                      as_of: dt.date | str | None = None, zone: str = "UTC",
                      trigger: dict | None = None, name: str | None = None,
-                     fail_fast: bool = False, spread: bool = True) -> StreamingQuery:
+                     fail_fast: bool = False, spread: bool = True,
+                     replays: str = "exact") -> StreamingQuery:
     """Validate health checks and publish one uptime record per valid record.
 
     Output: ``uptimes_dir`` gets ``key`` (serial) and ``value`` (uptime day
@@ -77,14 +78,15 @@ def start_uptime_job(records: DataFrame, uptimes_dir: str, rejects_dir: str, che
 
     With ``fail_fast`` the job instead stops with an error at the first
     record that does not decode in full, and writes no rejects. ``spread``:
-    see :func:`spread_records`.
+    see :func:`spread_records`; ``replays``: see
+    :func:`plantpulse.sources.topics.drop_replays`.
     """
     checked = checked_records(spread_records(records, spread), keep_rejected_value=True)
     if fail_fast:
         error = F.concat(F.lit("health check does not decode: "), F.coalesce("reason", F.lit("")))
         checked = checked.where(F.assert_true(F.col("reason").isNull(), error).isNull())
     days = uptime_days("lastStartedAt", as_of, zone)
-    rows = (checked.dropDuplicates(RECORD_ID)
+    rows = (drop_replays(checked, replays)
             .select(*RECORD_ID, "value", "reason", F.col("serial").alias("key"),
                     days.cast("string").alias("days")))
 
@@ -147,15 +149,16 @@ def start_window_count_job(records: DataFrame, aggregate_dir: str, checkpoint: s
 
 def start_record_copy(records: DataFrame, topic_dir: str, checkpoint: str,
                       columns: tuple[str, ...] = RECORD_COLUMNS,
-                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, name: str | None = None,
+                      replays: str = "exact") -> StreamingQuery:
     """Copy each record once to a topic folder with Spark's file sink.
 
     The file sink commits every batch in its metadata log, so readers of the
-    folder see each batch once even when it is replayed. The dedupe state
-    keeps every seen record id, so copies that arrive much later are still
-    recognised.
+    folder see each batch once even when it is replayed. With the default
+    ``replays="exact"`` the dedupe state keeps every seen record id, so
+    copies that arrive much later are still recognised.
     """
-    out = records.dropDuplicates(RECORD_ID).select(*columns)
+    out = drop_replays(records, replays).select(*columns)
     return _start(out.writeStream.format("parquet").option("path", topic_dir),
                   checkpoint, trigger, name)
 
@@ -188,7 +191,7 @@ def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
 
 def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, checkpoint: str,
                       trigger: dict | None = None, name: str | None = None,
-                      spread: bool = True) -> StreamingQuery:
+                      spread: bool = True, replays: str = "exact") -> StreamingQuery:
     """Land health checks in a typed table partitioned by record date.
 
     Valid records go to ``table_dir`` partitioned by ``record_date`` and by
@@ -198,7 +201,7 @@ def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, chec
     see :func:`spread_records`.
     """
     checked = checked_records(spread_records(records, spread), keep_rejected_value=True)
-    rows = (checked.dropDuplicates(RECORD_ID)
+    rows = (drop_replays(checked, replays)
             .withColumn("record_date", local_date("timestamp", "UTC")))
     table_cols = ["partition", "offset", "timestamp", "record_date", "key", *HEALTH_FIELDS]
 

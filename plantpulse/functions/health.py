@@ -10,7 +10,7 @@ fields are ignored and no vocabulary is checked.
 The value is parsed once into a VARIANT with ``try_parse_json``; the JSON type
 of each field is then read from the variant, which tells strings, numbers,
 booleans, objects and nulls apart without a Python UDF. The work is split into
-four projections (parse, fields, types, verdict) applied one after another by
+five projections (parse, fields, types, verdict, typed fields) applied one after another by
 :func:`plantpulse.operators.health.checked_records`; each stage refers to the
 previous one's columns, so every expensive step runs once per record.
 """
@@ -90,9 +90,8 @@ def field_types(doc: str = "_doc") -> list[Column]:
 
 
 def verdict(value: str = "value") -> list[Column]:
-    """Stage 4: ``reason`` (null when valid, else the first failed check of
-    :data:`REJECT_REASONS`) and the eight typed fields, filled only when
-    valid."""
+    """Stage 4: ``reason``, null when valid, else the first failed check of
+    :data:`REJECT_REASONS`."""
     v = F.col(value)
     t = {f: F.col(f"_t_{f}") for f in HEALTH_FIELDS}
 
@@ -110,9 +109,13 @@ def verdict(value: str = "value") -> list[Column]:
               .when(~present, F.lit("missing"))
               .when(~typed, F.lit("bad_type"))
               .when(F.col("_v_lastStartedAt").isNull(), F.lit("bad_time")))
-    valid = reason.isNull()
-    return [reason.alias("reason"), F.col("text")] + [
-        F.when(valid, F.col(f"_v_{f}")).alias(f) for f in HEALTH_FIELDS]
+    return [reason.alias("reason")]
+
+
+def valid_fields() -> list[Column]:
+    """Stage 5: the eight typed fields, filled only when ``reason`` is null."""
+    valid = F.col("reason").isNull()
+    return [F.when(valid, F.col(f"_v_{f}")).alias(f) for f in HEALTH_FIELDS]
 
 
 def encode_health(cols: dict[str, Column] | None = None, zone: str = "UTC") -> Column:
@@ -133,5 +136,5 @@ def encode_health(cols: dict[str, Column] | None = None, zone: str = "UTC") -> C
 
 
 __all__ = ["HEALTH_FIELDS", "TEXT_FIELDS", "REJECT_REASONS", "HEALTH_DDL", "WIRE_FORMAT",
-           "FIELDS_STRUCT", "parse_wrapped", "object_fields", "field_types", "verdict",
+           "FIELDS_STRUCT", "parse_wrapped", "object_fields", "field_types", "verdict", "valid_fields",
            "encode_health"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions.health import (HEALTH_FIELDS, encode_health, field_types, object_fields,
-                                         parse_wrapped, verdict)
+                                         parse_wrapped, valid_fields, verdict)
 from plantpulse.functions.times import as_date, local_date, uptime_period
 from plantpulse.sources.topics import RECORD_ID
 
@@ -32,7 +32,8 @@ def checked_records(records: DataFrame, keep_rejected_value: bool = False) -> Da
     parsed = records.select(*keys, "value", parse_wrapped("value").alias("_wrapped"))
     fields = parsed.select(*keys, "value", *object_fields("_wrapped"))
     typed = fields.select(*keys, "value", *field_types("_doc"))
-    checked = typed.select(*keys, "value", *verdict("value"))
+    judged = typed.select(*keys, "value", "text", *[f"_v_{f}" for f in HEALTH_FIELDS], *verdict("value"))
+    checked = judged.select(*keys, "value", "text", "reason", *valid_fields())
     out = [*keys, "reason", "text", *HEALTH_FIELDS]
     if keep_rejected_value:
         out.append(F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))

@@ -18,6 +18,7 @@ import argparse
 from plantpulse.session import build_session
 from plantpulse.sources.topics import read_kafka, read_topic_stream
 from plantpulse.streaming import jobs
+from plantpulse.streaming.sinks import kafka_sink
 
 
 def _source(spark, where: str, kafka: str | None):
@@ -34,6 +35,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--events-source", help="event topic (pipeline 'all')")
     parser.add_argument("--out", required=True, help="folder for sinks and checkpoints")
     parser.add_argument("--kafka", help="bootstrap servers; sources are then topic names")
+    parser.add_argument("--to-kafka", action="store_true",
+                        help="publish to the 'uptimes' and 'aggregate' topics instead of folders")
     parser.add_argument("--as-of", help="uptime end date (default: today in --zone)")
     parser.add_argument("--zone", default="UTC")
     parser.add_argument("--since", help="count only records stamped at or after this instant")
@@ -46,12 +49,14 @@ def main(argv: list[str] | None = None) -> None:
     started = []
     if args.pipeline in ("uptimes", "all"):
         src = _source(spark, args.source if args.pipeline == "uptimes" else args.health_source, args.kafka)
-        started.append(jobs.start_uptime_job(src, f"{out}/uptimes", f"{out}/rejects",
+        uptimes = kafka_sink(args.kafka, "uptimes") if args.to_kafka else f"{out}/uptimes"
+        started.append(jobs.start_uptime_job(src, uptimes, f"{out}/rejects",
                                              f"{out}/checkpoints/uptimes", as_of=args.as_of,
                                              zone=args.zone, trigger=trigger, name="uptimes"))
     if args.pipeline in ("counts", "all"):
         src = _source(spark, args.source if args.pipeline == "counts" else args.events_source, args.kafka)
-        started.append(jobs.start_window_count_job(src, f"{out}/aggregate", f"{out}/checkpoints/aggregate",
+        aggregate = kafka_sink(args.kafka, "aggregate") if args.to_kafka else f"{out}/aggregate"
+        started.append(jobs.start_window_count_job(src, aggregate, f"{out}/checkpoints/aggregate",
                                                    since=args.since, trigger=trigger, name="aggregate"))
     for q in started:
         q.awaitTermination()

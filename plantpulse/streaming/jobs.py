@@ -25,7 +25,7 @@ from plantpulse.functions.health import HEALTH_FIELDS
 from plantpulse.functions.times import as_date, epoch_ms, local_date, uptime_period
 from plantpulse.operators.health import checked_records
 from plantpulse.sources.topics import RECORD_COLUMNS, RECORD_ID, drop_replays
-from plantpulse.streaming.sinks import write_batch
+from plantpulse.streaming.sinks import BatchSink, as_sink
 
 WINDOW = "10 seconds"
 WATERMARK = "1 day"
@@ -63,7 +63,8 @@ def spread_records(records: DataFrame, spread: bool) -> DataFrame:
     return records.repartition(*RECORD_ID) if spread else records
 
 
-def start_uptime_job(records: DataFrame, uptimes_dir: str, rejects_dir: str, checkpoint: str,
+def start_uptime_job(records: DataFrame, uptimes_dir: str | BatchSink, rejects_dir: str | BatchSink,
+                     checkpoint: str,
                      as_of: dt.date | str | None = None, zone: str = "UTC",
                      trigger: dict | None = None, name: str | None = None,
                      fail_fast: bool = False, spread: bool = True,
@@ -72,8 +73,9 @@ def start_uptime_job(records: DataFrame, uptimes_dir: str, rejects_dir: str, che
 
     Output: ``uptimes_dir`` gets ``key`` (serial) and ``value`` (uptime day
     component as text); ``rejects_dir`` gets ``partition, offset, value,
-    reason`` of invalid records. Both are written per batch, so a replayed
-    batch is not duplicated. Each value is parsed once per batch; the batch
+    reason`` of invalid records. Folders are written per batch, so a replayed
+    batch is not duplicated; either may instead be a ``foreachBatch``
+    function such as :func:`plantpulse.streaming.sinks.kafka_sink`. Each value is parsed once per batch; the batch
     is cached while its two outputs are written.
 
     With ``fail_fast`` the job instead stops with an error at the first
@@ -90,14 +92,16 @@ def start_uptime_job(records: DataFrame, uptimes_dir: str, rejects_dir: str, che
             .select(*RECORD_ID, "value", "reason", F.col("serial").alias("key"),
                     days.cast("string").alias("days")))
 
+    uptimes, rejects = as_sink(uptimes_dir), as_sink(rejects_dir)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             valid = batch.where(F.col("reason").isNull())
-            write_batch(valid.select("key", F.col("days").alias("value")), uptimes_dir, batch_id)
+            uptimes(valid.select("key", F.col("days").alias("value")), batch_id)
             if not fail_fast:
-                write_batch(batch.where(F.col("reason").isNotNull())
-                            .select(*RECORD_ID, "value", "reason"), rejects_dir, batch_id)
+                rejects(batch.where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason"),
+                        batch_id)
         finally:
             batch.unpersist()
 
@@ -125,7 +129,7 @@ def window_count_updates(records: DataFrame, size: str = WINDOW,
     return counts.select(epoch_ms("window.start").alias("window_start_ms"), "count")
 
 
-def start_window_count_job(records: DataFrame, aggregate_dir: str, checkpoint: str,
+def start_window_count_job(records: DataFrame, aggregate_dir: str | BatchSink, checkpoint: str,
                            size: str = WINDOW, watermark: str | None = WATERMARK,
                            since: dt.datetime | str | None = None,
                            trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -134,16 +138,13 @@ def start_window_count_job(records: DataFrame, aggregate_dir: str, checkpoint: s
     Update mode: every batch writes each window whose total changed, with its
     new total, to ``aggregate_dir/batch_id=<n>`` as ``key`` (window start in
     epoch ms) and ``value`` (count). The latest value per key is the table;
-    see :func:`plantpulse.streaming.sinks.latest_rows`.
+    see :func:`plantpulse.streaming.sinks.latest_rows`. ``aggregate_dir`` may
+    instead be a ``foreachBatch`` function, such as a Kafka sink.
     """
     updates = window_count_updates(records, size, watermark, since).select(
         F.col("window_start_ms").cast("string").alias("key"),
         F.col("count").cast("string").alias("value"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, aggregate_dir, batch_id)
-
-    return _start(updates.writeStream.outputMode("update").foreachBatch(write),
+    return _start(updates.writeStream.outputMode("update").foreachBatch(as_sink(aggregate_dir)),
                   checkpoint, trigger, name)
 
 
@@ -183,8 +184,10 @@ def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
     out = latest.select("serial", "timestamp", "lastStartedAt",
                         uptime_days("lastStartedAt", as_of, zone).alias("days"))
 
+    sink = as_sink(changelog_dir)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("serial").isNotNull()), changelog_dir, batch_id)
+        sink(batch.where(F.col("serial").isNotNull()), batch_id)
 
     return _start(out.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, name)
 
@@ -212,8 +215,8 @@ def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, chec
              .withColumn("batch_id", F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("record_date", "batch_id").parquet(table_dir))
-            write_batch(batch.where(F.col("reason").isNotNull())
-                        .select(*RECORD_ID, "value", "reason"), rejects_dir, batch_id)
+            as_sink(rejects_dir)(batch.where(F.col("reason").isNotNull())
+                                 .select(*RECORD_ID, "value", "reason"), batch_id)
         finally:
             batch.unpersist()
 

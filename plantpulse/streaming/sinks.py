@@ -55,3 +55,25 @@ def latest_rows(changelog: DataFrame, keys: Sequence[str], order: str = BATCH_CO
     latest = changelog.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(order)).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
+BatchSink = Callable[[DataFrame, int], None]
+
+
+def kafka_sink(servers: str, topic: str) -> BatchSink:
+    """A ``foreachBatch`` function sending ``key``/``value`` records to Kafka.
+
+    Needs the Spark Kafka connector. Kafka has no idempotent overwrite, so a
+    batch replayed after a failure is sent again (at-least-once); consumers
+    of a changelog keep the latest value per key, which makes that harmless.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        (df.select(F.col("key").cast("string"), F.col("value").cast("string"))
+         .write.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("topic", topic).save())
+    return write
+
+
+def as_sink(target: str | BatchSink) -> BatchSink:
+    """A folder path becomes :func:`batch_writer`; a function is used as is."""
+    return batch_writer(target) if isinstance(target, str) else target

@@ -124,3 +124,21 @@ def test_uptime_latest_ignores_older_late_record(spark):
     log = read_batches(spark, f"{run}/latest", "serial STRING, timestamp TIMESTAMP, lastStartedAt TIMESTAMP, days INT")
     (row,) = latest_rows(log, ["serial"]).collect()
     assert row["lastStartedAt"] == dt.datetime(2024, 1, 2) and row["days"] == 30
+
+
+def test_command_line_runs_both_pipelines_and_resumes(spark):
+    from plantpulse.__main__ import main
+    folder = data_dir("sf0.001")
+    run = tempfile.mkdtemp(prefix="cli-")
+    src_h, src_e = f"{run}/hc", f"{run}/ev"
+    read_topic(spark, table_path(folder, "healthchecks")).write.parquet(src_h)
+    read_topic(spark, table_path(folder, "event_log")).write.parquet(src_e)
+    args = ["all", "--health-source", src_h, "--events-source", src_e, "--out", f"{run}/out",
+            "--as-of", "2024-02-01", "--once"]
+    main(args)
+    main(args)
+    got = sorted(tuple(r) for r in plan_jobs.read_uptimes(spark, f"{run}/out").collect())
+    want = sorted(tuple(r) for r in plan_jobs.uptime_job(spark, folder).collect())
+    assert got == want
+    counts = {tuple(r) for r in plan_jobs.read_latest_counts(spark, f"{run}/out").collect()}
+    assert counts == {tuple(r) for r in plan_jobs.window_count_job(spark, folder).collect()}

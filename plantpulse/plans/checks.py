@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plantpulse.functions.times import format_wire_timestamp, local_date
 from plantpulse.operators import health as ops

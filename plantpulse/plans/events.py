@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.functions.times import ntz_as_utc
+from plantpulse.functions.times import epoch_ms, floor_multiple, ntz_as_utc, numeric_key
 from plantpulse.operators import events as ops
 from plantpulse.operators.windows import as_records, window_counts
 from plantpulse.sources.topics import distinct_records, read_table, read_topic, table_path
@@ -145,3 +145,30 @@ def entry_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "events").select(ntz_as_utc("ts").alias("ts"))
     counts = window_counts(events, "ts")
     return as_records(counts, F.unix_millis("window_start"))
+
+
+LATE_SHARE_HOURLY_SQL = f"""
+WITH r AS (SELECT DISTINCT partition, "offset",
+                  ((epoch_us("timestamp") - ((epoch_us("timestamp") % 1000) + 1000) % 1000) // 1000) AS rec_ms,
+                  {KEY_MS_SQL} AS key_ms
+           FROM event_log)
+SELECT {_floor('rec_ms', 3600000)} AS hour_start_ms, count(*) AS records,
+       count(*) FILTER (WHERE rec_ms - key_ms > {TOLERANCE_MS}) AS late,
+       CAST(count(*) FILTER (WHERE rec_ms - key_ms > {TOLERANCE_MS}) AS DOUBLE) / count(*) AS late_share
+FROM r WHERE key_ms IS NOT NULL GROUP BY 1
+"""
+
+
+def late_share_hourly(spark: SparkSession, data_dir: str, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+    """Per hour of record time: records with an event time, how many are late, and the share.
+
+    A record is late when its record time trails the event time in its key by
+    more than the tolerance; records without a numeric key are left out.
+    """
+    recs = _records(spark, data_dir).select(epoch_ms("timestamp").alias("rec_ms"),
+                                            numeric_key("key").alias("key_ms"))
+    late = (F.col("rec_ms") - F.col("key_ms") > tolerance_ms).cast("long")
+    return (recs.where(F.col("key_ms").isNotNull())
+            .groupBy(floor_multiple("rec_ms", 3_600_000).alias("hour_start_ms"))
+            .agg(F.count(F.lit(1)).alias("records"), F.sum(late).alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("records")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.functions.times import as_date, local_date
+from plantpulse.functions.times import as_date, local_date, parse_wire_timestamp
 from plantpulse.operators import health as ops
 from plantpulse.operators.windows import window_start_ms
 from plantpulse.sources.topics import distinct_records, read_topic, table_path
@@ -126,7 +126,6 @@ FROM p WHERE txt IS NOT NULL""")
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """``lastStartedAt`` texts read strictly as instants (null when malformed)."""
-    from plantpulse.functions.times import parse_wire_timestamp
     times = ops.wire_times(health_records(spark, data_dir))
     return times.select("partition", "offset", "text", parse_wire_timestamp("text").alias("instant"))
 
@@ -217,3 +216,22 @@ SELECT type, max(n) AS records,
        max(CASE WHEN rk = CAST(ceil(0.9 * n) AS BIGINT) THEN total_days END) AS p90,
        max(CASE WHEN rk = CAST(ceil(0.99 * n) AS BIGINT) THEN total_days END) AS p99
 FROM r GROUP BY type""")
+
+
+#: Rejected records per UTC day of record time and first reject reason.
+REJECT_REASONS_DAILY_SQL = _sql("""
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS record_date, reason, count(*) AS records
+FROM c WHERE reason IS NOT NULL GROUP BY 1, 2""")
+
+
+def reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected health checks per UTC day and first reason, to watch producer quality.
+
+    Each task pre-aggregates its (day, reason) counts, so only a few rows per
+    task cross the shuffle after the record dedupe.
+    """
+    records = health_records(spark, data_dir)
+    rejected = ops.unique_checked(records, ["partition", "offset", "timestamp", "reason"])
+    return (rejected.where(F.col("reason").isNotNull())
+            .groupBy(local_date("timestamp", "UTC").alias("record_date"), "reason")
+            .agg(F.count(F.lit(1)).alias("records")))

@@ -8,9 +8,15 @@ a fresh folder under the session's shared work folder
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpulse.functions.health import HEALTH_FIELDS, encode_health
+from plantpulse.operators.events import event_records
+from plantpulse.plans.checks import period_days_sql
+from plantpulse.plans.health import HEALTH_DECODE_CTE
+from plantpulse.plans.ticks import distinct_ticks
 from plantpulse.session import new_run_folder
 from plantpulse.sources.topics import read_topic_stream, table_path, write_topic
 from plantpulse.streaming import jobs
@@ -126,7 +132,6 @@ def health_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                f"{run_dir}/rejects", f"{run_dir}/checkpoints/load")
     q.awaitTermination()
     table = spark.read.parquet(f"{run_dir}/table")
-    from plantpulse.functions.health import HEALTH_FIELDS
     return table.select("partition", "offset", "timestamp", "record_date", "key", *HEALTH_FIELDS)
 
 
@@ -154,7 +159,6 @@ def health_publish_job(spark: SparkSession, data_dir: str, zone: str = ZONE) ->
 
     Rows with a null field go to a reject folder with their ``check_id``.
     """
-    from plantpulse.functions.health import encode_health
     run_dir = new_run_folder(spark, "health-publish")
     checks = spark.read.parquet(table_path(data_dir, "machine_checks"))
     encoded = checks.select("check_id", encode_health(zone=zone).alias("value"),
@@ -172,9 +176,7 @@ def health_publish_job(spark: SparkSession, data_dir: str, zone: str = ZONE) ->
 
 def event_publish_job(spark: SparkSession, data_dir: str, tolerance_ms: int = 1000) -> DataFrame:
     """Publish timestamped rows as event records keyed by event time."""
-    from plantpulse.operators.events import event_records
     run_dir = new_run_folder(spark, "event-publish")
-    from plantpulse.plans.ticks import distinct_ticks
     ticks = distinct_ticks(spark, data_dir)
     write_topic(event_records(ticks, tolerance_ms=tolerance_ms), f"{run_dir}/topic")
     return spark.read.schema("key STRING, value STRING, timestamp TIMESTAMP").parquet(f"{run_dir}/topic")
@@ -186,7 +188,6 @@ def uptime_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row: whether the job failed, the error it stopped with, and
     how many uptime records it had committed before stopping.
     """
-    from pyspark.errors import StreamingQueryException
     run_dir = new_run_folder(spark, "uptime-fail-fast")
     error = None
     try:
@@ -204,13 +205,10 @@ def uptime_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference statements (DuckDB) of what each run leaves in its sink.
 
 def _health_sql(body: str) -> str:
-    from plantpulse.plans.health import HEALTH_DECODE_CTE
     return "WITH " + HEALTH_DECODE_CTE.strip() + "\n" + body
 
 
-def _period_days(s: str, e: str) -> str:
-    from plantpulse.plans.checks import period_days_sql
-    return period_days_sql(s, e)
+_period_days = period_days_sql
 
 
 _MS = '((epoch_us("timestamp") - ((epoch_us("timestamp") % 1000) + 1000) % 1000) // 1000)'

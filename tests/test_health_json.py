@@ -4,9 +4,9 @@ All records here are made up for the test.
 """
 
 import datetime as dt
+import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from plantpulse.functions.health import HEALTH_FIELDS
 from plantpulse.operators.health import checked_records, decode_health, health_rejects, validate_health
@@ -19,7 +19,6 @@ GOOD = ('{"event":"HEALTH_CHECK","factory":"Northfield","serial":"AB12-CD34","ty
 def _with(**changes):
     body = GOOD
     for field, raw in changes.items():
-        import re
         if raw is None:
             body = re.sub(rf',?"{field}":("[^"]*"|[0-9.]+)', "", body)
         else:

@@ -29,6 +29,8 @@ BATCH = [
     (ticks.label_lateness, ticks.LABEL_LATENESS_SQL),
     (ticks.tumbling_windows, ticks.TUMBLING_WINDOWS_SQL),
     (ticks.keyed_window_count, ticks.KEYED_WINDOW_COUNT_SQL),
+    (health.reject_reasons_daily, health.REJECT_REASONS_DAILY_SQL),
+    (events.late_share_hourly, events.LATE_SHARE_HOURLY_SQL),
 ]
 
 STREAMING = [

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 #: Settings the jobs are tuned for. AQE coalesces small shuffles and splits
 #: skewed partitions; the session zone is pinned so that timestamps render the
 #: same everywhere (the column functions themselves do not depend on it).
+#: State lives in RocksDB (on local disk, checkpointed as changelogs) so that
+#: dedupe and window state can outgrow memory. No-data micro-batches stay on:
+#: they carry an advanced watermark into the checkpoint, so a job stopped
+#: right after a batch still drops expired rows when it restarts.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -8,6 +8,8 @@ a fresh folder under the session's shared work folder
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,7 +195,8 @@ def uptime_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         run_uptime_job(spark, topic_stream(spark, data_dir, "healthchecks"), run_dir, fail_fast=True)
     except StreamingQueryException as exc:
-        error = str(exc).splitlines()[0][:500]
+        found = re.search(r"health check does not decode: [a-z_]*", str(exc))
+        error = found.group(0) if found else str(exc).splitlines()[0][:500]
     try:
         written = read_uptimes(spark, run_dir).count()
     except Exception:

@@ -10,6 +10,7 @@ import pytest
 
 from plantpulse.functions.health import HEALTH_FIELDS
 from plantpulse.operators.health import checked_records, decode_health, health_rejects, validate_health
+from tests.support import data_dir
 
 GOOD = ('{"event":"HEALTH_CHECK","factory":"Northfield","serial":"AB12-CD34","type":"WIND",'
         '"status":"NUCLEAR","lastStartedAt":"2024-01-15T10:00:00.123+02:00","temperature":42.0,'
@@ -105,3 +106,13 @@ def test_copies_count_once_and_outputs_partition_the_input(spark):
     assert decode_health(records).count() == 2
     rej = health_rejects(records).collect()
     assert [(r["partition"], r["offset"], r["value"], r["reason"]) for r in rej] == [(1, 1, "null", "not_object")]
+
+
+def test_decode_is_the_same_whatever_the_input_splits(spark):
+    records = spark.read.parquet(f"{data_dir('odd')}/healthchecks.parquet")
+    one = records.coalesce(1)
+    many = records.repartition(2 * spark.sparkContext.defaultParallelism)
+    for op in (decode_health, health_rejects, validate_health):
+        a = sorted(map(tuple, op(one).collect()), key=repr)
+        b = sorted(map(tuple, op(many).collect()), key=repr)
+        assert a == b

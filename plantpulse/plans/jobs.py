@@ -205,7 +205,7 @@ def uptime_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "failed BOOLEAN, error STRING, records_written BIGINT")
 
 
-# Reference statements (DuckDB) of what each run leaves in its sink.
+# Expected results (DuckDB statements) of what each run leaves in its sink.
 
 def _health_sql(body: str) -> str:
     return "WITH " + HEALTH_DECODE_CTE.strip() + "\n" + body

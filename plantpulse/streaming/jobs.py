@@ -4,7 +4,7 @@ Every ``start_*`` function takes a streaming DataFrame of envelope records
 (see :mod:`plantpulse.sources.topics`), output folders and a checkpoint
 folder, and returns the started :class:`StreamingQuery`. The same functions
 run continuously (``trigger={"processingTime": "30 seconds"}``, the commit
-interval of the original pipeline) or over the available input and then stop
+interval the pipelines are designed for) or over the available input and then stop
 (``trigger={"availableNow": True}``).
 
 Replayed copies of a record (same partition and offset) are removed with the

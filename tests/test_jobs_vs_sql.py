@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL (DuckDB) on the small and the dirty tables."""
+"""Each job equals its expected-result SQL (DuckDB) on the small and the dirty tables."""
 
 import pytest
 

@@ -25,7 +25,7 @@ from plantpulse.functions.health import HEALTH_FIELDS
 from plantpulse.functions.times import as_date, epoch_ms, local_date, uptime_period
 from plantpulse.operators.health import checked_records
 from plantpulse.sources.topics import RECORD_COLUMNS, RECORD_ID, drop_replays
-from plantpulse.streaming.sinks import BatchSink, as_sink
+from plantpulse.streaming.sinks import BatchSink, as_sink, write_batch
 
 WINDOW = "10 seconds"
 WATERMARK = "1 day"
@@ -197,26 +197,24 @@ def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, chec
                       spread: bool = True, replays: str = "exact") -> StreamingQuery:
     """Land health checks in a typed table partitioned by record date.
 
-    Valid records go to ``table_dir`` partitioned by ``record_date`` and by
-    load batch; rewriting a replayed batch replaces exactly its own
-    partitions, so reruns and restarts add no duplicates. Invalid records go
-    to ``rejects_dir`` with partition, offset, value and reason. ``spread``:
-    see :func:`spread_records`.
+    Valid records go to ``table_dir/batch_id=<n>/record_date=<d>/``: each
+    batch overwrites only its own folder, so reruns and restarts add no
+    duplicates, and readers prune on ``record_date`` like any partition
+    column. Invalid records go to ``rejects_dir`` with partition, offset,
+    value and reason. ``spread``: see :func:`spread_records`.
     """
     checked = checked_records(spread_records(records, spread), keep_rejected_value=True)
     rows = (drop_replays(checked, replays)
             .withColumn("record_date", local_date("timestamp", "UTC")))
     table_cols = ["partition", "offset", "timestamp", "record_date", "key", *HEALTH_FIELDS]
+    rejects = as_sink(rejects_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            (batch.where(F.col("reason").isNull()).select(*table_cols)
-             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("record_date", "batch_id").parquet(table_dir))
-            as_sink(rejects_dir)(batch.where(F.col("reason").isNotNull())
-                                 .select(*RECORD_ID, "value", "reason"), batch_id)
+            write_batch(batch.where(F.col("reason").isNull()).select(*table_cols),
+                        table_dir, batch_id, partition_by=("record_date",))
+            rejects(batch.where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason"), batch_id)
         finally:
             batch.unpersist()
 

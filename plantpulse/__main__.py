@@ -41,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--zone", default="UTC")
     parser.add_argument("--since", help="count only records stamped at or after this instant")
     parser.add_argument("--once", action="store_true", help="process available input, then stop")
+    parser.add_argument("--state-partitions", type=int,
+                        help="shuffle and state partitions of a new checkpoint (default: session setting)")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"plantpulse-{args.pipeline}")
@@ -52,12 +54,14 @@ def main(argv: list[str] | None = None) -> None:
         uptimes = kafka_sink(args.kafka, "uptimes") if args.to_kafka else f"{out}/uptimes"
         started.append(jobs.start_uptime_job(src, uptimes, f"{out}/rejects",
                                              f"{out}/checkpoints/uptimes", as_of=args.as_of,
-                                             zone=args.zone, trigger=trigger, name="uptimes"))
+                                             zone=args.zone, trigger=trigger, name="uptimes",
+                                             state_partitions=args.state_partitions))
     if args.pipeline in ("counts", "all"):
         src = _source(spark, args.source if args.pipeline == "counts" else args.events_source, args.kafka)
         aggregate = kafka_sink(args.kafka, "aggregate") if args.to_kafka else f"{out}/aggregate"
         started.append(jobs.start_window_count_job(src, aggregate, f"{out}/checkpoints/aggregate",
-                                                   since=args.since, trigger=trigger, name="aggregate"))
+                                                   since=args.since, trigger=trigger, name="aggregate",
+                                                   state_partitions=args.state_partitions))
     for q in started:
         q.awaitTermination()
 

@@ -37,8 +37,13 @@ def epoch_ms(ts: Column | str) -> Column:
 
 
 def ntz_as_utc(ts: Column | str) -> Column:
-    """Read a TIMESTAMP_NTZ as a UTC wall clock and return the instant."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), _col(ts))
+    """Read a TIMESTAMP_NTZ as a UTC wall clock and return the instant.
+
+    The epoch is written as text cast to TIMESTAMP_NTZ, which involves no
+    zone; the difference in microseconds is then an epoch offset.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, _col(ts))
     return F.timestamp_micros(micros)
 
 

@@ -41,10 +41,16 @@ def checked_records(records: DataFrame, keep_rejected_value: bool = False) -> Da
 
 
 def _few_splits(records: DataFrame) -> bool:
-    """True for a batch input with fewer splits than the cluster has cores."""
+    """True for a batch input with fewer splits than the cluster has cores.
+
+    Sessions without RDD access (Spark Connect) answer False: decode map-side.
+    """
     if records.isStreaming:
         return False
-    return records.rdd.getNumPartitions() < records.sparkSession.sparkContext.defaultParallelism
+    try:
+        return records.rdd.getNumPartitions() < records.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
 
 
 def unique_checked(records: DataFrame, cols: list, keep_rejected_value: bool = False) -> DataFrame:

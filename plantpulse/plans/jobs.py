@@ -19,7 +19,7 @@ from plantpulse.operators.events import event_records
 from plantpulse.plans.checks import period_days_sql
 from plantpulse.plans.health import HEALTH_DECODE_CTE
 from plantpulse.plans.ticks import distinct_ticks
-from plantpulse.session import new_run_folder
+from plantpulse.session import cluster_cores, new_run_folder
 from plantpulse.sources.topics import read_topic_stream, table_path, write_topic
 from plantpulse.streaming import jobs
 from plantpulse.streaming.sinks import latest_rows, read_batches
@@ -42,7 +42,7 @@ def run_uptime_job(spark: SparkSession, records: DataFrame, run_dir: str,
                    as_of: str | None = AS_OF, zone: str = ZONE, fail_fast: bool = False) -> None:
     q = jobs.start_uptime_job(records, f"{run_dir}/uptimes", f"{run_dir}/rejects",
                               f"{run_dir}/checkpoints/uptimes", as_of=as_of, zone=zone,
-                              fail_fast=fail_fast)
+                              fail_fast=fail_fast, state_partitions=cluster_cores(spark))
     q.awaitTermination()
 
 
@@ -60,7 +60,8 @@ def uptime_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_window_count_job(spark: SparkSession, records: DataFrame, run_dir: str,
                          since: str | None = None) -> None:
     q = jobs.start_window_count_job(records, f"{run_dir}/aggregate",
-                                    f"{run_dir}/checkpoints/aggregate", since=since)
+                                    f"{run_dir}/checkpoints/aggregate", since=since,
+                                    state_partitions=cluster_cores(spark))
     q.awaitTermination()
 
 
@@ -99,7 +100,7 @@ def write_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the event stream to a topic folder, each record once; return the folder."""
     run_dir = new_run_folder(spark, "write-records")
     q = jobs.start_record_copy(topic_stream(spark, data_dir, "event_log"), f"{run_dir}/topic",
-                               f"{run_dir}/checkpoints/topic")
+                               f"{run_dir}/checkpoints/topic", state_partitions=cluster_cores(spark))
     q.awaitTermination()
     return spark.read.parquet(f"{run_dir}/topic").select("key", "value", "timestamp")
 
@@ -109,7 +110,8 @@ def replay_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_folder(spark, "replay-dedupe")
     cols = ("partition", "offset", "timestamp", "key", "value")
     q = jobs.start_record_copy(topic_stream(spark, data_dir, "event_log"), f"{run_dir}/topic",
-                               f"{run_dir}/checkpoints/topic", columns=cols)
+                               f"{run_dir}/checkpoints/topic", columns=cols,
+                               state_partitions=cluster_cores(spark))
     q.awaitTermination()
     return spark.read.parquet(f"{run_dir}/topic").select(*cols)
 
@@ -120,7 +122,7 @@ def uptime_latest(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     run_dir = new_run_folder(spark, "uptime-latest")
     q = jobs.start_uptime_latest(topic_stream(spark, data_dir, "healthchecks"),
                                  f"{run_dir}/latest", f"{run_dir}/checkpoints/latest",
-                                 as_of=as_of, zone=zone)
+                                 as_of=as_of, zone=zone, state_partitions=cluster_cores(spark))
     q.awaitTermination()
     changelog = read_batches(spark, f"{run_dir}/latest",
                              "serial STRING, timestamp TIMESTAMP, lastStartedAt TIMESTAMP, days INT")
@@ -131,7 +133,8 @@ def health_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the health-check topic into a typed table partitioned by record date."""
     run_dir = new_run_folder(spark, "health-load")
     q = jobs.start_health_load(topic_stream(spark, data_dir, "healthchecks"), f"{run_dir}/table",
-                               f"{run_dir}/rejects", f"{run_dir}/checkpoints/load")
+                               f"{run_dir}/rejects", f"{run_dir}/checkpoints/load",
+                               state_partitions=cluster_cores(spark))
     q.awaitTermination()
     table = spark.read.parquet(f"{run_dir}/table")
     return table.select("partition", "offset", "timestamp", "record_date", "key", *HEALTH_FIELDS)
@@ -146,9 +149,10 @@ def run_both_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_folder(spark, "both-jobs")
     up = jobs.start_uptime_job(topic_stream(spark, data_dir, "healthchecks"), f"{run_dir}/uptimes",
                                f"{run_dir}/rejects", f"{run_dir}/checkpoints/uptimes",
-                               as_of=AS_OF, zone=ZONE)
+                               as_of=AS_OF, zone=ZONE, state_partitions=cluster_cores(spark))
     wc = jobs.start_window_count_job(topic_stream(spark, data_dir, "event_log"),
-                                     f"{run_dir}/aggregate", f"{run_dir}/checkpoints/aggregate")
+                                     f"{run_dir}/aggregate", f"{run_dir}/checkpoints/aggregate",
+                                     state_partitions=cluster_cores(spark))
     up.awaitTermination()
     wc.awaitTermination()
     return (read_uptimes(spark, run_dir).select(F.lit("uptimes").alias("topic"), "key", "value")

@@ -50,11 +50,16 @@ def work_root(spark: SparkSession) -> str:
     folder every executor can reach; only a local-mode session without it gets
     a folder of its own, which is then registered as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example on HDFS or object storage) before running jobs")
@@ -65,3 +70,16 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_cores(spark: SparkSession) -> int | None:
+    """Cores the session can run tasks on (None when not available).
+
+    Used as the number of state partitions of the runs in
+    :mod:`plantpulse.plans.jobs`: state partitions should follow the
+    cluster's parallelism rather than the shuffle default of 200.
+    """
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None

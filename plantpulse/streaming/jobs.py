@@ -33,11 +33,27 @@ AVAILABLE_NOW = {"availableNow": True}
 COMMIT_INTERVAL = {"processingTime": "30 seconds"}
 
 
-def _start(df_writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def _start(df_writer, checkpoint: str, trigger: dict | None, name: str | None,
+           state_partitions: int | None = None, session=None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes the number of shuffle and
+    state partitions of a new checkpoint (an existing one keeps its own).
+
+    A streaming query works on a copy of the session taken at start, so the
+    setting is applied around ``start()`` only and the caller's session is
+    left as it was.
+    """
     w = df_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
     if name:
         w = w.queryName(name)
-    return w.start()
+    if not state_partitions or session is None:
+        return w.start()
+    key = "spark.sql.shuffle.partitions"
+    before = session.conf.get(key)
+    session.conf.set(key, str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        session.conf.set(key, before)
 
 
 def _today(zone: str):
@@ -68,7 +84,8 @@ def start_uptime_job(records: DataFrame, uptimes_dir: str | BatchSink, rejects_d
                      as_of: dt.date | str | None = None, zone: str = "UTC",
                      trigger: dict | None = None, name: str | None = None,
                      fail_fast: bool = False, spread: bool = True,
-                     replays: str = "exact") -> StreamingQuery:
+                     replays: str = "exact",
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Validate health checks and publish one uptime record per valid record.
 
     Output: ``uptimes_dir`` gets ``key`` (serial) and ``value`` (uptime day
@@ -105,7 +122,8 @@ def start_uptime_job(records: DataFrame, uptimes_dir: str | BatchSink, rejects_d
         finally:
             batch.unpersist()
 
-    return _start(rows.writeStream.foreachBatch(write), checkpoint, trigger, name)
+    return _start(rows.writeStream.foreachBatch(write), checkpoint, trigger, name,
+                  state_partitions, records.sparkSession)
 
 
 def window_count_updates(records: DataFrame, size: str = WINDOW,
@@ -132,7 +150,8 @@ def window_count_updates(records: DataFrame, size: str = WINDOW,
 def start_window_count_job(records: DataFrame, aggregate_dir: str | BatchSink, checkpoint: str,
                            size: str = WINDOW, watermark: str | None = WATERMARK,
                            since: dt.datetime | str | None = None,
-                           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, name: str | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Publish a changelog of running window totals as string records.
 
     Update mode: every batch writes each window whose total changed, with its
@@ -145,13 +164,14 @@ def start_window_count_job(records: DataFrame, aggregate_dir: str | BatchSink, c
         F.col("window_start_ms").cast("string").alias("key"),
         F.col("count").cast("string").alias("value"))
     return _start(updates.writeStream.outputMode("update").foreachBatch(as_sink(aggregate_dir)),
-                  checkpoint, trigger, name)
+                  checkpoint, trigger, name, state_partitions, records.sparkSession)
 
 
 def start_record_copy(records: DataFrame, topic_dir: str, checkpoint: str,
                       columns: tuple[str, ...] = RECORD_COLUMNS,
                       trigger: dict | None = None, name: str | None = None,
-                      replays: str = "exact") -> StreamingQuery:
+                      replays: str = "exact",
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Copy each record once to a topic folder with Spark's file sink.
 
     The file sink commits every batch in its metadata log, so readers of the
@@ -161,12 +181,13 @@ def start_record_copy(records: DataFrame, topic_dir: str, checkpoint: str,
     """
     out = drop_replays(records, replays).select(*columns)
     return _start(out.writeStream.format("parquet").option("path", topic_dir),
-                  checkpoint, trigger, name)
+                  checkpoint, trigger, name, state_partitions, records.sparkSession)
 
 
 def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
                         as_of: dt.date | str | None = None, zone: str = "UTC",
-                        trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, name: str | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Upsert the latest uptime per serial as health checks arrive.
 
     A streaming ``max_by`` per serial, ordered by (timestamp, partition,
@@ -189,12 +210,14 @@ def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         sink(batch.where(F.col("serial").isNotNull()), batch_id)
 
-    return _start(out.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, name)
+    return _start(out.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, name,
+                  state_partitions, records.sparkSession)
 
 
 def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, checkpoint: str,
                       trigger: dict | None = None, name: str | None = None,
-                      spread: bool = True, replays: str = "exact") -> StreamingQuery:
+                      spread: bool = True, replays: str = "exact",
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Land health checks in a typed table partitioned by record date.
 
     Valid records go to ``table_dir/batch_id=<n>/record_date=<d>/``: each
@@ -218,4 +241,5 @@ def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, chec
         finally:
             batch.unpersist()
 
-    return _start(rows.writeStream.foreachBatch(write), checkpoint, trigger, name)
+    return _start(rows.writeStream.foreachBatch(write), checkpoint, trigger, name,
+                  state_partitions, records.sparkSession)

@@ -134,7 +134,12 @@ def test_numeric_key(spark, text, value):
     assert _one(spark, times.numeric_key("k"), "k string", (text,)) == value
 
 
-def test_ntz_as_utc(spark):
-    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 9, 58, 778549),)], "ts timestamp_ntz")
-    ms = df.select(F.unix_millis(times.ntz_as_utc("ts")).alias("ms")).first()["ms"]
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_ntz_as_utc_ignores_session_zone(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([("2024-01-01 00:09:58.778549",)], "t string")
+        ms = df.select(F.unix_millis(times.ntz_as_utc(F.col("t").cast("timestamp_ntz"))).alias("ms")).first()["ms"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert ms == 1704067798778

@@ -142,3 +142,17 @@ def test_command_line_runs_both_pipelines_and_resumes(spark):
     assert got == want
     counts = {tuple(r) for r in plan_jobs.read_latest_counts(spark, f"{run}/out").collect()}
     assert counts == {tuple(r) for r in plan_jobs.window_count_job(spark, folder).collect()}
+
+
+@pytest.mark.parametrize("replays,expected", [("exact", 3), ("1 day", 3), ("none", 4)])
+def test_replay_modes(spark, replays, expected):
+    run = tempfile.mkdtemp(prefix="replays-")
+    # made-up records: offset 1 arrives twice; offset 2 carries an equal value at another offset
+    rows = [(0, 1, T0, "k", "v"), (0, 2, T0, "k", "v"), (0, 3, T0 + dt.timedelta(hours=1), None, None)]
+    spark.createDataFrame(rows, ENVELOPE_DDL).write.parquet(f"{run}/source")
+    spark.createDataFrame(rows[:1], ENVELOPE_DDL).write.mode("append").parquet(f"{run}/source")
+    q = jobs.start_record_copy(read_topic_stream(spark, f"{run}/source", single_file=False, max_files_per_trigger=1),
+                               f"{run}/topic", f"{run}/ckpt", columns=("partition", "offset", "key", "value"),
+                               replays=replays)
+    q.awaitTermination()
+    assert spark.read.parquet(f"{run}/topic").count() == expected

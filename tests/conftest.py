@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -14,8 +13,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="plantpulse-tests-"))
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def test_data_root():
-    return os.environ["TEST_DATA_DIR"]

@@ -77,3 +77,40 @@ def kafka_sink(servers: str, topic: str) -> BatchSink:
 def as_sink(target: str | BatchSink) -> BatchSink:
     """A folder path becomes :func:`batch_writer`; a function is used as is."""
     return batch_writer(target) if isinstance(target, str) else target
+
+
+def snapshot_latest(spark: SparkSession, folder: str, keys: Sequence[str], snapshot_dir: str,
+                    schema: str | None = None, previous: str | None = None) -> int:
+    """Write the current table of a changelog folder as a snapshot.
+
+    The snapshot holds, per key, the latest row and the batch it came from,
+    up to the newest batch present when it is taken; that batch id is
+    returned. With ``previous`` (an earlier snapshot) only batches after it
+    are read. Later readers combine the snapshot with newer batches through
+    :func:`read_latest`, so the number of folders read stays small however
+    long the job runs. Nothing is deleted: old batch folders can be removed
+    by whoever owns them once a snapshot covers them.
+    """
+    log = read_batches(spark, folder, schema)
+    if previous:
+        base = spark.read.parquet(previous)
+        upto_prev = base.agg(F.max(BATCH_COLUMN)).first()[0]
+        log = log.where(F.col(BATCH_COLUMN) > upto_prev).unionByName(base)
+    upto = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_latest"))
+    (latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [*values, BATCH_COLUMN]])
+     .write.mode("overwrite").parquet(snapshot_dir))
+    return upto
+
+
+def read_latest(spark: SparkSession, folder: str, keys: Sequence[str], snapshot_dir: str | None = None,
+                schema: str | None = None) -> DataFrame:
+    """Current table of a changelog folder, starting from a snapshot if given."""
+    log = read_batches(spark, folder, schema)
+    if snapshot_dir:
+        base = spark.read.parquet(snapshot_dir)
+        upto = base.agg(F.max(BATCH_COLUMN)).first()[0]
+        log = log.where(F.col(BATCH_COLUMN) > upto).unionByName(base)
+    return latest_rows(log, keys)

@@ -156,3 +156,20 @@ def test_replay_modes(spark, replays, expected):
                                replays=replays)
     q.awaitTermination()
     assert spark.read.parquet(f"{run}/topic").count() == expected
+
+
+def test_snapshot_then_newer_batches_equal_the_full_changelog(spark):
+    from plantpulse.streaming.sinks import read_latest, snapshot_latest
+    folder = tempfile.mkdtemp(prefix="snap-")
+    batches = {0: [("w1", "1"), ("w2", "1")], 1: [("w1", "2")], 2: [("w3", "1")], 3: [("w2", "5")]}
+    for b in (0, 1, 2):
+        write_batch(spark.createDataFrame(batches[b], "key string, value string"), folder, b)
+    snap = f"{folder}-snapshot"
+    assert snapshot_latest(spark, folder, ["key"], snap) == 2
+    write_batch(spark.createDataFrame(batches[3], "key string, value string"), folder, 3)
+    full = sorted(tuple(r) for r in latest_rows(read_batches(spark, folder), ["key"]).collect())
+    assert sorted(tuple(r) for r in read_latest(spark, folder, ["key"], snap).collect()) == full
+    assert full == [("w1", "2"), ("w2", "5"), ("w3", "1")]
+    snap2 = f"{folder}-snapshot2"
+    assert snapshot_latest(spark, folder, ["key"], snap2, previous=snap) == 3
+    assert sorted(tuple(r) for r in read_latest(spark, folder, ["key"], snap2).collect()) == full

@@ -92,22 +92,26 @@ def start_uptime_job(records: DataFrame, uptimes_dir: str | BatchSink, rejects_d
     component as text); ``rejects_dir`` gets ``partition, offset, value,
     reason`` of invalid records. Folders are written per batch, so a replayed
     batch is not duplicated; either may instead be a ``foreachBatch``
-    function such as :func:`plantpulse.streaming.sinks.kafka_sink`. Each value is parsed once per batch; the batch
-    is cached while its two outputs are written.
+    function such as :func:`plantpulse.streaming.sinks.kafka_sink`. Each value
+    is parsed once; the batch is cached while its two outputs are written.
 
     With ``fail_fast`` the job instead stops with an error at the first
-    record that does not decode in full, and writes no rejects. ``spread``:
-    see :func:`spread_records`; ``replays``: see
+    record that does not decode in full, and writes nothing for that batch.
+    The check is a projected column, not a filter: a filter would be pushed
+    below the decode and repeat it. Caching the batch evaluates it for every
+    record before anything is written. ``spread``: see
+    :func:`spread_records`; ``replays``: see
     :func:`plantpulse.sources.topics.drop_replays`.
     """
     checked = checked_records(spread_records(records, spread), keep_rejected_value=True)
+    days = uptime_days("lastStartedAt", as_of, zone)
+    guard = []
     if fail_fast:
         error = F.concat(F.lit("health check does not decode: "), F.coalesce("reason", F.lit("")))
-        checked = checked.where(F.assert_true(F.col("reason").isNull(), error).isNull())
-    days = uptime_days("lastStartedAt", as_of, zone)
+        guard = [F.assert_true(F.col("reason").isNull(), error).alias("_guard")]
     rows = (drop_replays(checked, replays)
             .select(*RECORD_ID, "value", "reason", F.col("serial").alias("key"),
-                    days.cast("string").alias("days")))
+                    days.cast("string").alias("days"), *guard))
 
     uptimes, rejects = as_sink(uptimes_dir), as_sink(rejects_dir)
 

@@ -95,3 +95,13 @@ def test_approx_quantiles_within_one_percent_rank(spark, dataset):
             exact = math.ceil(q * n)
             lo, hi = max(1, exact - int(0.01 * n)), min(n, exact + int(0.01 * n))
             assert got[t][col] in ordered[lo - 1:hi], (t, col)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_batch_latest_per_serial_matches_the_upsert(spark, dataset):
+    from plantpulse.operators.health import decode_health, latest_per_serial
+    from plantpulse.sources.topics import read_topic, table_path
+    folder = data_dir(dataset)
+    decoded = decode_health(read_topic(spark, table_path(folder, "healthchecks")),
+                            extra=("timestamp",))
+    assert_same(latest_per_serial(decoded, "2024-02-01"), duck(folder), jobs.UPTIME_LATEST_SQL)

@@ -4,6 +4,7 @@ All records here are made up for the test.
 """
 
 import datetime as dt
+import json
 import re
 
 import pytest
@@ -116,3 +117,19 @@ def test_decode_is_the_same_whatever_the_input_splits(spark):
         a = sorted(map(tuple, op(one).collect()), key=repr)
         b = sorted(map(tuple, op(many).collect()), key=repr)
         assert a == b
+
+
+def test_text_fields_are_kept_verbatim(spark):
+    # made-up records: factory names in composed and decomposed form, blanks, escapes
+    composed, decomposed = "Br\u00fcckenau", "Bru\u0308ckenau"
+    rows = []
+    for i, (factory, serial) in enumerate([(composed, "AB12-CD34"), (decomposed, "AB12-CD34"),
+                                           ("  Fenwater ", " ab12-cd34"), ('Quote "Q" \\ Town', "AB12-CD34 ")]):
+        value = ('{"event":"HEALTH_CHECK","factory":%s,"serial":%s,"type":"WIND","status":"RUNNING",'
+                 '"lastStartedAt":"2024-01-15T10:00:00.123Z","temperature":1.5,"ipAddress":"10.0.0.1"}'
+                 % (json.dumps(factory), json.dumps(serial)))
+        rows.append((0, i, dt.datetime(2024, 1, 1), None, value))
+    records = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, key string, value string")
+    got = {r["offset"]: (r["factory"], r["serial"]) for r in decode_health(records).collect()}
+    assert got == {0: (composed, "AB12-CD34"), 1: (decomposed, "AB12-CD34"),
+                   2: ("  Fenwater ", " ab12-cd34"), 3: ('Quote "Q" \\ Town', "AB12-CD34 ")}

@@ -191,6 +191,7 @@ def start_record_copy(records: DataFrame, topic_dir: str, checkpoint: str,
 def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
                         as_of: dt.date | str | None = None, zone: str = "UTC",
                         trigger: dict | None = None, name: str | None = None,
+                        spread: bool = True,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Upsert the latest uptime per serial as health checks arrive.
 
@@ -199,9 +200,12 @@ def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
     arrives late with an older timestamp never replaces a newer one. Each
     batch writes the serials whose latest record changed to
     ``changelog_dir/batch_id=<n>``. Invalid records have no serial and fall
-    into a null group that is not written.
+    into a null group that is not written. ``spread`` (see
+    :func:`spread_records`) adds an exchange of the raw records so that the
+    decode uses every core; turn it off when the source already has at least
+    as many partitions as the cluster has cores.
     """
-    checked = checked_records(records)
+    checked = checked_records(spread_records(records, spread))
     order = F.struct("timestamp", "partition", "offset")
     latest = (checked.groupBy("serial")
               .agg(F.max_by(F.struct("timestamp", "lastStartedAt"), order).alias("_l"))

@@ -192,11 +192,14 @@ FROM valid GROUP BY 1""")
 
 
 def approx_uptime_quantiles(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
-                            zone: str = ZONE, accuracy: int = 10_000) -> DataFrame:
+                            zone: str = ZONE, accuracy: int = 1_000) -> DataFrame:
     """Approximate p50, p90 and p99 of total uptime days per machine type.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group; its
-    rank error is at most ``records / accuracy``.
+    rank error is at most ``records / accuracy`` (0.1% by default). There
+    are only a few machine types, so each type's final merge combines one
+    partial sketch per task; the sketch size grows with ``accuracy``, which
+    is therefore kept no larger than the bound needs.
     """
     decoded = ops.decode_health(health_records(spark, data_dir), extra=())
     days = F.datediff(as_date(as_of), local_date("lastStartedAt", zone))

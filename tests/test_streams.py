@@ -173,3 +173,18 @@ def test_snapshot_then_newer_batches_equal_the_full_changelog(spark):
     snap2 = f"{folder}-snapshot2"
     assert snapshot_latest(spark, folder, ["key"], snap2, previous=snap) == 3
     assert sorted(tuple(r) for r in read_latest(spark, folder, ["key"], snap2).collect()) == full
+
+
+def test_latest_only_start_resumes_without_skipping_or_recounting(spark):
+    folder = data_dir("sf0.001")
+    run = tempfile.mkdtemp(prefix="since-restart-")
+    source = f"{run}/source"
+    topic = read_topic(spark, table_path(folder, "event_log"))
+    cut = F.lit("2024-01-02T12:00:00Z").cast("timestamp")
+    for part in (topic.where(F.col("timestamp") < cut), topic.where(F.col("timestamp") >= cut)):
+        part.write.mode("append").parquet(source)
+        plan_jobs.run_window_count_job(spark, read_topic_stream(spark, source, single_file=False), run,
+                                       since=plan_jobs.SINCE)
+    got = {tuple(r) for r in plan_jobs.read_latest_counts(spark, run).collect()}
+    want = {tuple(r) for r in plan_jobs.latest_only_start(spark, folder).collect()}
+    assert got == want

@@ -35,3 +35,30 @@ def test_validity_filter_stays_above_the_dedupe(spark):
     filter_part = plan.split("Filter")[1].split("Aggregate")[0]
     assert "parseJson" not in filter_part
     assert plan.count("parseJson") == 1
+
+
+AGGREGATING = [health.restart_log, health.serial_window_count, health.health_window_count,
+               health.approx_serials_per_hour, health.approx_uptime_quantiles, health.reject_reasons_daily,
+               events.window_count, events.event_time_count, events.clock_compare_counts,
+               events.late_share_hourly, events.entry_window_count]
+
+
+def test_grouped_jobs_pre_aggregate_before_the_shuffle(spark):
+    """A hot key (a third of the rows in one window, serial or type) must
+    reach the exchange as one partial row per task, not as raw rows."""
+    from plantpulse.plans import ticks
+    for job in [*AGGREGATING, ticks.keyed_window_count]:
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        top = plan.find("Exchange hashpartitioning")
+        assert top >= 0, job.__name__
+        following = plan.find("Exchange", top + 1)
+        feeding = plan[top:following if following > 0 else len(plan)]
+        assert "partial_" in feeding, job.__name__
+
+
+def test_no_job_broadcasts_or_runs_python(spark):
+    from plantpulse.plans import ticks
+    for job in [*AGGREGATING, ticks.keyed_window_count, ticks.tumbling_windows, health.decode_health,
+                health.validate_health, checks.uptime_period, events.decode_events]:
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        assert "Broadcast" not in plan and "Python" not in plan, job.__name__

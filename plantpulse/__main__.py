@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", help="uptime end date (default: today in --zone)")
     parser.add_argument("--zone", default="UTC")
     parser.add_argument("--since", help="count only records stamped at or after this instant")
+    parser.add_argument("--clock", choices=["record", "event"], default="record",
+                        help="window records by record time or by the event time in the key")
     parser.add_argument("--once", action="store_true", help="process available input, then stop")
     parser.add_argument("--state-partitions", type=int,
                         help="shuffle and state partitions of a new checkpoint (default: session setting)")
@@ -61,6 +63,7 @@ def main(argv: list[str] | None = None) -> None:
         aggregate = kafka_sink(args.kafka, "aggregate") if args.to_kafka else f"{out}/aggregate"
         started.append(jobs.start_window_count_job(src, aggregate, f"{out}/checkpoints/aggregate",
                                                    since=args.since, trigger=trigger, name="aggregate",
+                                                   clock=args.clock,
                                                    state_partitions=args.state_partitions))
     for q in started:
         q.awaitTermination()

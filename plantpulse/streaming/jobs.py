@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.functions.health import HEALTH_FIELDS
-from plantpulse.functions.times import as_date, epoch_ms, local_date, uptime_period
+from plantpulse.functions.times import as_date, epoch_ms, local_date, numeric_key, uptime_period
 from plantpulse.operators.health import checked_records
 from plantpulse.sources.topics import RECORD_COLUMNS, RECORD_ID, drop_replays
 from plantpulse.streaming.sinks import BatchSink, as_sink, write_batch
@@ -132,22 +132,36 @@ def start_uptime_job(records: DataFrame, uptimes_dir: str | BatchSink, rejects_d
 
 def window_count_updates(records: DataFrame, size: str = WINDOW,
                          watermark: str | None = WATERMARK,
-                         since: dt.datetime | str | None = None) -> DataFrame:
-    """Streaming counts per tumbling window of record time, one global group.
-
-    Copies are removed by ``(partition, offset, timestamp)``: copies agree in
-    every column, and with the record time in the key the dedupe state of a
+                         since: dt.datetime | str | None = None,
+                         clock: str = "record") -> DataFrame:
+    """Streaming counts per tumbling window, one global group.
+
+    ``clock="record"`` windows records by their record timestamp (every
+    record counts). ``clock="event"`` windows them by the event time carried
+    in the key, epoch ms as text; records whose key is not numeric are
+    skipped, and a back-dated event lands in its own window for as long as
+    the watermark keeps it open. The watermark follows the chosen clock.
+
+    Copies are removed by ``(partition, offset, <clock time>)``: copies agree
+    in every column, and with the clock time in the key the dedupe state of a
     record is dropped once the watermark passes it, so state stays bounded.
     With ``since`` only records stamped at or after it are counted (a job
     that starts at the latest point and skips the backlog).
     """
+    if clock not in ("record", "event"):
+        raise ValueError(f"clock must be 'record' or 'event', not {clock!r}")
     src = records
     if since is not None:
         src = src.where(F.col("timestamp") >= F.lit(since).cast("timestamp"))
+    time_col = "timestamp"
+    if clock == "event":
+        time_col = "event_time"
+        src = (src.withColumn(time_col, F.timestamp_millis(numeric_key("key")))
+               .where(F.col(time_col).isNotNull()))
     if watermark:
-        src = src.withWatermark("timestamp", watermark)
-    uniq = src.dropDuplicates([*RECORD_ID, "timestamp"])
-    counts = uniq.groupBy(F.window("timestamp", size).alias("window")).count()
+        src = src.withWatermark(time_col, watermark)
+    uniq = src.dropDuplicates([*RECORD_ID, time_col])
+    counts = uniq.groupBy(F.window(time_col, size).alias("window")).count()
     return counts.select(epoch_ms("window.start").alias("window_start_ms"), "count")
 
 
@@ -155,6 +169,7 @@ def start_window_count_job(records: DataFrame, aggregate_dir: str | BatchSink, c
                            size: str = WINDOW, watermark: str | None = WATERMARK,
                            since: dt.datetime | str | None = None,
                            trigger: dict | None = None, name: str | None = None,
+                           clock: str = "record",
                            state_partitions: int | None = None) -> StreamingQuery:
     """Publish a changelog of running window totals as string records.
 
@@ -162,9 +177,10 @@ def start_window_count_job(records: DataFrame, aggregate_dir: str | BatchSink, c
     new total, to ``aggregate_dir/batch_id=<n>`` as ``key`` (window start in
     epoch ms) and ``value`` (count). The latest value per key is the table;
     see :func:`plantpulse.streaming.sinks.latest_rows`. ``aggregate_dir`` may
-    instead be a ``foreachBatch`` function, such as a Kafka sink.
+    instead be a ``foreachBatch`` function, such as a Kafka sink. ``clock``:
+    see :func:`window_count_updates`.
     """
-    updates = window_count_updates(records, size, watermark, since).select(
+    updates = window_count_updates(records, size, watermark, since, clock).select(
         F.col("window_start_ms").cast("string").alias("key"),
         F.col("count").cast("string").alias("value"))
     return _start(updates.writeStream.outputMode("update").foreachBatch(as_sink(aggregate_dir)),

@@ -188,3 +188,15 @@ def test_latest_only_start_resumes_without_skipping_or_recounting(spark):
     got = {tuple(r) for r in plan_jobs.read_latest_counts(spark, run).collect()}
     want = {tuple(r) for r in plan_jobs.latest_only_start(spark, folder).collect()}
     assert got == want
+
+
+def test_event_clock_stream_equals_batch_event_time_count(spark):
+    from plantpulse.plans import events
+    folder = data_dir("odd")
+    run = tempfile.mkdtemp(prefix="event-clock-")
+    q = jobs.start_window_count_job(read_topic_stream(spark, table_path(folder, "event_log")),
+                                    f"{run}/aggregate", f"{run}/checkpoint", clock="event")
+    q.awaitTermination()
+    got = {(int(r["key"]), int(r["value"])) for r in plan_jobs.read_latest_counts(spark, run).collect()}
+    want = {(r["window_start_ms"], r["count"]) for r in events.event_time_count(spark, folder).collect()}
+    assert got == want

@@ -14,6 +14,7 @@ from plantpulse.functions.events import (WINDOW_MS, decode_event_value, encode_e
                                          lateness_label)
 from plantpulse.functions.times import (epoch_ms, floor_multiple, numeric_key, second_of_minute,
                                         trunc_multiple)
+from plantpulse.operators.windows import ms_window_counts
 from plantpulse.sources.topics import RECORD_ID
 
 
@@ -83,10 +84,8 @@ def event_records(rows: DataFrame, sent: str = "sent_at", event: str = "event_at
 
 def event_time_windows(records: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """``window_start_ms, count`` by the event time in the key (numeric keys only)."""
-    k = numeric_key("key")
-    return (records.select(floor_multiple(k, size_ms).alias("window_start_ms"))
-            .where(F.col("window_start_ms").isNotNull())
-            .groupBy("window_start_ms").count())
+    keyed = records.select(numeric_key("key").alias("key_ms")).where(F.col("key_ms").isNotNull())
+    return ms_window_counts(keyed, F.col("key_ms"), size_ms)
 
 
 def clock_compare(records: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

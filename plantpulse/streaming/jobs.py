@@ -187,7 +187,7 @@ def start_window_count_job(records: DataFrame, aggregate_dir: str | BatchSink, c
                   checkpoint, trigger, name, state_partitions, records.sparkSession)
 
 
-def start_record_copy(records: DataFrame, topic_dir: str, checkpoint: str,
+def start_record_copy(records: DataFrame, topic_dir: str | BatchSink, checkpoint: str,
                       columns: tuple[str, ...] = RECORD_COLUMNS,
                       trigger: dict | None = None, name: str | None = None,
                       replays: str = "exact",
@@ -195,13 +195,16 @@ def start_record_copy(records: DataFrame, topic_dir: str, checkpoint: str,
     """Copy each record once to a topic folder with Spark's file sink.
 
     The file sink commits every batch in its metadata log, so readers of the
-    folder see each batch once even when it is replayed. With the default
-    ``replays="exact"`` the dedupe state keeps every seen record id, so
-    copies that arrive much later are still recognised.
+    folder see each batch once even when it is replayed. ``topic_dir`` may
+    instead be a ``foreachBatch`` function, such as
+    :func:`plantpulse.streaming.sinks.kafka_sink` (at-least-once). With the
+    default ``replays="exact"`` the dedupe state keeps every seen record id,
+    so copies that arrive much later are still recognised.
     """
     out = drop_replays(records, replays).select(*columns)
-    return _start(out.writeStream.format("parquet").option("path", topic_dir),
-                  checkpoint, trigger, name, state_partitions, records.sparkSession)
+    writer = (out.writeStream.foreachBatch(topic_dir) if callable(topic_dir)
+              else out.writeStream.format("parquet").option("path", topic_dir))
+    return _start(writer, checkpoint, trigger, name, state_partitions, records.sparkSession)
 
 
 def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,

@@ -200,3 +200,13 @@ def test_event_clock_stream_equals_batch_event_time_count(spark):
     got = {(int(r["key"]), int(r["value"])) for r in plan_jobs.read_latest_counts(spark, run).collect()}
     want = {(r["window_start_ms"], r["count"]) for r in events.event_time_count(spark, folder).collect()}
     assert got == want
+
+
+def test_record_copy_accepts_a_batch_function(spark):
+    run = tempfile.mkdtemp(prefix="copy-fn-")
+    rows = [(0, i, T0, str(i), "v") for i in range(5)] + [(0, 0, T0, "0", "v")]
+    spark.createDataFrame(rows, ENVELOPE_DDL).write.parquet(f"{run}/source")
+    q = jobs.start_record_copy(read_topic_stream(spark, f"{run}/source", single_file=False),
+                               lambda df, batch_id: write_batch(df, f"{run}/out", batch_id), f"{run}/ckpt")
+    q.awaitTermination()
+    assert read_batches(spark, f"{run}/out").count() == 5

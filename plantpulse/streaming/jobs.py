@@ -3,9 +3,9 @@
 Every ``start_*`` function takes a streaming DataFrame of envelope records
 (see :mod:`plantpulse.sources.topics`), output folders and a checkpoint
 folder, and returns the started :class:`StreamingQuery`. The same functions
-run continuously (``trigger={"processingTime": "30 seconds"}``, the commit
-interval the pipelines are designed for) or over the available input and then stop
-(``trigger={"availableNow": True}``).
+run continuously (``trigger=COMMIT_INTERVAL``, a 30-second commit interval)
+or over the available input and then stop (``trigger=AVAILABLE_NOW``, the
+default).
 
 Replayed copies of a record (same partition and offset) are removed with the
 streaming dedupe, whose seen keys live in the checkpointed state store, so a

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +39,20 @@ def batch_writer(folder: str, partition_by: Sequence[str] = ()) -> Callable[[Dat
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """All batches of a folder, with the ``batch_id`` column."""
+    """All batches of a folder, with the ``batch_id`` column.
+
+    With ``schema``, a folder that holds no batch yet (a job that has not
+    committed one) reads as an empty table instead of failing.
+    """
     reader = spark.read
     if schema:
         reader = reader.schema(f"{schema}, {BATCH_COLUMN} BIGINT")
-    return reader.option("basePath", folder).parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}=*")
+    try:
+        return reader.option("basePath", folder).parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}=*")
+    except AnalysisException:
+        if not schema:
+            raise
+        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} BIGINT")
 
 
 def latest_rows(changelog: DataFrame, keys: Sequence[str], order: str = BATCH_COLUMN) -> DataFrame:

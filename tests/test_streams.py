@@ -210,3 +210,9 @@ def test_record_copy_accepts_a_batch_function(spark):
                                lambda df, batch_id: write_batch(df, f"{run}/out", batch_id), f"{run}/ckpt")
     q.awaitTermination()
     assert read_batches(spark, f"{run}/out").count() == 5
+
+
+def test_reading_a_changelog_before_any_batch_gives_an_empty_table(spark):
+    folder = tempfile.mkdtemp(prefix="empty-log-")
+    df = read_batches(spark, f"{folder}/never-written", "key STRING, value STRING")
+    assert df.count() == 0 and df.columns == ["key", "value", "batch_id"]

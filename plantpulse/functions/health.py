@@ -50,27 +50,43 @@ def parse_wrapped(value: Column | str) -> Column:
     Spark's JSON readers stop after the first complete value and ignore what
     follows; inside the wrapper any trailing text becomes a parse error, and
     a value holding several comma-separated values gives more than one
-    element. Compute this once, in its own projection; :func:`object_fields`,
-    :func:`field_types` and :func:`verdict` then work on the result in
+    element. The one trailing text the wrapper cannot see starts with ``]``
+    (it closes the wrapper early); :func:`closed_value` catches that case.
+    Compute both once, in their own projection; :func:`object_fields`,
+    :func:`field_types` and :func:`verdict` then work on the results in
     projections of their own, so that no stage is recomputed per use.
     """
     v = F.col(value) if isinstance(value, str) else value
     return F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
 
 
+def closed_value(value: Column | str) -> Column:
+    """False when text follows the first JSON value and starts with ``]``.
+
+    Wrapped as ``[<value>,0]``, a value followed by ``]...`` closes the array
+    after one element instead of two. Values without any ``]`` cannot have
+    such a tail, so only the few that contain one are counted again, with
+    the light ``json_array_length`` instead of a full parse.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    count = F.json_array_length(F.concat(F.lit("["), v, F.lit(",0]")))
+    return F.when(v.contains("]"), F.coalesce(count == 2, F.lit(False))).otherwise(F.lit(True))
+
+
 #: The eight fields as a struct of VARIANTs: casting the parsed object to it
 #: looks every field up in one pass (names match case-sensitively); a missing
 #: field gives null, a JSON null a VOID variant, and a non-object no struct.
 FIELDS_STRUCT = "struct<" + ",".join(f"{f}:variant" for f in HEALTH_FIELDS) + ">"
 
 
-def object_fields(wrapped: Column | str) -> list[Column]:
+def object_fields(wrapped: Column | str, closed: Column | str = "_closed") -> list[Column]:
     """Stage 2: ``_doc`` (the fields, null unless the value is one JSON
-    object) from :func:`parse_wrapped` output."""
+    object) from :func:`parse_wrapped` and :func:`closed_value` output."""
     w = F.col(wrapped) if isinstance(wrapped, str) else wrapped
+    c = F.col(closed) if isinstance(closed, str) else closed
     single = F.variant_get(w, "$[1]", "variant").isNull()
     doc = F.try_variant_get(w, "$[0]", FIELDS_STRUCT)
-    return [F.when(single, doc).alias("_doc")]
+    return [F.when(single & c, doc).alias("_doc")]
 
 
 def field_types(doc: str = "_doc") -> list[Column]:
@@ -136,5 +152,5 @@ def encode_health(cols: dict[str, Column] | None = None, zone: str = "UTC") -> C
 
 
 __all__ = ["HEALTH_FIELDS", "TEXT_FIELDS", "REJECT_REASONS", "HEALTH_DDL", "WIRE_FORMAT",
-           "FIELDS_STRUCT", "parse_wrapped", "object_fields", "field_types", "verdict", "valid_fields",
+           "FIELDS_STRUCT", "parse_wrapped", "closed_value", "object_fields", "field_types", "verdict", "valid_fields",
            "encode_health"]

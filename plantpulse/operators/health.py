@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.functions.health import (HEALTH_FIELDS, encode_health, field_types, object_fields,
-                                         parse_wrapped, valid_fields, verdict)
+from plantpulse.functions.health import (HEALTH_FIELDS, closed_value, encode_health, field_types,
+                                         object_fields, parse_wrapped, valid_fields, verdict)
 from plantpulse.functions.times import as_date, local_date, uptime_period
 from plantpulse.sources.topics import RECORD_ID
 
@@ -29,8 +29,9 @@ def checked_records(records: DataFrame, keep_rejected_value: bool = False) -> Da
     ``value`` is kept for rejected records only (null for valid ones).
     """
     keys = [c for c in ENVELOPE_KEYS if c in records.columns]
-    parsed = records.select(*keys, "value", parse_wrapped("value").alias("_wrapped"))
-    fields = parsed.select(*keys, "value", *object_fields("_wrapped"))
+    parsed = records.select(*keys, "value", parse_wrapped("value").alias("_wrapped"),
+                            closed_value("value").alias("_closed"))
+    fields = parsed.select(*keys, "value", *object_fields("_wrapped", "_closed"))
     typed = fields.select(*keys, "value", *field_types("_doc"))
     judged = typed.select(*keys, "value", "text", *[f"_v_{f}" for f in HEALTH_FIELDS], *verdict("value"))
     checked = judged.select(*keys, "value", "text", "reason", *valid_fields())

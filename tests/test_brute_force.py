@@ -4,6 +4,7 @@ Each generated example is a list of texts evaluated in one Spark job.
 """
 
 import datetime as dt
+import json
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -106,3 +107,85 @@ def test_numeric_keys_match_python(spark, keys):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     got = [r["x"] for r in df.select(numeric_key("k").alias("x")).collect()]
     assert got == [key_ms(k) for k in keys]
+
+
+FIELDS = ("event", "factory", "serial", "type", "status", "lastStartedAt", "temperature", "ipAddress")
+TEXT_FIELDS = ("event", "factory", "serial", "type", "status", "ipAddress")
+
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def health_reason(value):
+    """First reject reason of a health-check value, in plain Python."""
+    if value is None or re.fullmatch(r"[ \t\r\n]*", value):
+        return "empty"
+    try:
+        doc = json.loads(value, parse_constant=_reject_constant)
+    except ValueError:
+        return "not_object"
+    if not isinstance(doc, dict):
+        return "not_object"
+    if any(doc.get(f) is None for f in FIELDS):
+        return "missing"
+
+    def number(x):
+        return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+    if not number(doc["temperature"]) or not all(isinstance(doc[f], str) or number(doc[f]) for f in TEXT_FIELDS):
+        return "bad_type"
+    if not isinstance(doc["lastStartedAt"], str) or wire_instant(doc["lastStartedAt"]) is None:
+        return "bad_time"
+    return None
+
+
+field_value = st.one_of(st.text(alphabet="AZaz09 -éü\"\\", max_size=8), st.integers(-10**6, 10**6),
+                        st.floats(-1e6, 1e6, allow_nan=False), st.booleans(), st.none(),
+                        st.just({"a": 1}), st.just([1, 2]))
+
+
+@st.composite
+def health_values(draw):
+    # made-up health checks, mutated at the field and at the text level
+    doc = {"event": "HEALTH_CHECK", "factory": "Northfield", "serial": "AB12-CD34", "type": "WIND",
+           "status": "RUNNING", "lastStartedAt": draw(wire_like), "temperature": 42.5, "ipAddress": "10.0.0.1"}
+    for f in draw(st.lists(st.sampled_from(FIELDS), max_size=2, unique=True)):
+        if draw(st.booleans()):
+            del doc[f]
+        else:
+            doc[f] = draw(field_value)
+    if draw(st.booleans()):
+        doc["extra"] = draw(field_value)
+    sep = draw(st.sampled_from([(",", ":"), (", ", " : "), (",", ": ")]))
+    text = json.dumps(doc, separators=sep, ensure_ascii=draw(st.booleans()))
+    edit = draw(st.sampled_from(["none", "none", "none", "truncate", "junk", "array", "spaces", "null", "empty",
+                                 "brace", "twice"]))
+    if edit == "truncate":
+        text = text[:draw(st.integers(0, max(0, len(text) - 1)))]
+    elif edit == "junk":
+        text += draw(st.sampled_from([" x", "}", "]", ",{}", "\n1"]))
+    elif edit == "array":
+        text = f"[{text}]"
+    elif edit == "spaces":
+        text = f" \n\t{text}\r\n "
+    elif edit == "null":
+        text = "null"
+    elif edit == "empty":
+        text = draw(st.sampled_from(["", "   ", "\t\n"]))
+    elif edit == "brace":
+        text = text + "}"
+    elif edit == "twice":
+        text = text + text
+    return text
+
+
+@SETTINGS
+@given(st.lists(health_values(), min_size=100, max_size=250))
+def test_health_reasons_match_python(spark, values):
+    from plantpulse.operators.health import checked_records
+    rows = [(0, i, dt.datetime(2024, 1, 1), None, v) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, key string, value string")
+    got = {r["offset"]: r["reason"] for r in checked_records(records).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == health_reason(v), v

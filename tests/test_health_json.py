@@ -48,6 +48,9 @@ CASES = [
     ("two objects", GOOD + GOOD, "not_object"),
     ("comma-joined objects", GOOD + "," + GOOD, "not_object"),
     ("extra brace", GOOD + "}", "not_object"),
+    ("extra bracket", GOOD + "]", "not_object"),
+    ("bracket then brace", GOOD + "]}", "not_object"),
+    ("bracket inside a valid value", GOOD[:-1] + ',"list":[1,[2]]}', None),
     ("single quotes", GOOD.replace('"', "'"), "not_object"),
     ("missing serial", _with(serial=None), "missing"),
     ("null serial", _with(serial="null"), "missing"),

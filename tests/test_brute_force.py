@@ -189,3 +189,23 @@ def test_health_reasons_match_python(spark, values):
     got = {r["offset"]: r["reason"] for r in checked_records(records).collect()}
     for i, v in enumerate(values):
         assert got[i] == health_reason(v), v
+
+
+def python_wire_text(ms, zone):
+    from zoneinfo import ZoneInfo
+    local = dt.datetime.fromtimestamp(ms // 1000, ZoneInfo(zone)).replace(microsecond=(ms % 1000) * 1000)
+    offset = local.utcoffset()
+    minutes = int(offset.total_seconds()) // 60
+    suffix = "Z" if minutes == 0 else f"{'+' if minutes > 0 else '-'}{abs(minutes) // 60:02d}:{abs(minutes) % 60:02d}"
+    return local.strftime("%Y-%m-%dT%H:%M:%S.") + f"{ms % 1000:03d}" + suffix, local.date()
+
+
+@SETTINGS
+@given(st.lists(st.integers(63_072_000_000, 2_145_916_800_000), min_size=100, max_size=300),
+       st.sampled_from(["UTC", "Europe/Madrid", "America/New_York", "Asia/Kolkata", "Australia/Adelaide"]))
+def test_zone_text_and_dates_match_python(spark, millis, zone):
+    from plantpulse.functions.times import format_wire_timestamp, local_date
+    df = spark.createDataFrame([(m,) for m in millis], "ms long").select(F.timestamp_millis("ms").alias("t"))
+    got = [(r["x"], r["d"]) for r in df.select(format_wire_timestamp("t", zone).alias("x"),
+                                                 local_date("t", zone).alias("d")).collect()]
+    assert got == [python_wire_text(m, zone) for m in millis]

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +69,15 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, *, streaming: bool
     restarted query resumes from its checkpoint whatever this option says.
     """
     reader = spark.readStream if streaming else spark.read
-    raw = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    try:
+        raw = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
+               .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    except AnalysisException as exc:
+        if "kafka" not in str(exc).lower():
+            raise
+        raise RuntimeError(
+            "the Kafka source needs the Spark Kafka connector on the classpath "
+            "(package org.apache.spark:spark-sql-kafka-0-10 matching the Spark version)") from exc
     return raw.select(F.col("partition"), F.col("offset"), F.col("timestamp"),
                       F.col("key").cast("string").alias("key"),
                       F.col("value").cast("string").alias("value"))

@@ -216,3 +216,13 @@ def test_reading_a_changelog_before_any_batch_gives_an_empty_table(spark):
     folder = tempfile.mkdtemp(prefix="empty-log-")
     df = read_batches(spark, f"{folder}/never-written", "key STRING, value STRING")
     assert df.count() == 0 and df.columns == ["key", "value", "batch_id"]
+
+
+def test_kafka_reader_names_the_missing_connector(spark):
+    from plantpulse.sources.topics import read_kafka
+    try:
+        read_kafka(spark, "localhost:9092", "healthchecks")
+    except RuntimeError as exc:
+        assert "spark-sql-kafka" in str(exc)
+    else:
+        pytest.skip("the Kafka connector is installed")

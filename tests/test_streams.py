@@ -226,3 +226,17 @@ def test_kafka_reader_names_the_missing_connector(spark):
         assert "spark-sql-kafka" in str(exc)
     else:
         pytest.skip("the Kafka connector is installed")
+
+
+def test_command_line_counts_by_event_time(spark):
+    from plantpulse.__main__ import main
+    from plantpulse.plans import events
+    folder = data_dir("sf0.001")
+    run = tempfile.mkdtemp(prefix="cli-event-")
+    read_topic(spark, table_path(folder, "event_log")).write.parquet(f"{run}/ev")
+    main(["counts", "--source", f"{run}/ev", "--out", f"{run}/out", "--clock", "event",
+          "--state-partitions", "3", "--once"])
+    got = {(int(r["key"]), int(r["value"])) for r in plan_jobs.read_latest_counts(spark, f"{run}/out").collect()}
+    want = {(r["window_start_ms"], r["count"]) for r in events.event_time_count(spark, folder).collect()}
+    assert got == want
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"

@@ -36,8 +36,12 @@ SELECT partition, "offset", key_ms, key_ms - key_ms % 10000 AS bucket_ms FROM r
 
 
 def bucket_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event time in each key rounded toward zero to 10 seconds."""
-    return ops.bucket_times(_records(spark, data_dir))
+    """Event time in each key rounded toward zero to 10 seconds.
+
+    Copies of a record give equal rows, so the fixed-width results are
+    computed first and deduplicated after: the exchange carries no key text.
+    """
+    return distinct_records(ops.bucket_times(event_log(spark, data_dir)))
 
 
 SECOND_OF_MINUTE_SQL = f"""
@@ -48,8 +52,11 @@ SELECT partition, "offset", key_ms,
 
 
 def second_of_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Second of the minute (0-59) of the event time in each key."""
-    return ops.key_seconds(_records(spark, data_dir))
+    """Second of the minute (0-59) of the event time in each key.
+
+    Computed before the record dedupe, as in :func:`bucket_times`.
+    """
+    return distinct_records(ops.key_seconds(event_log(spark, data_dir)))
 
 
 DECODE_EVENTS_SQL = f"""

@@ -51,7 +51,7 @@ def read_topic_stream(spark: SparkSession, path: str, *, single_file: bool | Non
     of the consuming query records which files were read.
     """
     if single_file is None:
-        single_file = path.endswith(".parquet")
+        single_file = _is_file(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -61,6 +61,21 @@ def read_topic_stream(spark: SparkSession, path: str, *, single_file: bool | Non
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file rather than a folder of files.
+
+    Asks the Hadoop file system the session uses; where that is not
+    reachable (Spark Connect), a ``.parquet`` suffix is taken to mean a file.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(hpath).isFile())
+    except Exception:
+        return path.rstrip("/").endswith(".parquet")
+
+
 def read_kafka(spark: SparkSession, servers: str, topic: str, *, streaming: bool = True,
                starting_offsets: str = "latest") -> DataFrame:
     """Read a Kafka topic into the envelope schema (needs the Kafka connector).

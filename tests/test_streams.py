@@ -240,3 +240,12 @@ def test_command_line_counts_by_event_time(spark):
     want = {(r["window_start_ms"], r["count"]) for r in events.event_time_count(spark, folder).collect()}
     assert got == want
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_stream_reads_a_table_stored_as_a_folder_named_like_a_file(spark):
+    folder = data_dir("sf0.001")
+    run = tempfile.mkdtemp(prefix="folder-table-")
+    read_topic(spark, table_path(folder, "event_log")).write.parquet(f"{run}/event_log.parquet")
+    got = {tuple(r) for r in plan_jobs.window_count_job(spark, run).collect()}
+    want = {tuple(r) for r in plan_jobs.window_count_job(spark, folder).collect()}
+    assert got == want and got

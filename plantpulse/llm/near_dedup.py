@@ -117,11 +117,24 @@ def _confirm(size: int, percent: int):
 
 def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose sets overlap enough, by their whole texts."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    used = saved(texts.join(involved, "id"), "near-copy-texts")
-    return (pairs.join(used.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(used.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(size, percent), "a long, b long"))
+    return saved(pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                 .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(size, percent), "a long, b long"),
+                 "near-copy-links")
+
+
+def _own_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """``(id, own)``: how many shingles of each text no other of these texts has."""
+
+    def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, limit=1 << 20):
+            sets, first = word_sets(batch.column("text"), size)
+            rows = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(first)))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), pa.array(sets.view(np.int64))], ["id", "shingle"])
+
+    return (texts.mapInArrow(list_sets, "id long, shingle long")
+            .groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("c")).where("c = 1")
+            .groupBy("id").agg(F.count("*").alias("own")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding: Banding = Banding(),
@@ -136,42 +149,55 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding:
     included, are one member of the search. A row without an id follows the
     others with its set and is never kept beside them.
 
-    Members of a table are first compared with the smallest id there. Only
-    members that are then still in different components are compared with
-    each other, so a group of copies costs as many comparisons as it has
-    members. Pairs whose signatures differ in more than ``most_bits`` of 54
-    bits are passed over; at 80 percent that many differ once in 100,000 pairs.
+    Members of a table are first compared with the one there that meets most
+    others: the original of a group of copies, as a rule. Members that are
+    then still in different components are compared with each other, unless
+    the shingles that they have to themselves rule a link out. So a group of
+    copies costs about as many comparisons as it has members.
+
+    Pairs whose signatures differ in more than ``most_bits`` of 54 bits are
+    passed over; at 80 percent that many differ once in 100,000 pairs.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     found = saved(texts.mapInArrow(_describe(size, banding),
                                    "id long, n long, set_a long, set_b long, bits long, keys array<long>"), "minhash")
     same = ["n", "set_a", "set_b"]
     sets = saved(found.where("n > 0").groupBy(*same).agg(F.min("id").alias("id")).where("id is not null"), "shingle-sets")
-    members = found.where("n > 0").join(sets.select("id"), "id").dropDuplicates(["id"])
-    entries = saved(members.select("id", "n", "bits", F.explode("keys").alias("key")), "minhash-tables")
-    shared = entries.groupBy("key").agg(F.min(F.struct("id", "n", "bits")).alias("head"), F.count("*").alias("c")).where("c > 1")
+    members = saved(found.where("n > 0").join(sets.select("id"), "id").dropDuplicates(["id"]), "shingle-set-members")
+    entries = members.select("id", F.explode("keys").alias("key"))
+    met = saved(entries.join(entries.groupBy("key").agg(F.count("*").alias("met")).where("met > 1"), "key"), "minhash-meetings")
+    described = saved(met.groupBy("id").agg(F.sum("met").alias("meets")).join(members.select("id", "n", "bits"), "id"),
+                      "near-copy-candidates")
+    # The same plan at every size: the ids may be too many to send to every task.
+    near = saved(texts.join(described.select("id").hint("merge"), "id").dropDuplicates(["id"]), "near-copy-texts")
 
     def alike(a: str, b: str):
         n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
         return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
                 & (F.bit_count(F.col(f"{a}bits").bitwiseXOR(F.col(f"{b}bits"))) <= most_bits))
 
-    met = saved(entries.join(shared, "key"), "minhash-meetings")
-    stars = (met.where((F.col("id") != F.col("head.id")) & alike("", "head."))
-             .select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = saved(_links(saved(stars, "near-copy-pairs"), texts, size, percent), "near-copy-links")
+    met = met.select("key", "id").join(described, "id")
+    heads = met.groupBy("key").agg(F.max(F.struct("meets", (-F.col("id")).alias("minus"), "n", "bits")).alias("head"))
+    stars = (met.join(heads, "key").where((F.col("id") != -F.col("head.minus")) & alike("", "head."))
+             .select(F.least("id", -F.col("head.minus")).alias("a"), F.greatest("id", -F.col("head.minus")).alias("b")).distinct())
+    stars = saved(stars, "near-copy-pairs")
+    links = _links(stars, near, size, percent)
     roots = connected_components(links)
 
-    placed = met.select("key", "id", "n", "bits").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    placed = met.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     left = saved(placed.join(mixed.select("key"), "key"), "near-copy-rest")
-    a, b = left.alias("a"), left.alias("b")
+    own = _own_shingles(near.join(left.select("id").distinct(), "id"), size)
+    left = saved(left.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+                 .where(100 * F.col("common") >= percent * F.col("n")), "near-copy-rest")
+    a, b, most = left.alias("a"), left.alias("b"), F.least("a.common", "b.common")
     rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
-                   & (F.col("a.root") != F.col("b.root")) & alike("a.", "b."))
+                   & (F.col("a.root") != F.col("b.root")) & alike("a.", "b.")
+                   & (100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
     rest = saved(rest, "near-copy-pairs")
     if not rest.isEmpty():
-        more = saved(_links(rest, texts, size, percent), "near-copy-links")
+        more = _links(rest, near, size, percent)
         if not more.isEmpty():
             roots = connected_components(links.union(more))
 

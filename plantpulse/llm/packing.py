@@ -57,10 +57,7 @@ def encode(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarr
     known = [np.array(e.ids, np.uint32) for a in range(0, len(pieces), 4096)
              for e in tokenizer.encode_batch_fast(pieces[a:a + 4096], add_special_tokens=False)]
     sizes = np.array([len(k) for k in known])
-    begins = np.cumsum(sizes) - sizes
-    lengths = sizes[which]
-    ends = np.cumsum(lengths)
-    at = np.arange(ends[-1]) + np.repeat(begins[which] - (ends - lengths), lengths)
+    at, ends = W.runs(np.cumsum(sizes) - sizes, sizes, which)
     first = np.concatenate([[0], ends])[np.searchsorted(start, offsets)]
     return np.concatenate(known)[at], first
 

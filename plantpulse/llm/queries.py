@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantpulse.llm import exact_dedup, near_dedup, neighbour_quality, packing, quality_rules, toxicity
+from plantpulse.llm import (chat_views, exact_dedup, interpolated_lm, license_scan, near_dedup, neighbour_quality,
+                            packing, piece_encoding, quality_rules, toxicity)
 from plantpulse.llm.tables import read_table, remainder
 
 
@@ -53,3 +54,32 @@ def packed_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     pieces = packing.pack(read_table(spark, data_dir, "documents"), path, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and passages in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return license_scan.scan_licenses(docs, license_scan.build_index(docs)).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of the ids is held out, another tunes the weights."""
+    fold = remainder("doc_id", 10)
+    role = (F.when(fold == 0, interpolated_lm.UNSEEN).when(fold == 1, interpolated_lm.TUNING)
+            .otherwise(interpolated_lm.TRAINING))
+    return interpolated_lm.score_texts(read_table(spark, data_dir, "documents"), role).select(
+        "doc_id", (F.col("role") == interpolated_lm.UNSEEN).alias("held_out"), "n_tokens", "n_known",
+        "train_tokens", "base_score", "score")
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Subword ids of every document, and whether they decode to its text."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_encoding.encode_texts(read_table(spark, data_dir, "documents"), path).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "round_trip")
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation from the side of each of its participants."""
+    return chat_views.participant_views(read_table(spark, data_dir, "conversations"))

@@ -141,3 +141,10 @@ def byte_ngrams(raw: np.ndarray, offsets: np.ndarray, size: int, bits: int,
         ends = offsets[1:-1] - back
         inside[ends[(ends >= 0) & (ends < n)]] = False
     return rows, key[inside].astype(np.int64)
+
+
+def runs(begins: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of chosen runs of an array put one after the other, and where each run then ends."""
+    lengths = sizes[which]
+    ends = np.cumsum(lengths)
+    return np.arange(lengths.sum()) + np.repeat(begins[which] - (ends - lengths), lengths), ends

@@ -17,7 +17,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,40 +35,68 @@ _STARTS = np.zeros(256, bool)
 _STARTS[[*range(0x21, 0x7F), *range(0xC3, 0xE0)]] = True
 
 
-def encode(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, one after the other, and where each text's begin.
+class Encoder:
+    """Token ids of texts, with a memory of the pieces that were encoded before.
 
     The tokenizer never joins characters across the start of a word with its
-    leading white space. So texts are cut there, and each distinct piece is
-    encoded once.
+    leading white space. So texts are cut there, and only pieces that are not
+    in memory go through the tokenizer. The memory starts anew when it holds
+    more than ``most`` pieces.
     """
-    raw, offsets = text_buffer(column)
-    if not len(raw):
-        return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-    starts = np.zeros(len(raw), bool)
-    starts[:-1] = W.marked(raw, W.WHITE)[:-1] & W.marked(raw, _STARTS)[1:]
-    starts[offsets[1:-1][offsets[1:-1] < len(raw)] - 1] = False
-    starts[offsets[:-1][offsets[:-1] < len(raw)]] = True
-    start = np.flatnonzero(starts)
-    end = np.append(start[1:], len(raw))
-    _, one, which = np.unique(W.hash_spans(raw, start, end, lower=False), return_index=True, return_inverse=True)
-    data = raw.tobytes()
-    pieces = [data[a:b].decode() for a, b in zip(start[one].tolist(), end[one].tolist())]
-    known = [np.array(e.ids, np.uint32) for a in range(0, len(pieces), 4096)
-             for e in tokenizer.encode_batch_fast(pieces[a:a + 4096], add_special_tokens=False)]
-    sizes = np.array([len(k) for k in known])
-    at, ends = W.runs(np.cumsum(sizes) - sizes, sizes, which)
-    first = np.concatenate([[0], ends])[np.searchsorted(start, offsets)]
-    return np.concatenate(known)[at], first
+
+    def __init__(self, path: str, most: int = 1_500_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        lists = [e.ids for a in range(0, len(pieces), 4096)
+                 for e in self.tokenizer.encode_batch_fast(pieces[a:a + 4096], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))])
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.begins, self.sizes = (np.insert(old, at, new) for old, new in (
+            (self.keys, keys), (self.begins, begins), (self.sizes, sizes)))
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and where each text's begin."""
+        raw, offsets = text_buffer(column)
+        if not len(raw):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
+        starts = np.zeros(len(raw), bool)
+        starts[:-1] = W.marked(raw, W.WHITE)[:-1] & W.marked(raw, _STARTS)[1:]
+        # a text's last character begins no piece with the next text's first
+        starts[offsets[1:-1][offsets[1:-1] > 0] - 1] = False
+        starts[offsets[:-1][np.diff(offsets) > 0]] = True
+        start = np.flatnonzero(starts)
+        end = np.append(start[1:], len(raw))
+        hashes = W.hash_spans(raw, start, end, lower=False)
+        keys, one = np.unique(hashes, return_index=True)
+        if len(self.keys) > self.most:
+            self._forget()
+        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        data = raw.tobytes()
+        self._learn(keys[new], [data[a:b].decode() for a, b in zip(start[one[new]].tolist(), end[one[new]].tolist())])
+        at, ends = W.runs(self.begins, self.sizes, np.searchsorted(self.keys, hashes))
+        return self.ids[at], np.append(0, ends)[np.searchsorted(start, offsets)]
+
+
+@lru_cache(1)
+def _encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(path)
 
 
 def _tokenise(path: str, end_id: int):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(path)
         part, queued = TaskContext.get().partitionId(), {}
         for batch in steps(batches):
-            ids, first = encode(tokenizer, batch.column("text"))
+            ids, first = _encoder(path).encode(batch.column("text"))
             texts, places = [], []
             for queue, a, b in zip(batch.column("queue").to_pylist(), first[:-1], first[1:]):
                 texts.append(np.append(ids[a:b], np.uint32(end_id)).astype("<u4"))

@@ -59,8 +59,8 @@ def word_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(parts) if parts else runs), first
 
 
-def signatures(sets: np.ndarray, first: np.ndarray, banding: Banding) -> tuple[np.ndarray, np.ndarray]:
-    """Table keys and one bit per minhash (64 at most) of each non-empty set."""
+def signatures(sets: np.ndarray, first: np.ndarray, banding: Banding) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Table keys, one bit per minhash (64 at most), and 32 bits of each band, of each non-empty set."""
     count = 2 * banding.bands * banding.rows
     factors = np.random.default_rng(9).integers(1, 1 << 63, (count, 2), dtype=np.uint64) | np.uint64(1)
     lows = np.empty((len(first) - 1, count), np.uint64)
@@ -76,7 +76,8 @@ def signatures(sets: np.ndarray, first: np.ndarray, banding: Banding) -> tuple[n
     for k in range(banding.rows):
         band = W.mix(band + family[..., k])
     table = np.arange(banding.bands**2, dtype=np.uint64).reshape(banding.bands, -1)
-    return W.mix(W.mix(band[:, 0, :, None] + table) + band[:, 1, None, :]).reshape(len(marks), -1), bits
+    return W.mix(W.mix(band[:, 0, :, None] + table) + band[:, 1, None, :]).reshape(len(marks), -1), bits, (
+        band.reshape(len(marks), -1) >> np.uint64(32)).astype(np.uint32)
 
 
 def _describe(size: int, banding: Banding):
@@ -87,16 +88,17 @@ def _describe(size: int, banding: Banding):
             some = np.flatnonzero(counts)
             keys = np.zeros((len(counts), banding.bands**2), np.uint64)
             bits, marks = np.zeros(len(counts), np.uint64), np.zeros((2, len(counts)), np.uint64)
+            bands = np.zeros((len(counts), 2 * banding.bands), np.uint32)
             if len(some):
                 starts = np.append(first[some], len(sets))
-                keys[some], bits[some] = signatures(sets, starts, banding)
+                keys[some], bits[some], bands[some] = signatures(sets, starts, banding)
                 for m, salt in zip(marks, (1, 2)):
                     m[some] = np.add.reduceat(W.mix(sets + np.uint64(salt)), starts[:-1])
-            offsets = np.arange(len(counts) + 1, dtype=np.int32) * keys.shape[1]
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel()))
+                     for x in (keys.view(np.int64), bands.view(np.int32))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts), *(pa.array(m.view(np.int64)) for m in (*marks, bits)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64).ravel()))],
-                ["id", "n", "set_a", "set_b", "bits", "keys"])
+                [batch.column("id"), pa.array(counts), *(pa.array(m.view(np.int64)) for m in (*marks, bits)), *lists],
+                ["id", "n", "set_a", "set_b", "bits", "keys", "bands"])
     return describe
 
 
@@ -160,11 +162,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding:
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     found = saved(texts.mapInArrow(_describe(size, banding),
-                                   "id long, n long, set_a long, set_b long, bits long, keys array<long>"), "minhash")
+                                   "id long, n long, set_a long, set_b long, bits long, keys array<long>, "
+                                   "bands array<int>"), "minhash")
     same = ["n", "set_a", "set_b"]
     sets = saved(found.where("n > 0").groupBy(*same).agg(F.min("id").alias("id")).where("id is not null"), "shingle-sets")
     members = saved(found.where("n > 0").join(sets.select("id"), "id").dropDuplicates(["id"]), "shingle-set-members")
-    entries = members.select("id", F.explode("keys").alias("key"))
+    entries = members.select("id", F.posexplode("keys").alias("table", "key"))
     met = saved(entries.join(entries.groupBy("key").agg(F.count("*").alias("met")).where("met > 1"), "key"), "minhash-meetings")
     described = saved(met.groupBy("id").agg(F.sum("met").alias("meets")).join(members.select("id", "n", "bits"), "id"),
                       "near-copy-candidates")
@@ -176,7 +179,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding:
         return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
                 & (F.bit_count(F.col(f"{a}bits").bitwiseXOR(F.col(f"{b}bits"))) <= most_bits))
 
-    met = met.select("key", "id").join(described, "id")
+    met = met.select("key", "table", "id").join(described, "id")
     heads = met.groupBy("key").agg(F.max(F.struct("meets", (-F.col("id")).alias("minus"), "n", "bits")).alias("head"))
     stars = (met.join(heads, "key").where((F.col("id") != -F.col("head.minus")) & alike("", "head."))
              .select(F.least("id", -F.col("head.minus")).alias("a"), F.greatest("id", -F.col("head.minus")).alias("b")).distinct())
@@ -189,11 +192,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding:
     left = saved(placed.join(mixed.select("key"), "key"), "near-copy-rest")
     own = _own_shingles(near.join(left.select("id").distinct(), "id"), size)
     left = saved(left.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-                 .where(100 * F.col("common") >= percent * F.col("n")), "near-copy-rest")
+                 .where(100 * F.col("common") >= percent * F.col("n")).join(members.select("id", "bands"), "id"),
+                 "near-copy-rest")
     a, b, most = left.alias("a"), left.alias("b"), F.least("a.common", "b.common")
+
+    def met_before(first: int, count):
+        """Do the two agree on an earlier band of a family? Then another table has the pair."""
+        return F.arrays_overlap(*(F.slice(f"{side}.bands", F.lit(first), count) for side in "ab"))
+
+    table = F.col("a.table")
+    again = (met_before(1, F.floor(table / banding.bands).cast("int"))
+             | met_before(banding.bands + 1, table % banding.bands))
     rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
                    & (F.col("a.root") != F.col("b.root")) & alike("a.", "b.")
-                   & (100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)))
+                   & (100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)) & ~again)
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
     rest = saved(rest, "near-copy-pairs")
     if not rest.isEmpty():

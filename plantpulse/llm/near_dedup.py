@@ -107,21 +107,23 @@ def _confirm(size: int, percent: int):
         for batch in batches:
             for part in steps(steps([batch], "text_a"), "text_b"):
                 (a, a_first), (b, b_first) = (word_sets(part.column(c), size) for c in ("text_a", "text_b"))
-                linked = np.zeros(part.num_rows, bool)
+                linked, similarity = np.zeros(part.num_rows, bool), np.zeros(part.num_rows)
                 for i in range(part.num_rows):
                     x, y = a[a_first[i]:a_first[i + 1]], b[b_first[i]:b_first[i + 1]]
                     both = np.sort(np.concatenate([x, y]))
                     shared = int((both[1:] == both[:-1]).sum())
                     linked[i] = shared > 0 and 100 * shared >= percent * (len(both) - shared)
-                yield part.select(["a", "b"]).filter(pa.array(linked))
+                    similarity[i] = shared / max(len(both) - shared, 1)
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(similarity), pa.array(linked)],
+                                                 ["a", "b", "similarity", "linked"])
     return confirm
 
 
-def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose sets overlap enough, by their whole texts."""
+def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Each pair's similarity by its whole texts, and whether that links it."""
     return saved(pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                 .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(size, percent), "a long, b long"),
+                 .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(size, percent), "a long, b long, similarity double, linked boolean"),
                  "near-copy-links")
 
 
@@ -154,8 +156,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding:
     Members of a table are first compared with the one there that meets most
     others: the original of a group of copies, as a rule. Members that are
     then still in different components are compared with each other, unless
-    the shingles that they have to themselves rule a link out. So a group of
-    copies costs about as many comparisons as it has members.
+    the shingles that they have to themselves, or their distances from that
+    one, rule a link out. So a group of copies costs about as many comparisons as it has members.
 
     Pairs whose signatures differ in more than ``most_bits`` of 54 bits are
     passed over; at 80 percent that many differ once in 100,000 pairs.
@@ -184,12 +186,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding:
     stars = (met.join(heads, "key").where((F.col("id") != -F.col("head.minus")) & alike("", "head."))
              .select(F.least("id", -F.col("head.minus")).alias("a"), F.greatest("id", -F.col("head.minus")).alias("b")).distinct())
     stars = saved(stars, "near-copy-pairs")
-    links = _links(stars, near, size, percent)
+    tested = _compared(stars, near, size, percent)
+    links = tested.where("linked").select("a", "b")
     roots = connected_components(links)
 
     placed = met.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    left = saved(placed.join(mixed.select("key"), "key"), "near-copy-rest")
+    # how far each member is from the one that its table was compared with
+    head = heads.select("key", (-F.col("head.minus")).alias("head_id"))
+    left = (placed.join(mixed.select("key"), "key").join(head, "key")
+            .withColumns({"a": F.least("id", "head_id"), "b": F.greatest("id", "head_id")}).join(tested, ["a", "b"], "left")
+            .withColumn("far", F.when(F.col("id") == F.col("head_id"), 0.0).otherwise(1 - F.col("similarity")))
+            .drop("a", "b", "similarity", "linked", "head_id"))
+    left = saved(left, "near-copy-rest")
     own = _own_shingles(near.join(left.select("id").distinct(), "id"), size)
     left = saved(left.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
                  .where(100 * F.col("common") >= percent * F.col("n")).join(members.select("id", "bands"), "id"),
@@ -200,16 +209,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding:
         """Do the two agree on an earlier band of a family? Then another table has the pair."""
         return F.arrays_overlap(*(F.slice(f"{side}.bands", F.lit(first), count) for side in "ab"))
 
+    # distances obey the triangle inequality, so two at very different distances from a third are no copies
+    apart = F.coalesce(F.abs(F.col("a.far") - F.col("b.far")) > 1.000001 - percent / 100, F.lit(False))
     table = F.col("a.table")
     again = (met_before(1, F.floor(table / banding.bands).cast("int"))
              | met_before(banding.bands + 1, table % banding.bands))
     rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
                    & (F.col("a.root") != F.col("b.root")) & alike("a.", "b.")
-                   & (100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)) & ~again)
+                   & (100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)) & ~again & ~apart)
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
     rest = saved(rest, "near-copy-pairs")
     if not rest.isEmpty():
-        more = _links(rest, near, size, percent)
+        more = _compared(rest, near, size, percent).where("linked").select("a", "b")
         if not more.isEmpty():
             roots = connected_components(links.union(more))
 

@@ -45,6 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--once", action="store_true", help="process available input, then stop")
     parser.add_argument("--state-partitions", type=int,
                         help="shuffle and state partitions of a new checkpoint (default: session setting)")
+    parser.add_argument("--replays", help="how long to remember record ids of health checks: 'exact' (for ever), "
+                                          "'none' or a duration (default: none with --kafka, else exact)")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"plantpulse-{args.pipeline}")
@@ -57,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
         started.append(jobs.start_uptime_job(src, uptimes, f"{out}/rejects",
                                              f"{out}/checkpoints/uptimes", as_of=args.as_of,
                                              zone=args.zone, trigger=trigger, name="uptimes",
+                                             replays=args.replays or ("none" if args.kafka else "exact"),
                                              state_partitions=args.state_partitions))
     if args.pipeline in ("counts", "all"):
         src = _source(spark, args.source if args.pipeline == "counts" else args.events_source, args.kafka)

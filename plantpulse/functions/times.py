@@ -48,9 +48,12 @@ def ntz_as_utc(ts: Column | str) -> Column:
 
 
 def floor_multiple(ms: Column | str, step: int) -> Column:
-    """Round an integer down toward the past to a multiple of ``step``."""
+    """Round an integer down toward the past to a multiple of ``step``.
+
+    Null where that multiple lies below the smallest BIGINT.
+    """
     c = _col(ms)
-    return c - F.pmod(c, F.lit(step).cast("long"))
+    return F.try_subtract(c, F.pmod(c, F.lit(step).cast("long")))
 
 
 def trunc_multiple(ms: Column | str, step: int) -> Column:

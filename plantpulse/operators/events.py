@@ -52,8 +52,11 @@ def decode_events(records: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 
 
 def event_lateness(records: DataFrame, tolerance_ms: int = 1000) -> DataFrame:
-    """Record time minus key time, labelled ``late`` beyond the tolerance."""
-    lateness = epoch_ms("timestamp") - numeric_key("key")
+    """Record time minus key time, labelled ``late`` beyond the tolerance.
+
+    Both are null when the key is not numeric or the difference exceeds BIGINT.
+    """
+    lateness = F.try_subtract(epoch_ms("timestamp"), numeric_key("key"))
     d = records.select(*RECORD_ID, lateness.alias("lateness_ms"))
     return d.select(*RECORD_ID, "lateness_ms", lateness_label("lateness_ms", tolerance_ms).alias("label"))
 
@@ -85,7 +88,7 @@ def event_records(rows: DataFrame, sent: str = "sent_at", event: str = "event_at
 def event_time_windows(records: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """``window_start_ms, count`` by the event time in the key (numeric keys only)."""
     keyed = records.select(numeric_key("key").alias("key_ms")).where(F.col("key_ms").isNotNull())
-    return ms_window_counts(keyed, F.col("key_ms"), size_ms)
+    return ms_window_counts(keyed, F.col("key_ms"), size_ms).where(F.col("window_start_ms").isNotNull())
 
 
 def clock_compare(records: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

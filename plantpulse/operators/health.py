@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.health import (HEALTH_FIELDS, closed_value, encode_health, field_types,
@@ -41,39 +41,18 @@ def checked_records(records: DataFrame, keep_rejected_value: bool = False) -> Da
     return checked.select(*out)
 
 
-def _few_splits(records: DataFrame) -> bool:
-    """True for a batch input with fewer splits than the cluster has cores.
-
-    Sessions without RDD access (Spark Connect) answer False: decode map-side.
-    """
-    if records.isStreaming:
-        return False
-    try:
-        return records.rdd.getNumPartitions() < records.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return False
-
-
 def unique_checked(records: DataFrame, cols: list, keep_rejected_value: bool = False) -> DataFrame:
     """:func:`checked_records` projected to ``cols``, one row per record.
 
-    The dedupe is one hash exchange on ``(partition, offset)``, a key without
-    skew. Normally records are decoded where they are read and only the
-    projected typed columns cross the exchange. When the input has fewer
-    splits than there are cores (one large unsplittable file), the raw records
-    are exchanged first, so that decoding runs on every core; the dedupe then
-    needs no second exchange.
+    Records are decoded where they are read. Only the projected typed columns
+    cross the one hash exchange on ``(partition, offset)``, a key without skew.
 
     ``dropDuplicates`` keeps its non-key columns as aggregate results, so a
     filter on them stays above the dedupe and the decode is not copied into
     it.
     """
-    if _few_splits(records):
-        spread = records.repartition(*RECORD_ID)
-        checked = checked_records(spread, keep_rejected_value).select(*cols)
-    else:
-        checked = checked_records(records, keep_rejected_value).select(*cols).repartition(*RECORD_ID)
-    return checked.dropDuplicates(RECORD_ID)
+    checked = checked_records(records, keep_rejected_value).select(*cols)
+    return checked.repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
 
 
 def validate_health(records: DataFrame) -> DataFrame:
@@ -149,3 +128,23 @@ def restart_log(decoded: DataFrame) -> DataFrame:
     return (decoded.groupBy("serial", F.col("lastStartedAt").alias("started_at"))
             .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
                  F.count(F.lit(1)).alias("records")))
+
+
+def status_changes(decoded: DataFrame) -> DataFrame:
+    """One row per record whose status differs from its serial's record before it.
+
+    Records are compared within each serial and hour, and an hour's first
+    record with the last one of the serial's previous hour that has any. So a
+    serial with very many records is worked on in many places.
+    """
+    order = ("timestamp", "partition", "offset")
+    hourly = decoded.select("serial", "status", *order, F.date_trunc("hour", "timestamp").alias("_hour"))
+    ends = (hourly.groupBy("serial", "_hour").agg(F.max_by("status", F.struct(*order)).alias("_last"))
+            .withColumn("_before", F.lag("_last").over(Window.partitionBy("serial").orderBy("_hour")))
+            .drop("_last"))
+    previous = F.lag("status").over(Window.partitionBy("serial", "_hour").orderBy(*order))
+    compared = (hourly.withColumn("_previous", previous).join(ends, ["serial", "_hour"])
+                .withColumn("from_status", F.coalesce("_previous", "_before")))
+    return (compared.where(F.col("from_status") != F.col("status"))
+            .select("serial", F.col("timestamp").alias("changed_at"), "from_status",
+                    F.col("status").alias("to_status"), "partition", "offset"))

@@ -174,7 +174,7 @@ def late_share_hourly(spark: SparkSession, data_dir: str, tolerance_ms: int = TO
     """
     recs = _records(spark, data_dir).select(epoch_ms("timestamp").alias("rec_ms"),
                                             numeric_key("key").alias("key_ms"))
-    late = (F.col("rec_ms") - F.col("key_ms") > tolerance_ms).cast("long")
+    late = (F.col("key_ms") < F.col("rec_ms") - tolerance_ms).cast("long")
     return (recs.where(F.col("key_ms").isNotNull())
             .groupBy(floor_multiple("rec_ms", 3_600_000).alias("hour_start_ms"))
             .agg(F.count(F.lit(1)).alias("records"), F.sum(late).alias("late"))

@@ -169,18 +169,32 @@ def restart_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.restart_log(decoded)
 
 
+SERIAL_STATUS_CHANGES_SQL = _sql("""
+, o AS (SELECT serial, status, "timestamp", partition, "offset",
+               lag(status) OVER (PARTITION BY serial ORDER BY "timestamp", partition, "offset") AS before
+        FROM valid)
+SELECT serial, timezone('UTC', "timestamp") AS changed_at, before AS from_status, status AS to_status,
+       partition, "offset"
+FROM o WHERE before <> status""")
+
+
+def serial_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's status changes in record-time order, to see start and stop cycles."""
+    return ops.status_changes(ops.decode_health(health_records(spark, data_dir), extra=("timestamp",)))
+
+
 def approx_serials_per_hour(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct serials and exact valid records per hour of record time.
 
     Each task builds a DataSketches HLL sketch per hour and the sketches are
     merged after the shuffle, so an hour's state is a few KB whatever its
-    size. For small hours the sketch keeps exact coupons (no register
+    size. Serials are hashed first, since the sketch skips empty text. For small hours the sketch keeps exact coupons (no register
     collisions); with ``lg_config_k=14`` the relative standard error of large
     estimates is about 0.8%.
     """
     decoded = ops.decode_health(health_records(spark, data_dir), extra=("timestamp",))
     return (decoded.groupBy(window_start_ms("timestamp", 3_600_000).alias("window_start_ms"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("serial", lg_config_k)).cast("double").alias("serials"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("serial"), lg_config_k)).cast("double").alias("serials"),
                  F.count(F.lit(1)).alias("records")))
 
 

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.functions.health import HEALTH_FIELDS, encode_health
+from plantpulse.functions.health import HEALTH_DDL, HEALTH_FIELDS, encode_health
 from plantpulse.operators.events import event_records
 from plantpulse.plans.checks import period_days_sql
 from plantpulse.plans.health import HEALTH_DECODE_CTE
@@ -26,16 +26,25 @@ from plantpulse.streaming.sinks import latest_rows, read_batches
 
 AS_OF = "2024-02-01"
 ZONE = "UTC"
+#: Input of one batch of the jobs that keep no window of time.
+BATCH_BYTES = 256 << 30
 SINCE = "2024-01-02T00:00:00Z"
 
 UPTIMES_SCHEMA = "key STRING, value STRING"
 REJECTS_SCHEMA = "partition INT, offset BIGINT, value STRING, reason STRING"
 AGGREGATE_SCHEMA = "key STRING, value STRING"
+HEALTH_TABLE_SCHEMA = f"partition INT, offset BIGINT, timestamp TIMESTAMP, record_date DATE, key STRING, {HEALTH_DDL}"
 
 
-def topic_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw topic of a data folder read as a stream."""
-    return read_topic_stream(spark, table_path(data_dir, name))
+def topic_stream(spark: SparkSession, data_dir: str, name: str,
+                 max_batch_bytes: int | None = None) -> DataFrame:
+    """A raw topic of a data folder read as a stream, in batches of about ``max_batch_bytes``.
+
+    Counts by window take the whole backlog as one batch: its files need not
+    be in time order, and a record behind the watermark of an earlier batch
+    would be dropped.
+    """
+    return read_topic_stream(spark, table_path(data_dir, name), max_bytes_per_trigger=max_batch_bytes)
 
 
 def run_uptime_job(spark: SparkSession, records: DataFrame, run_dir: str,
@@ -53,7 +62,7 @@ def read_uptimes(spark: SparkSession, run_dir: str) -> DataFrame:
 def uptime_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the health-check stream and publish uptime records keyed by serial."""
     run_dir = new_run_folder(spark, "uptime-job")
-    run_uptime_job(spark, topic_stream(spark, data_dir, "healthchecks"), run_dir)
+    run_uptime_job(spark, topic_stream(spark, data_dir, "healthchecks", BATCH_BYTES), run_dir)
     return read_uptimes(spark, run_dir)
 
 
@@ -99,7 +108,7 @@ def latest_only_start(spark: SparkSession, data_dir: str, since: str = SINCE) ->
 def write_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the event stream to a topic folder, each record once; return the folder."""
     run_dir = new_run_folder(spark, "write-records")
-    q = jobs.start_record_copy(topic_stream(spark, data_dir, "event_log"), f"{run_dir}/topic",
+    q = jobs.start_record_copy(topic_stream(spark, data_dir, "event_log", BATCH_BYTES), f"{run_dir}/topic",
                                f"{run_dir}/checkpoints/topic", state_partitions=cluster_cores(spark))
     q.awaitTermination()
     return spark.read.parquet(f"{run_dir}/topic").select("key", "value", "timestamp")
@@ -109,7 +118,7 @@ def replay_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the event stream on with each record once although copies arrive later."""
     run_dir = new_run_folder(spark, "replay-dedupe")
     cols = ("partition", "offset", "timestamp", "key", "value")
-    q = jobs.start_record_copy(topic_stream(spark, data_dir, "event_log"), f"{run_dir}/topic",
+    q = jobs.start_record_copy(topic_stream(spark, data_dir, "event_log", BATCH_BYTES), f"{run_dir}/topic",
                                f"{run_dir}/checkpoints/topic", columns=cols,
                                state_partitions=cluster_cores(spark))
     q.awaitTermination()
@@ -120,7 +129,7 @@ def uptime_latest(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                   zone: str = ZONE) -> DataFrame:
     """Table of the latest uptime per serial, upserted as health checks arrive."""
     run_dir = new_run_folder(spark, "uptime-latest")
-    q = jobs.start_uptime_latest(topic_stream(spark, data_dir, "healthchecks"),
+    q = jobs.start_uptime_latest(topic_stream(spark, data_dir, "healthchecks", BATCH_BYTES),
                                  f"{run_dir}/latest", f"{run_dir}/checkpoints/latest",
                                  as_of=as_of, zone=zone, state_partitions=cluster_cores(spark))
     q.awaitTermination()
@@ -132,11 +141,11 @@ def uptime_latest(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 def health_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the health-check topic into a typed table partitioned by record date."""
     run_dir = new_run_folder(spark, "health-load")
-    q = jobs.start_health_load(topic_stream(spark, data_dir, "healthchecks"), f"{run_dir}/table",
+    q = jobs.start_health_load(topic_stream(spark, data_dir, "healthchecks", BATCH_BYTES), f"{run_dir}/table",
                                f"{run_dir}/rejects", f"{run_dir}/checkpoints/load",
                                state_partitions=cluster_cores(spark))
     q.awaitTermination()
-    table = spark.read.parquet(f"{run_dir}/table")
+    table = read_batches(spark, f"{run_dir}/table", HEALTH_TABLE_SCHEMA)
     return table.select("partition", "offset", "timestamp", "record_date", "key", *HEALTH_FIELDS)
 
 
@@ -147,7 +156,7 @@ def run_both_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     the result is both outputs tagged by topic (``uptimes``, ``aggregate``).
     """
     run_dir = new_run_folder(spark, "both-jobs")
-    up = jobs.start_uptime_job(topic_stream(spark, data_dir, "healthchecks"), f"{run_dir}/uptimes",
+    up = jobs.start_uptime_job(topic_stream(spark, data_dir, "healthchecks", BATCH_BYTES), f"{run_dir}/uptimes",
                                f"{run_dir}/rejects", f"{run_dir}/checkpoints/uptimes",
                                as_of=AS_OF, zone=ZONE, state_partitions=cluster_cores(spark))
     wc = jobs.start_window_count_job(topic_stream(spark, data_dir, "event_log"),
@@ -163,11 +172,13 @@ def run_both_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_publish_job(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """Publish the typed health-check table as keyless JSON records on a topic folder.
 
-    Rows with a null field go to a reject folder with their ``check_id``.
+    Rows with a null field or a temperature that JSON has no number for go to
+    a reject folder with their ``check_id``.
     """
     run_dir = new_run_folder(spark, "health-publish")
     checks = spark.read.parquet(table_path(data_dir, "machine_checks"))
-    encoded = checks.select("check_id", encode_health(zone=zone).alias("value"),
+    finite = F.abs("temperature") < float("inf")
+    encoded = checks.select("check_id", F.when(finite, encode_health(zone=zone)).alias("value"),
                             F.timestamp_millis(F.unix_millis("checked_at")).alias("timestamp"))
     encoded = encoded.persist()
     try:
@@ -197,7 +208,7 @@ def uptime_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_folder(spark, "uptime-fail-fast")
     error = None
     try:
-        run_uptime_job(spark, topic_stream(spark, data_dir, "healthchecks"), run_dir, fail_fast=True)
+        run_uptime_job(spark, topic_stream(spark, data_dir, "healthchecks", BATCH_BYTES), run_dir, fail_fast=True)
     except StreamingQueryException as exc:
         found = re.search(r"health check does not decode: [a-z_]*", str(exc))
         error = found.group(0) if found else str(exc).splitlines()[0][:500]

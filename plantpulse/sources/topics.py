@@ -43,7 +43,7 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, path: str, *, single_file: bool | None = None,
-                      max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
                       schema: str = ENVELOPE_DDL) -> DataFrame:
     """Streaming read of a topic folder (or a single Parquet file).
 
@@ -55,6 +55,8 @@ def read_topic_stream(spark: SparkSession, path: str, *, single_file: bool | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if single_file:
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -29,6 +29,9 @@ from plantpulse.streaming.sinks import BatchSink, as_sink, write_batch
 
 WINDOW = "10 seconds"
 WATERMARK = "1 day"
+#: Last millisecond of the year 9999. A later event time is a key in another
+#: unit; it would push the watermark past every real record.
+LAST_MS = 253_402_300_799_999
 AVAILABLE_NOW = {"availableNow": True}
 COMMIT_INTERVAL = {"processingTime": "30 seconds"}
 
@@ -72,9 +75,9 @@ def uptime_days(started: str, as_of: dt.date | str | None, zone: str):
 def spread_records(records: DataFrame, spread: bool) -> DataFrame:
     """Hash-partition raw records by record id ahead of decoding.
 
-    The dedupe needs this exchange anyway; placing it before the decode lets
-    decoding use every core even when the source has few partitions (a topic
-    with fewer partitions than the cluster has cores, or one large file).
+    Off by default: records are decoded where they are read and only typed
+    columns are shuffled. It helps when the source has far fewer partitions
+    than the cluster has cores.
     """
     return records.repartition(*RECORD_ID) if spread else records
 
@@ -83,7 +86,7 @@ def start_uptime_job(records: DataFrame, uptimes_dir: str | BatchSink, rejects_d
                      checkpoint: str,
                      as_of: dt.date | str | None = None, zone: str = "UTC",
                      trigger: dict | None = None, name: str | None = None,
-                     fail_fast: bool = False, spread: bool = True,
+                     fail_fast: bool = False, spread: bool = False,
                      replays: str = "exact",
                      state_partitions: int | None = None) -> StreamingQuery:
     """Validate health checks and publish one uptime record per valid record.
@@ -138,8 +141,8 @@ def window_count_updates(records: DataFrame, size: str = WINDOW,
 
     ``clock="record"`` windows records by their record timestamp (every
     record counts). ``clock="event"`` windows them by the event time carried
-    in the key, epoch ms as text; records whose key is not numeric are
-    skipped, and a back-dated event lands in its own window for as long as
+    in the key, epoch ms as text; records whose key is not numeric or lies
+    beyond the year 9999 are skipped, and a back-dated event lands in its own window for as long as
     the watermark keeps it open. The watermark follows the chosen clock.
 
     Copies are removed by ``(partition, offset, <clock time>)``: copies agree
@@ -156,7 +159,8 @@ def window_count_updates(records: DataFrame, size: str = WINDOW,
     time_col = "timestamp"
     if clock == "event":
         time_col = "event_time"
-        src = (src.withColumn(time_col, F.timestamp_millis(numeric_key("key")))
+        key_ms = numeric_key("key")
+        src = (src.withColumn(time_col, F.timestamp_millis(F.when(F.abs(F.col("key").try_cast("double")) <= LAST_MS, key_ms)))
                .where(F.col(time_col).isNotNull()))
     if watermark:
         src = src.withWatermark(time_col, watermark)
@@ -210,7 +214,7 @@ def start_record_copy(records: DataFrame, topic_dir: str | BatchSink, checkpoint
 def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
                         as_of: dt.date | str | None = None, zone: str = "UTC",
                         trigger: dict | None = None, name: str | None = None,
-                        spread: bool = True,
+                        spread: bool = False,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Upsert the latest uptime per serial as health checks arrive.
 
@@ -243,7 +247,7 @@ def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
 
 def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, checkpoint: str,
                       trigger: dict | None = None, name: str | None = None,
-                      spread: bool = True, replays: str = "exact",
+                      spread: bool = False, replays: str = "exact", files_per_date: int = 4,
                       state_partitions: int | None = None) -> StreamingQuery:
     """Land health checks in a typed table partitioned by record date.
 
@@ -251,7 +255,8 @@ def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, chec
     batch overwrites only its own folder, so reruns and restarts add no
     duplicates, and readers prune on ``record_date`` like any partition
     column. Invalid records go to ``rejects_dir`` with partition, offset,
-    value and reason. ``spread``: see :func:`spread_records`.
+    value and reason. A batch writes at most ``files_per_date`` files for
+    each date. ``spread``: see :func:`spread_records`.
     """
     checked = checked_records(spread_records(records, spread), keep_rejected_value=True)
     rows = (drop_replays(checked, replays)
@@ -262,7 +267,10 @@ def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, chec
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(batch.where(F.col("reason").isNull()).select(*table_cols),
+            # a date's rows go to a few tasks, so a batch has a few files for each date
+            valid = (batch.where(F.col("reason").isNull()).select(*table_cols)
+                     .repartition("record_date", F.pmod(F.xxhash64(*RECORD_ID), F.lit(files_per_date))))
+            write_batch(valid,
                         table_dir, batch_id, partition_by=("record_date",))
             rejects(batch.where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason"), batch_id)
         finally:

@@ -49,8 +49,8 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
         reader = reader.schema(f"{schema}, {BATCH_COLUMN} BIGINT")
     try:
         return reader.option("basePath", folder).parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}=*")
-    except AnalysisException:
-        if not schema:
+    except AnalysisException as exc:
+        if not schema or exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} BIGINT")
 
@@ -89,6 +89,11 @@ def as_sink(target: str | BatchSink) -> BatchSink:
     return batch_writer(target) if isinstance(target, str) else target
 
 
+def _last_batch(table: DataFrame) -> int:
+    """Newest batch id in a table; -1, which comes before every batch, if it is empty."""
+    return table.agg(F.coalesce(F.max(BATCH_COLUMN), F.lit(-1))).first()[0]
+
+
 def snapshot_latest(spark: SparkSession, folder: str, keys: Sequence[str], snapshot_dir: str,
                     schema: str | None = None, previous: str | None = None) -> int:
     """Write the current table of a changelog folder as a snapshot.
@@ -104,9 +109,8 @@ def snapshot_latest(spark: SparkSession, folder: str, keys: Sequence[str], snaps
     log = read_batches(spark, folder, schema)
     if previous:
         base = spark.read.parquet(previous)
-        upto_prev = base.agg(F.max(BATCH_COLUMN)).first()[0]
-        log = log.where(F.col(BATCH_COLUMN) > upto_prev).unionByName(base)
-    upto = log.agg(F.max(BATCH_COLUMN)).first()[0]
+        log = log.where(F.col(BATCH_COLUMN) > _last_batch(base)).unionByName(base)
+    upto = _last_batch(log)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_latest"))
@@ -121,6 +125,5 @@ def read_latest(spark: SparkSession, folder: str, keys: Sequence[str], snapshot_
     log = read_batches(spark, folder, schema)
     if snapshot_dir:
         base = spark.read.parquet(snapshot_dir)
-        upto = base.agg(F.max(BATCH_COLUMN)).first()[0]
-        log = log.where(F.col(BATCH_COLUMN) > upto).unionByName(base)
+        log = log.where(F.col(BATCH_COLUMN) > _last_batch(base)).unionByName(base)
     return latest_rows(log, keys)

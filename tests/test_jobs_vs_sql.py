@@ -14,6 +14,7 @@ BATCH = [
     (health.health_window_count, health.HEALTH_WINDOW_COUNT_SQL),
     (health.serial_window_count, health.SERIAL_WINDOW_COUNT_SQL),
     (health.restart_log, health.RESTART_LOG_SQL),
+    (health.serial_status_changes, health.SERIAL_STATUS_CHANGES_SQL),
     (checks.uptime_period, checks.UPTIME_PERIOD_SQL),
     (checks.uptime_records, checks.UPTIME_RECORDS_SQL),
     (checks.local_dates, checks.LOCAL_DATES_SQL),

@@ -7,9 +7,10 @@ numbers, ``temperature`` holds a number, and ``lastStartedAt`` holds a wire
 timestamp of the exact form (see :mod:`plantpulse.functions.times`). Extra
 fields are ignored and no vocabulary is checked.
 
-The value is parsed once into a VARIANT with ``try_parse_json``; the JSON type
-of each field is then read from the variant, which tells strings, numbers,
-booleans, objects and nulls apart without a Python UDF. The work is split into
+The value is parsed once with ``from_json`` into one VARIANT for each field; the
+JSON type of each field is then read from its variant, which tells strings,
+numbers, booleans, objects and nulls apart without a Python UDF. Of a repeated
+field name the last value counts. The work is split into
 five projections (parse, fields, types, verdict, typed fields) applied one after another by
 :func:`plantpulse.operators.health.checked_records`; each stage refers to the
 previous one's columns, so every expensive step runs once per record.
@@ -44,8 +45,18 @@ def _is_number(json_type: Column) -> Column:
     return json_type.isin(*_NUMERIC_TYPES) | json_type.startswith("DECIMAL")
 
 
+#: The eight fields as VARIANTs (names match case-sensitively).
+FIELDS_STRUCT = "struct<" + ",".join(f"{f}:variant" for f in HEALTH_FIELDS) + ">"
+
+#: Only what the JSON standard allows.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+#: What stands before the next number of a JSON text (whole strings are stepped over), and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def parse_wrapped(value: Column | str) -> Column:
-    """Parse a value wrapped in ``[`` and ``]`` into a VARIANT (null if invalid).
+    """Parse a value wrapped in ``[`` and ``]`` into an array of :data:`FIELDS_STRUCT`.
 
     Spark's JSON readers stop after the first complete value and ignore what
     follows; inside the wrapper any trailing text becomes a parse error, and
@@ -57,7 +68,7 @@ def parse_wrapped(value: Column | str) -> Column:
     projections of their own, so that no stage is recomputed per use.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
+    return F.from_json(F.concat(F.lit("["), v, F.lit("]")), f"array<{FIELDS_STRUCT}>", _STRICT)
 
 
 def closed_value(value: Column | str) -> Column:
@@ -73,20 +84,12 @@ def closed_value(value: Column | str) -> Column:
     return F.when(v.contains("]"), F.coalesce(count == 2, F.lit(False))).otherwise(F.lit(True))
 
 
-#: The eight fields as a struct of VARIANTs: casting the parsed object to it
-#: looks every field up in one pass (names match case-sensitively); a missing
-#: field gives null, a JSON null a VOID variant, and a non-object no struct.
-FIELDS_STRUCT = "struct<" + ",".join(f"{f}:variant" for f in HEALTH_FIELDS) + ">"
-
-
 def object_fields(wrapped: Column | str, closed: Column | str = "_closed") -> list[Column]:
     """Stage 2: ``_doc`` (the fields, null unless the value is one JSON
     object) from :func:`parse_wrapped` and :func:`closed_value` output."""
     w = F.col(wrapped) if isinstance(wrapped, str) else wrapped
     c = F.col(closed) if isinstance(closed, str) else closed
-    single = F.variant_get(w, "$[1]", "variant").isNull()
-    doc = F.try_variant_get(w, "$[0]", FIELDS_STRUCT)
-    return [F.when(single & c, doc).alias("_doc")]
+    return [F.when((F.size(w) == 1) & c, F.get(w, F.lit(0))).alias("_doc")]
 
 
 def field_types(doc: str = "_doc") -> list[Column]:
@@ -107,7 +110,13 @@ def field_types(doc: str = "_doc") -> list[Column]:
 
 def verdict(value: str = "value") -> list[Column]:
     """Stage 4: ``reason``, null when valid, else the first failed check of
-    :data:`REJECT_REASONS`."""
+    :data:`REJECT_REASONS`; and ``_exact``, the text fields with numbers as
+    they are written, null when no text field holds a number.
+
+    JSON readers give numbers back in a form of their own (``1.50`` as
+    ``1.5``), so the few values concerned are read again with all numbers in
+    quotes.
+    """
     v = F.col(value)
     t = {f: F.col(f"_t_{f}") for f in HEALTH_FIELDS}
 
@@ -125,13 +134,19 @@ def verdict(value: str = "value") -> list[Column]:
               .when(~present, F.lit("missing"))
               .when(~typed, F.lit("bad_type"))
               .when(F.col("_v_lastStartedAt").isNull(), F.lit("bad_time")))
-    return [reason.alias("reason")]
+    numbers = _is_number(t[TEXT_FIELDS[0]])
+    for f in TEXT_FIELDS[1:]:
+        numbers = numbers | _is_number(t[f])
+    quoted = F.regexp_replace(v, _NEXT_NUMBER, '$1"$2"')
+    texts = F.from_json(quoted, ", ".join(f"{f} STRING" for f in TEXT_FIELDS), _STRICT)
+    return [reason.alias("reason"), F.when(numbers, texts).alias("_exact")]
 
 
 def valid_fields() -> list[Column]:
     """Stage 5: the eight typed fields, filled only when ``reason`` is null."""
     valid = F.col("reason").isNull()
-    return [F.when(valid, F.col(f"_v_{f}")).alias(f) for f in HEALTH_FIELDS]
+    return [F.when(valid, F.coalesce(f"_exact.{f}", f"_v_{f}") if f in TEXT_FIELDS else F.col(f"_v_{f}")).alias(f)
+            for f in HEALTH_FIELDS]
 
 
 def encode_health(cols: dict[str, Column] | None = None, zone: str = "UTC") -> Column:

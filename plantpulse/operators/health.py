@@ -1,7 +1,7 @@
 """Health-check transforms: validate, decode, reject, encode and uptime.
 
 Input records carry the envelope columns (see :mod:`plantpulse.sources.topics`).
-Each value is parsed once; the parsed VARIANT lives in its own projection so
+Each value is parsed once; the parsed fields live in their own projection so
 that the optimizer does not copy the parse into every derived column.
 Deduplication of replayed records happens *after* decoding, on the small
 typed columns, so the shuffle never carries the raw JSON of valid records.

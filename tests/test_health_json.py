@@ -35,6 +35,10 @@ CASES = [
                '"status" : "RUNNING", "temperature" : 42.5, "type" : "WIND"}\t', None),
     ("extra field", GOOD[:-1] + ',"note":{"deep":[1,2,3]}}', None),
     ("numeric serial", _with(serial="170083"), None),
+    ("repeated field", GOOD[:-1] + ',"serial":"ZZ99-ZZ99"}', None),
+    ("repeated name in an extra field", GOOD[:-1] + ',"note":{"a":1,"a":2}}', None),
+    ("repeated field, last one null", GOOD[:-1] + ',"serial":null}', "missing"),
+    ("not a number", _with(temperature="NaN"), "not_object"),
     ("lower-case serial", _with(serial='"ab12-cd34"'), None),
     ("other event", _with(event='"HEARTBEAT"'), None),
     ("whole temperature", _with(temperature="42"), None),
@@ -93,6 +97,21 @@ def test_numeric_serial_becomes_its_text(checked):
     assert checked[i]["serial"] == "170083"
 
 
+def test_last_of_repeated_fields_counts(checked):
+    assert checked[[c[0] for c in CASES].index("repeated field")]["serial"] == "ZZ99-ZZ99"
+
+
+def test_numbers_in_text_fields_are_kept_as_written(spark):
+    # made-up records, with numbers, quotes and names in places where a careless search would find them
+    numbers = ["1.50", "1e5", "-0", "-1.0E+2", "123456789012345678901234567890123456789012345", "7"]
+    before = r'{"note":{"serial":2.50,"x":"\\"},"odd \"serial\":3.0 ":[1.0,-2],'
+    rows = [(0, i, dt.datetime(2024, 1, 1), None, before + _with(serial=n, status="0.10")[1:]) for i, n in enumerate(numbers)]
+    records = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, key string, value string")
+    got = {r["offset"]: r for r in decode_health(records).collect()}
+    assert [(got[i]["serial"], got[i]["status"], got[i]["ipAddress"]) for i in range(len(numbers))] == [
+        (n, "0.10", "10.0.0.1") for n in numbers]
+
+
 def test_rejected_records_have_no_fields(checked):
     for i, (_, _, reason) in enumerate(CASES):
         if reason is not None:

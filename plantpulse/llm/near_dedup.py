@@ -21,6 +21,10 @@ from plantpulse.llm.components import connected_components
 from plantpulse.llm.tables import saved, steps, text_buffer
 
 
+#: Bits that tell how far two sets differ at least, a multiple of 64.
+PARITY_BITS = 2048
+
+
 @dataclass(frozen=True)
 class Banding:
     """``bands`` bands of ``rows`` minhashes in either family.
@@ -141,6 +145,29 @@ def _own_shingles(texts: DataFrame, size: int) -> DataFrame:
             .groupBy("id").agg(F.count("*").alias("own")))
 
 
+def parities(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set ``PARITY_BITS`` bits: whether an odd number of its elements fall on a bit.
+
+    Elements that two sets share cancel out, so the bits in which the sets
+    differ are never more than the elements that only one of them has.
+    """
+    sizes = np.diff(first)
+    out = np.zeros((len(sizes), PARITY_BITS), bool)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    np.logical_xor.at(out, (row, (sets % np.uint64(PARITY_BITS)).astype(np.int64)), True)
+    return np.packbits(out, axis=1).view(np.int64)
+
+
+def _parities(size: int):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            bits = parities(*word_sets(batch.column("text"), size))
+            ends = pa.array(np.arange(len(bits) + 1, dtype=np.int32) * bits.shape[1])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(ends, pa.array(bits.ravel()))],
+                                             ["id", "parity"])
+    return describe
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding: Banding = Banding(),
                     most_bits: int = 18, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
@@ -156,8 +183,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding:
     Members of a table are first compared with the one there that meets most
     others: the original of a group of copies, as a rule. Members that are
     then still in different components are compared with each other, unless
-    the shingles that they have to themselves, or their distances from that
-    one, rule a link out. So a group of copies costs about as many comparisons as it has members.
+    the shingles that they have to themselves, their distances from that one,
+    or the parities of their sets rule a link out. So a group of copies costs about as many comparisons as it has members.
 
     Pairs whose signatures differ in more than ``most_bits`` of 54 bits are
     passed over; at 80 percent that many differ once in 100,000 pairs.
@@ -199,9 +226,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding:
             .withColumn("far", F.when(F.col("id") == F.col("head_id"), 0.0).otherwise(1 - F.col("similarity")))
             .drop("a", "b", "similarity", "linked", "head_id"))
     left = saved(left, "near-copy-rest")
-    own = _own_shingles(near.join(left.select("id").distinct(), "id"), size)
+    remaining = near.join(left.select("id").distinct(), "id")
+    own = _own_shingles(remaining, size)
+    parity = remaining.mapInArrow(_parities(size), "id long, parity array<long>")
     left = saved(left.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-                 .where(100 * F.col("common") >= percent * F.col("n")).join(members.select("id", "bands"), "id"),
+                 .where(100 * F.col("common") >= percent * F.col("n")).join(members.select("id", "bands"), "id").join(parity, "id"),
                  "near-copy-rest")
     a, b, most = left.alias("a"), left.alias("b"), F.least("a.common", "b.common")
 
@@ -211,12 +240,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, banding:
 
     # distances obey the triangle inequality, so two at very different distances from a third are no copies
     apart = F.coalesce(F.abs(F.col("a.far") - F.col("b.far")) > 1.000001 - percent / 100, F.lit(False))
+    # linked sets differ in at most this share of the sum of their sizes
+    differing = F.aggregate(F.zip_with("a.parity", "b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, bits: total + bits)
+    close = (100 + percent) * differing <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
     table = F.col("a.table")
     again = (met_before(1, F.floor(table / banding.bands).cast("int"))
              | met_before(banding.bands + 1, table % banding.bands))
     rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
                    & (F.col("a.root") != F.col("b.root")) & alike("a.", "b.")
-                   & (100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)) & ~again & ~apart)
+                   & (100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)) & ~again & ~apart & close)
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
     rest = saved(rest, "near-copy-pairs")
     if not rest.isEmpty():

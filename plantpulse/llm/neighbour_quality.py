@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from plantpulse.llm import words as W
@@ -79,18 +80,20 @@ def fit_neighbours(weights: np.ndarray, labels: np.ndarray, dimensions: int = 64
     """Latent space and labelled vectors of a sample's term weights.
 
     The decomposition is found from random projections, refined by two rounds
-    of power iteration. Without labelled rows every score is 0.5.
+    of power iteration. The rows are weighed in blocks, so that the weights given
+    are the only large array. Without labelled rows every score is 0.5.
     """
     if not len(labels):
         return Neighbours(np.ones(1 << TERM_BITS), np.zeros((1 << TERM_BITS, 1)), np.zeros((0, 1)), labels, 0.5)
-    idf = np.log((len(labels) + 1) / ((weights > 0).sum(0) + 1)).astype(np.float32) + 1
-    x = _unit(weights * idf)
-    basis = np.random.default_rng(5).standard_normal((x.shape[1], dimensions + 16)).astype(np.float32)
+    blocks = [weights[a:a + _BLOCK] for a in range(0, len(weights), _BLOCK)]
+    idf = np.log((len(labels) + 1) / (sum((b > 0).sum(0) for b in blocks) + 1)).astype(np.float32) + 1
+    basis = np.random.default_rng(5).standard_normal((weights.shape[1], dimensions + 16)).astype(np.float32)
     for _ in range(3):
-        basis = np.linalg.qr(x.T @ (x @ basis))[0]
-    _, _, rotation = np.linalg.svd(x @ basis, full_matrices=False)
-    projection = (basis @ rotation.T)[:, :dimensions].astype(np.float32)
-    return Neighbours(idf, projection, _unit(x @ projection), labels.astype(np.float32), float(labels.mean()))
+        basis = np.linalg.qr(sum(x.T @ (x @ basis) for x in (_unit(b * idf) for b in blocks)))[0]
+    reduced = np.concatenate([_unit(b * idf) @ basis for b in blocks])
+    rotation = np.linalg.svd(reduced, full_matrices=False)[2].T[:, :dimensions]
+    return Neighbours(idf, (basis @ rotation).astype(np.float32), _unit(reduced @ rotation), labels.astype(np.float32),
+                      float(labels.mean()))
 
 
 def fit_quality_neighbours(docs: DataFrame, labels: DataFrame, rows: int = 4_000, learn=None) -> Neighbours:
@@ -103,9 +106,13 @@ def fit_quality_neighbours(docs: DataFrame, labels: DataFrame, rows: int = 4_000
                 [pa.array([w.tobytes() for w in weights], pa.binary()), batch.column("label")], ["w", "label"])
 
     sample = labelled_texts(docs, labels, "quality", rows, learn)
-    table = sample.mapInArrow(weigh, "w binary, label int").toArrow().sort_by([("label", "ascending"), ("w", "ascending")])
-    weights = np.frombuffer(b"".join(table["w"].to_pylist()), np.float16).astype(np.float32)
-    return fit_neighbours(weights.reshape(-1, 1 << TERM_BITS), table["label"].to_numpy())
+    table = sample.mapInArrow(weigh, "w binary, label int").toArrow()
+    order = pc.sort_indices(table, [("label", "ascending"), ("w", "ascending")]).to_numpy()  # tasks finish in any order
+    labels, column = table["label"].to_numpy()[order], table["w"].combine_chunks()
+    del table
+    weights = np.frombuffer(column.buffers()[2] or b"", np.float16).reshape(-1, 1 << TERM_BITS)[order]
+    del column
+    return fit_neighbours(weights, labels)
 
 
 def neighbour_quality(docs: DataFrame, model: Neighbours, nearest: int = 15,

@@ -3,8 +3,8 @@
 Short templates of licence passages are indexed by word and position. Of each
 template's words, those that occur in the fewest documents serve as entry
 points. Every place in a document where such a word stands proposes where the
-template would begin; places on which enough of its words agree are verified
-against the template's mandatory phrases.
+template would begin. Around it, enough of the template's words must follow in
+order, whatever stands between them, and its mandatory phrases word for word.
 """
 
 from __future__ import annotations
@@ -65,6 +65,35 @@ def places(words: W.Words, phrase: np.ndarray) -> np.ndarray:
     return at[words.row[at] == words.row[at + len(phrase) - 1]]
 
 
+def line_marks(raw: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for words that begin or end a line as they do the next or previous one, such as ``REM`` or ``dnl``."""
+    breaks = [k for k, (a, b) in enumerate(zip(end[:-1], start[1:]), 1) if np.isin(raw[a:b], (0x0A, 0x0D)).any()]
+    marks = np.zeros(len(hashes), bool)
+    for at in (np.array([0, *breaks]), np.array([*breaks, len(hashes)]) - 1):
+        same = hashes[at[1:]] == hashes[at[:-1]]
+        marks[at[1:][same]] = marks[at[:-1][same]] = True
+    return marks
+
+
+def in_order(text: list[int], here: list[int]) -> int:
+    """The most words of a text that stand in the same order in another (longest common subsequence)."""
+    bits = {}
+    for k, word in enumerate(text):
+        bits[word] = bits.get(word, 0) | 1 << k
+    every = (1 << len(text)) - 1
+    free = every
+    for word in here:
+        if word in bits:
+            hit = free & bits[word]
+            free = (free + hit | free - hit) & every
+    return len(text) - free.bit_count()
+
+
+def stands(phrase: np.ndarray, here: np.ndarray) -> bool:
+    """Whether a phrase stands word for word among some words."""
+    return phrase.tobytes() in {here[k:k + len(phrase)].tobytes() for k in np.flatnonzero(here == phrase[0])}
+
+
 @dataclass
 class TemplateIndex:
     """Templates, and postings ``(word, template, position)`` of their rarest words, sorted by word."""
@@ -76,24 +105,40 @@ class TemplateIndex:
     template: np.ndarray
     position: np.ndarray
 
-    def matches(self, words: W.Words, least: float) -> list[tuple[int, str, float]]:
-        """``(row, name, share)`` of the places where a template stands."""
+    def matches(self, words: W.Words, raw: np.ndarray, least: float) -> list[tuple[int, str, float]]:
+        """``(row, name, share)`` of the places where a template stands.
+
+        A place reaches as far as the template is long to either side of where
+        it was proposed, so that many words may be added within the passage.
+        """
         entry = np.minimum(np.searchsorted(self.word, words.hash), len(self.word) - 1)
         spot = np.flatnonzero(self.word[entry] == words.hash)
         postings = np.searchsorted(self.word, words.hash[spot], "right") - entry[spot]
         posting = np.repeat(entry[spot] - np.cumsum(postings) + postings, postings) + np.arange(postings.sum())
         spot = np.repeat(spot, postings)
-        proposed = np.unique(np.stack([spot - self.position[posting], self.template[posting], words.row[spot]]), axis=1)
+        begin, template = spot - self.position[posting], self.template[posting]
         found = []
-        for begin, k, row in proposed.T.tolist():
-            text = self.texts[k]
+        for k, text in enumerate(self.texts):
+            own = np.unique(np.stack([words.row[spot], begin])[:, template == k], axis=1)
             # the row may start or end within the passage
-            a, b = max(begin, words.first[row]), min(begin + len(text), words.first[row + 1])
-            share = float((words.hash[a:b] == text[a - begin:b - begin]).sum()) / len(text)
-            if share >= least:
-                here = W.Words(*(x[a:b] for x in (words.start, words.end, words.row, words.hash)), words.first)
-                if all(len(places(here, phrase)) for phrase in self.required[k]):
-                    found.append((row, self.names[k], share))
+            a = np.maximum(own[1] - len(text), words.first[own[0]])
+            b = np.minimum(own[1] + 2 * len(text), words.first[own[0] + 1])
+            for word in np.unique(np.concatenate(self.required[k])):
+                if len(a):
+                    at = np.flatnonzero(words.hash == word)
+                    near = np.searchsorted(at, a) < np.searchsorted(at, b)
+                    a, b = a[near], b[near]
+            whole = -1
+            for a, b in zip(a.tolist(), b.tolist()):
+                row, here = int(words.row[a]), words.hash[a:b]
+                if row == whole:
+                    continue
+                share = in_order(text.tolist(), here.tolist()) / len(text)
+                if share >= least:
+                    plain = here[~line_marks(raw, words.start[a:b], words.end[a:b], here)]
+                    if all(stands(phrase, here) or stands(phrase, plain) for phrase in self.required[k]):
+                        found.append((row, self.names[k], share))
+                        whole = row if share == 1 else -1
         return found
 
 
@@ -144,7 +189,10 @@ def scan_licenses(docs: DataFrame, index: TemplateIndex, least: float = 0.6, tex
     :data:`PHRASES`; ``first_word`` and ``last_word`` are the smallest and
     largest word number where one begins, null without any. ``base_labels``
     has their labels, ``labels`` also those of templates of which a share of
-    ``least`` or more stands in place; both are sorted and joined by commas.
+    ``least`` or more stands in order; both are sorted and joined by commas.
+    Words may be added to a template's passage, but not within its mandatory
+    phrases, where they can name another licence; marks that begin or end
+    each line are no such words.
     ``score`` is 1 with a phrase, else the best template's share, else 0.
     Null and empty texts have no words. New columns replace input columns of
     the same name.
@@ -152,7 +200,8 @@ def scan_licenses(docs: DataFrame, index: TemplateIndex, least: float = 0.6, tex
     phrases = [(word_hashes(p), label) for p, label in PHRASES.items()]
 
     def scan(column: pa.Array) -> list[pa.Array]:
-        words, n = W.find_words(*text_buffer(column), W.NOT_ALPHANUMERIC), len(column)
+        raw, offsets = text_buffer(column)
+        words, n = W.find_words(raw, offsets, W.NOT_ALPHANUMERIC), len(column)
         count, labels, score = np.zeros(n, np.int64), [set() for _ in range(n)], np.zeros(n)
         first, last = np.full(n, np.iinfo(np.int64).max), np.full(n, -1)
         for phrase, label in phrases:
@@ -164,7 +213,7 @@ def scan_licenses(docs: DataFrame, index: TemplateIndex, least: float = 0.6, tex
             for r in set(row.tolist()):
                 labels[r].add(label)
         base = [",".join(sorted(x)) for x in labels]
-        for r, label, share in index.matches(words, least):
+        for r, label, share in index.matches(words, raw, least):
             labels[r].add(label)
             score[r] = max(score[r], share)
         score[count > 0] = 1

@@ -17,7 +17,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ from tokenizers import Tokenizer
 from plantpulse.llm import words as W
 from plantpulse.llm.tables import saved, steps, text_buffer
 
+#: Turns of sources that share a queue; ``due`` orders them.
+TURNS = pa.schema({"id": pa.int64(), "source": pa.int64(), "due": pa.float64(), "place": pa.int64(), "start": pa.int64(),
+                   "length": pa.int64(), "doc_tokens": pa.int64(), "narrow": pa.bool_(), "ids": pa.binary()})
 PIECES = pa.schema({"id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(),
                     "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()})
 #: Bytes that may start a word after a white-space character: printable ASCII and the two-byte letters above it.
@@ -98,21 +101,69 @@ def _tokenise(path: str, end_id: int):
         for batch in steps(batches):
             ids, first = _encoder(path).encode(batch.column("text"))
             texts, places = [], []
-            for queue, a, b in zip(batch.column("queue").to_pylist(), first[:-1], first[1:]):
+            for queue, a, b in zip(zip(batch.column("queue").to_pylist(), batch.column("source").to_pylist()),
+                                   first[:-1], first[1:]):
                 texts.append(np.append(ids[a:b], np.uint32(end_id)).astype("<u4"))
                 places.append(queued.get(queue, 0))
                 queued[queue] = places[-1] + len(texts[-1])
             # two bytes are enough for the vocabularies in use; others keep four
             narrow = not len(ids) or max(int(ids.max()), end_id) < 1 << 16
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("queue"), pa.array([part] * len(texts), pa.int32()),
+                [batch.column("id"), batch.column("queue"), batch.column("source"), pa.array([part] * len(texts), pa.int32()),
                  pa.array(places, pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
                  pa.array([narrow] * len(texts)),
                  pa.array([t.astype("<u2").tobytes() if narrow else t.tobytes() for t in texts], pa.binary())],
-                ["id", "queue", "part", "place", "doc_tokens", "narrow", "ids"])
+                ["id", "queue", "source", "part", "place", "doc_tokens", "narrow", "ids"])
     return tokenise
 
 
+def _turns(turn: int):
+    """Cut documents where their source's turns end; a source's turns are due at even distances from 0 to 1."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, source, place, total, size, narrow, data in zip(*(batch.column(c).to_pylist() for c in (
+                    "id", "source", "place", "total", "doc_tokens", "narrow", "ids"))):
+                width, phase = 2 if narrow else 4, source % 4096 / 4096
+                for a, b in pairwise([0, *range(turn - place % turn, size, turn), size]):
+                    due = ((place + a) // turn + phase) / -(-total // turn)
+                    rows.append((doc, source, due, place + a, a, b - a, size, narrow, data[width * a:width * b]))
+            for a in range(0, len(rows), 20_000):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows[a:a + 20_000]), TURNS.types)], schema=TURNS)
+    return cut
+
+
+def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give turns their places in the shared queue, in the order in which they come."""
+    part, place = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        length = batch.column("length").to_numpy()
+        ends = place + np.cumsum(length)
+        place = int(ends[-1]) if len(ends) else place
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array([0] * len(ends), pa.int32()), pa.array([part] * len(ends), pa.int32()),
+             pa.array(ends - length), *(batch.column(c) for c in ("start", "length", "doc_tokens", "narrow", "ids"))],
+            ["id", "queue", "part", "place", "start", "length", "doc_tokens", "narrow", "ids"])
+
+
+def _interleaved(encoded: DataFrame, turn: int) -> DataFrame:
+    """One queue in which many sources take turns, each in proportion to its tokens."""
+    own = Window.partitionBy("source")
+    before = own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (encoded.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
+            .select("source", "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("begin"),
+                    F.sum("tokens").over(own).alias("total")))
+    turns = (encoded.join(sums, ["source", "part"]).withColumn("place", F.col("place") + F.col("begin"))
+             .select("id", "source", "place", "total", "doc_tokens", "narrow", "ids")
+             .mapInArrow(_turns(turn), "id long, source long, due double, place long, start long, length long, "
+                                       "doc_tokens long, narrow boolean, ids binary"))
+    order = ["due", "source", "place"]
+    return saved(turns.repartitionByRange(*order).sortWithinPartitions(*order)
+                 .mapInArrow(_line_up, "id long, queue int, part int, place long, start long, length long, "
+                                       "doc_tokens long, narrow boolean, ids binary"), "shared-queue")
+
+
 class Mixture:
     """The order in which queues with given numbers of turns are served.
 
@@ -148,8 +199,8 @@ def _cut(tokens: dict[int, int], window: int, turn: int):
         slots = lru_cache(4096)(mixture.slot)
         for batch in batches:
             rows = []
-            for doc, queue, place, size, narrow, data in zip(*(batch.column(c).to_pylist() for c in (
-                    "id", "queue", "place", "doc_tokens", "narrow", "ids"))):
+            for doc, queue, place, first, size, whole, narrow, data in zip(*(batch.column(c).to_pylist() for c in (
+                    "id", "queue", "place", "start", "length", "doc_tokens", "narrow", "ids"))):
                 ids = np.frombuffer(data, "<u2" if narrow else "<u4").astype("<u4").tobytes()
                 start = 0
                 while start < size:
@@ -158,7 +209,7 @@ def _cut(tokens: dict[int, int], window: int, turn: int):
                     slot = slots(number[queue], own)
                     sequence, offset = divmod(slot * turn, window)
                     offset += into - sum(gap for last, gap in short.get(sequence, ()) if last < slot)
-                    rows.append((doc, start, stop - start, ids[4 * start:4 * stop], size, sequence, offset))
+                    rows.append((doc, first + start, stop - start, ids[4 * start:4 * stop], whole, sequence, offset))
                     start = stop
             for a in range(0, len(rows), 20_000):
                 yield pa.RecordBatch.from_arrays(
@@ -179,28 +230,38 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, turn:
 
     A queue is served ``turn`` tokens at a time, which must divide the window.
     A smaller turn gives each window a finer mixture and cuts documents more
-    often. The sources with the most documents have a queue each; beyond
-    ``queues`` of them, the others share one, as do rows without a source.
+    often. The ``queues`` sources with the most text have a queue each. All
+    others share one more, in which they take turns in proportion to their
+    tokens. Rows without a source count as one source.
     """
     if window % turn:
         raise ValueError(f"a window of {window} tokens can't be filled by turns of {turn}")
-    largest = (docs.where(F.col(source_col).isNotNull()).groupBy(F.col(source_col).alias("source")).count()
-               .orderBy(F.desc("count"), "source").limit(queues).collect())
+    source = F.col(source_col).cast("string")
+    # every document has an end besides its text
+    size = F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + F.lit(1).cast("long"))
+    largest = (docs.groupBy(source.alias("name")).agg(size.alias("size"))
+               .orderBy(F.desc("size"), "name").limit(queues + 1).collect())
     named = docs.sparkSession.createDataFrame(
-        [(row["source"], k + 1) for k, row in enumerate(largest)], "source string, queue int")
+        [(row["name"], k + 1) for k, row in enumerate(largest[:queues])], "name string, queue int")
     texts = (docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
-                         F.col(source_col).cast("string").alias("source"))
-             .join(F.broadcast(named), "source", "left")
-             .select("id", "text", F.coalesce("queue", F.lit(0)).alias("queue")))
+                         source.alias("source"))
+             .join(F.broadcast(named), F.col("source").eqNullSafe(F.col("name")), "left")
+             .select("id", "text", F.coalesce("queue", F.lit(0)).alias("queue"),
+                     F.when(F.col("queue").isNull(), F.xxhash64("source")).otherwise(0).alias("source")))
     encoded = saved(texts.mapInArrow(_tokenise(tokenizer, end_id),
-                                     "id long, queue int, part int, place long, doc_tokens long, narrow boolean, "
-                                     "ids binary"), "token-ids")
-    parts = saved(encoded.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens")), "token-counts")
+                                     "id long, queue int, source long, part int, place long, doc_tokens long, "
+                                     "narrow boolean, ids binary"), "token-ids")
+    queued = encoded.select("id", "queue", "part", "place", F.lit(0).cast("long").alias("start"),
+                            F.col("doc_tokens").alias("length"), "doc_tokens", "narrow", "ids")
+    if len(largest) > queues:
+        queued = queued.where("queue > 0").unionByName(_interleaved(encoded.where("queue = 0"), turn))
+    parts = saved(queued.groupBy("queue", "part").agg(F.sum("length").alias("tokens")), "token-counts")
     before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = parts.select("queue", "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("begin"))
     tokens = {row["queue"]: row["tokens"] for row in parts.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect()}
-    return (encoded.join(begins, ["queue", "part"])
-            .select("id", "queue", (F.col("place") + F.col("begin")).alias("place"), "doc_tokens", "narrow", "ids")
+    return (queued.join(begins, ["queue", "part"])
+            .select("id", "queue", (F.col("place") + F.col("begin")).alias("place"), "start", "length", "doc_tokens",
+                    "narrow", "ids")
             .mapInArrow(_cut(tokens, window, turn), "id long, start long, length long, ids binary, doc_tokens long, "
                                                     "sequence_id long, offset long")
             .withColumnRenamed("id", id_col))

@@ -4,7 +4,8 @@ Every source is a queue of tokens, served by deficit round-robin: a few
 tokens at a turn, with turns in proportion to the queue's share of all
 tokens. What a window leaves a queue short of is its deficit, which the next
 windows make up. So all queues run out together, and only the last windows
-need padding.
+need padding. With other target shares, queues run out one after the other;
+those left go on in proportion to their targets.
 
 The deficits have a closed form: where a turn goes follows from its number in
 its queue and the queues' lengths. Tasks need only these, and carry deficits
@@ -14,6 +15,7 @@ on from one partition to the next without waiting for each other.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -184,11 +186,41 @@ class Mixture:
         return at - 1
 
 
-def _cut(tokens: dict[int, int], window: int, turn: int):
+class Periods:
+    """The order in which queues are served by weight: a new :class:`Mixture` whenever one runs out.
+
+    Queues of weight 0 are served after all others.
+    """
+
+    def __init__(self, turns: list[int], weights: list[float]):
+        self.turns = turns
+        ends = sorted({n / w for n, w in zip(turns, weights) if w})
+        served = [[0] * len(turns), *([min(n, round(w * end)) for n, w in zip(turns, weights)] for end in ends), turns]
+        self.served = list(zip(*served))
+        self.mixtures = [Mixture([b - a for a, b in zip(*both)]) for both in pairwise(served)]
+        self.begins = [sum(x) for x in served]
+
+    def slot(self, queue: int, turn: int) -> int:
+        """Position in the merged order of a queue's turn, both from 0."""
+        k = bisect_right(self.served[queue], turn) - 1
+        return self.begins[k] + self.mixtures[k].slot(queue, turn - self.served[queue][k])
+
+
+def _weights(turns: dict[int, int], targets: dict[int, float]) -> list[float]:
+    """Targets of all queues in order; those without one share what is left in proportion to their turns."""
+    left, others = max(0.0, 1 - sum(targets.values())), sum(n for queue, n in turns.items() if queue not in targets)
+    if left < 1e-9:
+        left = 0.0
+    return [targets[queue] if queue in targets else left * turns[queue] / others for queue in sorted(turns)]
+
+
+def _cut(tokens: dict[int, int], window: int, turn: int, targets: dict[int, float]):
     """Cut documents where their queue's turns end, and place the pieces in windows."""
     queues = sorted(tokens)
     number = {queue: k for k, queue in enumerate(queues)}
-    mixture = Mixture([-(-tokens[queue] // turn) for queue in queues])
+    turns = {queue: -(-tokens[queue] // turn) for queue in queues}
+    mixture = (Periods([turns[queue] for queue in queues], _weights(turns, targets)) if targets
+               else Mixture([turns[queue] for queue in queues]))
     # a queue's last turn may be short; what follows it in its window moves up
     short = defaultdict(list)
     for k, queue in enumerate(queues):
@@ -218,7 +250,8 @@ def _cut(tokens: dict[int, int], window: int, turn: int):
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, turn: int = 256, queues: int = 256,
-         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+         targets: dict[str, float] | None = None) -> DataFrame:
     """Cut all documents into pieces and place them in windows of ``window`` tokens.
 
     Each document is encoded with the tokenizer file at the path
@@ -233,14 +266,26 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, turn:
     often. The ``queues`` sources with the most text have a queue each. All
     others share one more, in which they take turns in proportion to their
     tokens. Rows without a source count as one source.
+
+    ``targets`` gives sources the share of tokens that windows should have of
+    them, 1 in total at most; each has a queue of its own. Other sources have
+    what is left, in proportion to their tokens; without targets, that is
+    every source's own share of all tokens. When a source runs out, the
+    others fill its place in proportion to their shares, so all documents are
+    packed once. Sources with a share of 0 come last.
     """
+    targets = targets or {}
+    if any(not share >= 0 for share in targets.values()) or sum(targets.values()) > 1 + 1e-9:
+        raise ValueError("target shares must be 0 or more, and 1 in total at most")
     if window % turn:
         raise ValueError(f"a window of {window} tokens can't be filled by turns of {turn}")
+    queues = max(queues, len(targets))
     source = F.col(source_col).cast("string")
     # every document has an end besides its text
     size = F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + F.lit(1).cast("long"))
     largest = (docs.groupBy(source.alias("name")).agg(size.alias("size"))
-               .orderBy(F.desc("size"), "name").limit(queues + 1).collect())
+               .orderBy(F.coalesce(F.col("name").isin(list(targets)), F.lit(False)).desc(), F.desc("size"), "name")
+               .limit(queues + 1).collect())
     named = docs.sparkSession.createDataFrame(
         [(row["name"], k + 1) for k, row in enumerate(largest[:queues])], "name string, queue int")
     texts = (docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
@@ -259,9 +304,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, turn:
     before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = parts.select("queue", "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("begin"))
     tokens = {row["queue"]: row["tokens"] for row in parts.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect()}
+    wanted = {k + 1: targets[row["name"]] for k, row in enumerate(largest[:queues]) if row["name"] in targets}
     return (queued.join(begins, ["queue", "part"])
             .select("id", "queue", (F.col("place") + F.col("begin")).alias("place"), "start", "length", "doc_tokens",
                     "narrow", "ids")
-            .mapInArrow(_cut(tokens, window, turn), "id long, start long, length long, ids binary, doc_tokens long, "
-                                                    "sequence_id long, offset long")
+            .mapInArrow(_cut(tokens, window, turn, wanted), "id long, start long, length long, ids binary, "
+                                                            "doc_tokens long, sequence_id long, offset long")
             .withColumnRenamed("id", id_col))

@@ -245,10 +245,30 @@ def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
                   state_partitions, records.sparkSession)
 
 
+def spread_dates(rows: DataFrame, files_per_date: int, rows_per_file: int) -> DataFrame:
+    """Deal rows to tasks by ``record_date``, a date to ``files_per_date`` tasks or as many as its rows need.
+
+    A task gets about ``rows_per_file`` rows when there are many; few rows go
+    to the session's usual number of tasks or fewer.
+    """
+    session, count = rows.sparkSession, rows.count()
+    # only dates with many rows are listed, so the list is short
+    large = (rows.groupBy("record_date").count().where(F.col("count") > files_per_date * rows_per_file)
+             .select("record_date", F.ceil(F.col("count") / rows_per_file).alias("_files")).collect())
+    files = F.lit(files_per_date)
+    columns = rows.columns
+    if large:
+        sizes = session.createDataFrame(large, "record_date date, _files long")
+        rows, files = rows.join(F.broadcast(sizes), "record_date", "left"), F.coalesce("_files", files)
+    tasks = -(-count // rows_per_file)
+    more = [tasks] if tasks > int(session.conf.get("spark.sql.shuffle.partitions")) else []
+    return rows.repartition(*more, "record_date", F.pmod(F.xxhash64(*RECORD_ID), files)).select(*columns)
+
+
 def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, checkpoint: str,
                       trigger: dict | None = None, name: str | None = None,
                       spread: bool = False, replays: str = "exact", files_per_date: int = 4,
-                      state_partitions: int | None = None) -> StreamingQuery:
+                      state_partitions: int | None = None, rows_per_file: int = 1_000_000) -> StreamingQuery:
     """Land health checks in a typed table partitioned by record date.
 
     Valid records go to ``table_dir/batch_id=<n>/record_date=<d>/``: each
@@ -256,7 +276,8 @@ def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, chec
     duplicates, and readers prune on ``record_date`` like any partition
     column. Invalid records go to ``rejects_dir`` with partition, offset,
     value and reason. A batch writes at most ``files_per_date`` files for
-    each date. ``spread``: see :func:`spread_records`.
+    each date, and more only where a file would have over ``rows_per_file``
+    rows. ``spread``: see :func:`spread_records`.
     """
     checked = checked_records(spread_records(records, spread), keep_rejected_value=True)
     rows = (drop_replays(checked, replays)
@@ -267,11 +288,9 @@ def start_health_load(records: DataFrame, table_dir: str, rejects_dir: str, chec
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            # a date's rows go to a few tasks, so a batch has a few files for each date
-            valid = (batch.where(F.col("reason").isNull()).select(*table_cols)
-                     .repartition("record_date", F.pmod(F.xxhash64(*RECORD_ID), F.lit(files_per_date))))
-            write_batch(valid,
-                        table_dir, batch_id, partition_by=("record_date",))
+            valid = batch.where(F.col("reason").isNull()).select(*table_cols)
+            write_batch(spread_dates(valid, files_per_date, rows_per_file),
+                        table_dir, batch_id, partition_by=("record_date",), rows_per_file=rows_per_file)
             rejects(batch.where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason"), batch_id)
         finally:
             batch.unpersist()

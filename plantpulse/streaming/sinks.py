@@ -23,9 +23,12 @@ def batch_path(folder: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int,
-                partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt."""
-    writer = df.write.mode("overwrite")
+                partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
+    """Write one micro-batch to its own folder, replacing an earlier attempt.
+
+    A file has at most ``rows_per_file`` rows; 0 sets no limit.
+    """
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_path(folder, batch_id))

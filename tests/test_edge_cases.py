@@ -75,6 +75,16 @@ def test_a_load_writes_few_files_for_a_date(spark):
     assert len({f.split("/")[-2] for f in files}) == 3 and len(files) <= 6
 
 
+def test_a_load_spreads_a_date_with_many_rows(spark):
+    rows = [(NOON + dt.timedelta(days=i % 100 == 0), None, check(f"S{i}")) for i in range(400)]
+    path, out = topic(spark, "healthchecks", rows), folder(spark)
+    streams.start_health_load(read_topic_stream(spark, f"{path}/healthchecks.parquet"), f"{out}/t", f"{out}/r", f"{out}/c",
+                              rows_per_file=20).awaitTermination()
+    written = (read_batches(spark, f"{out}/t").groupBy("record_date", F.input_file_name().alias("file")).count().collect())
+    assert sum(r["count"] for r in written) == 400 and max(r["count"] for r in written) <= 20
+    assert len({r["file"].split("part-")[1][:5] for r in written}) > 8
+
+
 def test_a_snapshot_before_the_first_batch_hides_nothing(spark):
     log = folder(spark)
     assert snapshot_latest(spark, log, ["key"], f"{log}-snapshot", "key STRING, value STRING") == -1

@@ -24,6 +24,12 @@ WIRE_SHAPE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}
 #: A numeric event key: optional minus sign and decimal digits, nothing else.
 NUMERIC_TEXT = r"^-?[0-9]+\z"
 
+#: A timestamp whose numbers may have any size: year, month, day, hour, minute,
+#: second, milliseconds and offset, with blanks allowed before each of them and
+#: any text behind.
+ROLLING_SHAPE = (r"(?s)^[ \t]*([0-9]{4})-[ \t]*([0-9]{1,4})-[ \t]*([0-9]{1,4})T[ \t]*([0-9]{1,4}):[ \t]*([0-9]{1,4})"
+                 r":[ \t]*([0-9]{1,4})\.[ \t]*([0-9]{1,9})[ \t]*(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]).*\z")
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -105,6 +111,27 @@ def parse_wire_timestamp(text: Column | str) -> Column:
     return F.when(c.rlike(WIRE_SHAPE), c.try_cast("timestamp"))
 
 
+def parse_rolling_timestamp(text: Column | str) -> Column:
+    """Parse wire-like text leniently: numbers out of range roll over.
+
+    2024-02-30 is 1 March 2024, month 0 the December before, and minute 90
+    half past the next hour. The digits after the point are a number of
+    milliseconds, so ``.5`` is 5 ms. Text without a fraction or an offset
+    (:data:`ROLLING_SHAPE`) is null.
+    """
+    c = _col(text)
+    part = F.split(F.regexp_replace(c, ROLLING_SHAPE, "$1,$2,$3,$4,$5,$6,$7,$8"), ",")
+    year, month, day, hour, minute, second, millis = (part[i].try_cast("long") for i in range(7))
+    months = year * 12 + month - 1
+    first = F.make_date(floor_multiple(months, 12) / 12, F.pmod(months, F.lit(12)) + 1, F.lit(1))
+    days = F.unix_date(first).cast("long") + day - 1
+    ahead = F.when(part[7] == "Z", F.lit(0)).otherwise(
+        (F.substring(part[7], 2, 2).try_cast("int") * 60 + F.substring(part[7], 5, 2).try_cast("int"))
+        * F.when(part[7].startswith("-"), -1).otherwise(1))
+    wall = (((days * 24 + hour) * 60 + minute - ahead) * 60 + second) * 1000 + millis
+    return F.when(c.rlike(ROLLING_SHAPE), F.timestamp_millis(wall))
+
+
 def format_wire_timestamp(ts: Column | str, zone: str = "UTC") -> Column:
     """Render an instant as wire text in ``zone``: local time and its offset.
 

@@ -16,12 +16,22 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.health import (HEALTH_FIELDS, closed_value, encode_health, field_types,
                                          object_fields, parse_wrapped, valid_fields, verdict)
-from plantpulse.functions.times import as_date, local_date, uptime_period
+from plantpulse.functions.times import as_date, local_date, parse_rolling_timestamp, uptime_period
 from plantpulse.sources.topics import RECORD_ID
 
 ENVELOPE_KEYS = ("partition", "offset", "timestamp", "key")
 
 
+def judged_records(records: DataFrame) -> DataFrame:
+    """Records with their parsed fields and ``reason``, ahead of the choice of what to keep."""
+    keys = [c for c in ENVELOPE_KEYS if c in records.columns]
+    parsed = records.select(*keys, "value", parse_wrapped("value").alias("_wrapped"),
+                            closed_value("value").alias("_closed"))
+    fields = parsed.select(*keys, "value", *object_fields("_wrapped", "_closed"))
+    typed = fields.select(*keys, "value", *field_types("_doc"))
+    return typed.select(*keys, "value", "text", *[f"_v_{f}" for f in HEALTH_FIELDS], *verdict("value"))
+
+
 def checked_records(records: DataFrame, keep_rejected_value: bool = False) -> DataFrame:
     """Envelope columns plus ``reason``, ``text`` and the eight decoded fields.
 
@@ -29,11 +39,7 @@ def checked_records(records: DataFrame, keep_rejected_value: bool = False) -> Da
     ``value`` is kept for rejected records only (null for valid ones).
     """
     keys = [c for c in ENVELOPE_KEYS if c in records.columns]
-    parsed = records.select(*keys, "value", parse_wrapped("value").alias("_wrapped"),
-                            closed_value("value").alias("_closed"))
-    fields = parsed.select(*keys, "value", *object_fields("_wrapped", "_closed"))
-    typed = fields.select(*keys, "value", *field_types("_doc"))
-    judged = typed.select(*keys, "value", "text", *[f"_v_{f}" for f in HEALTH_FIELDS], *verdict("value"))
+    judged = judged_records(records)
     checked = judged.select(*keys, "value", "text", "reason", *valid_fields())
     out = [*keys, "reason", "text", *HEALTH_FIELDS]
     if keep_rejected_value:
@@ -66,6 +72,19 @@ def health_rejects(records: DataFrame) -> DataFrame:
     return rejected.where(F.col("reason").isNotNull())
 
 
+def recovered_checks(rejects: DataFrame) -> DataFrame:
+    """Rejects whose only fault is their start time, read again leniently.
+
+    Takes ``partition, offset, value, reason`` as :func:`health_rejects` gives
+    them. Returns ``partition, offset, value, serial, lastStartedAt`` of those
+    with reason ``bad_time``; ``lastStartedAt`` is null where lenient reading
+    (:func:`~plantpulse.functions.times.parse_rolling_timestamp`) fails too.
+    """
+    judged = judged_records(rejects.where(F.col("reason") == "bad_time"))
+    return judged.select(*RECORD_ID, "value", F.coalesce("_exact.serial", "_v_serial").alias("serial"),
+                         parse_rolling_timestamp("text").alias("lastStartedAt"))
+
+
 def decode_health(records: DataFrame, extra: tuple[str, ...] = ("key",)) -> DataFrame:
     """Typed rows of valid records, one per record, keeping envelope columns."""
     decoded = unique_checked(records, [*RECORD_ID, *extra, "reason", *HEALTH_FIELDS])

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.health import HEALTH_DDL, HEALTH_FIELDS, encode_health
 from plantpulse.operators.events import event_records
+from plantpulse.operators.health import health_rejects
 from plantpulse.plans.checks import period_days_sql
-from plantpulse.plans.health import HEALTH_DECODE_CTE
+from plantpulse.plans.health import HEALTH_DECODE_CTE, health_records
 from plantpulse.plans.ticks import distinct_ticks
 from plantpulse.session import cluster_cores, new_run_folder
 from plantpulse.sources.topics import read_topic_stream, table_path, write_topic
 from plantpulse.streaming import jobs
-from plantpulse.streaming.sinks import latest_rows, read_batches
+from plantpulse.streaming.sinks import BATCH_COLUMN, latest_rows, read_batches
 
 AS_OF = "2024-02-01"
 ZONE = "UTC"
@@ -32,6 +33,7 @@ SINCE = "2024-01-02T00:00:00Z"
 
 UPTIMES_SCHEMA = "key STRING, value STRING"
 REJECTS_SCHEMA = "partition INT, offset BIGINT, value STRING, reason STRING"
+RECOVERED_SCHEMA = "partition INT, offset BIGINT, serial STRING, lastStartedAt TIMESTAMP, days INT"
 AGGREGATE_SCHEMA = "key STRING, value STRING"
 HEALTH_TABLE_SCHEMA = f"partition INT, offset BIGINT, timestamp TIMESTAMP, record_date DATE, key STRING, {HEALTH_DDL}"
 
@@ -66,6 +68,24 @@ def uptime_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_uptimes(spark, run_dir)
 
 
+def recover_rejects(spark: SparkSession, rejects_dir: str, run_dir: str, as_of: str | None = AS_OF,
+                    zone: str = ZONE) -> None:
+    """Recover what can be read of a reject folder; a second run adds nothing."""
+    rejects = read_topic_stream(spark, rejects_dir, schema=REJECTS_SCHEMA, max_bytes_per_trigger=BATCH_BYTES)
+    q = jobs.start_reject_recovery(rejects, f"{run_dir}/recovered", f"{run_dir}/uptimes", f"{run_dir}/unreadable",
+                                   f"{run_dir}/checkpoints/recovery", as_of=as_of, zone=zone,
+                                   state_partitions=cluster_cores(spark))
+    q.awaitTermination()
+
+
+def reject_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover rejected health checks whose start time rolls over, and publish their uptime."""
+    run_dir = new_run_folder(spark, "reject-recovery")
+    health_rejects(health_records(spark, data_dir)).write.parquet(f"{run_dir}/rejects")
+    recover_rejects(spark, f"{run_dir}/rejects", run_dir)
+    return read_batches(spark, f"{run_dir}/recovered", RECOVERED_SCHEMA).drop(BATCH_COLUMN)
+
+
 def run_window_count_job(spark: SparkSession, records: DataFrame, run_dir: str,
                          since: str | None = None) -> None:
     q = jobs.start_window_count_job(records, f"{run_dir}/aggregate",
@@ -233,6 +253,23 @@ UPTIME_JOB_SQL = _health_sql(f"""
 , u AS (SELECT serial, CAST("lastStartedAt" AS DATE) AS sd, DATE '{AS_OF}' AS ed FROM valid)
 SELECT serial AS key, CAST({_period_days('sd', 'ed')} AS VARCHAR) AS value FROM u""")
 
+#: Numbers of the start time that roll over; DuckDB has no lenient date reader either.
+REJECT_RECOVERY_SQL = _health_sql(rf"""
+, b AS (SELECT partition, "offset", serial, regexp_extract(txt,
+          '^[ \t]*([0-9]{{4}})-[ \t]*([0-9]{{1,4}})-[ \t]*([0-9]{{1,4}})T[ \t]*([0-9]{{1,4}}):[ \t]*([0-9]{{1,4}}):[ \t]*([0-9]{{1,4}})\.[ \t]*([0-9]{{1,9}})[ \t]*(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])',
+          ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z']) AS t
+        FROM c WHERE reason = 'bad_time'),
+i AS (SELECT partition, "offset", serial,
+             make_date(CAST(t.y AS INT), 1, 1) + to_months(CAST(t.mo AS INT) - 1) + to_days(CAST(t.d AS INT) - 1)
+             + to_hours(CAST(t.h AS INT)) + to_minutes(CAST(t.mi AS INT)) + to_seconds(CAST(t.s AS INT))
+             + to_milliseconds(CAST(t.f AS BIGINT))
+             - CASE WHEN t.z = 'Z' THEN to_minutes(0)
+                    ELSE to_minutes(CAST(substr(t.z, 1, 1) || '1' AS INT)
+                                    * (CAST(substr(t.z, 2, 2) AS INT) * 60 + CAST(substr(t.z, 5, 2) AS INT))) END AS started
+      FROM b WHERE t.y <> ''),
+u AS (SELECT *, CAST(started AS DATE) AS sd, DATE '{AS_OF}' AS ed FROM i)
+SELECT partition, "offset", serial, started AS "lastStartedAt", CAST({_period_days('sd', 'ed')} AS INT) AS days FROM u""")
+
 WINDOW_COUNT_JOB_SQL = f"""
 SELECT CAST({_WINDOW} AS VARCHAR) AS key, CAST(count(*) AS VARCHAR) AS value
 FROM (SELECT DISTINCT partition, "offset", "timestamp" FROM event_log) GROUP BY {_WINDOW}

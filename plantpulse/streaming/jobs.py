@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.functions.health import HEALTH_FIELDS
 from plantpulse.functions.times import as_date, epoch_ms, local_date, numeric_key, uptime_period
-from plantpulse.operators.health import checked_records
+from plantpulse.operators.health import checked_records, recovered_checks
 from plantpulse.sources.topics import RECORD_COLUMNS, RECORD_ID, drop_replays
 from plantpulse.streaming.sinks import BatchSink, as_sink, write_batch
 
@@ -133,6 +133,41 @@ def start_uptime_job(records: DataFrame, uptimes_dir: str | BatchSink, rejects_d
                   state_partitions, records.sparkSession)
 
 
+def start_reject_recovery(rejects: DataFrame, recovered_dir: str, uptimes_dir: str | BatchSink, rejects_dir: str,
+                          checkpoint: str, as_of: dt.date | str | None = None, zone: str = "UTC",
+                          trigger: dict | None = None, name: str | None = None,
+                          state_partitions: int | None = None) -> StreamingQuery:
+    """Publish the uptime of rejected health checks whose start time can be read leniently.
+
+    ``rejects`` is a stream over the reject output of :func:`start_uptime_job`
+    (``partition, offset, value, reason``). Recovered records go to
+    ``recovered_dir`` as ``partition, offset, serial, lastStartedAt, days``,
+    and their uptime records to ``uptimes_dir``, which may be the folder of
+    the uptime job: batches are numbered from -1 down there. Records that
+    stay unreadable go to ``rejects_dir``.
+
+    A rerun on the same checkpoint takes only new rejects. A record that
+    comes again in another reject file is known by its id, and is not
+    published twice.
+    """
+    days = uptime_days("lastStartedAt", as_of, zone)
+    rows = drop_replays(recovered_checks(rejects)).select(*RECORD_ID, "value", "serial", "lastStartedAt", days.alias("days"))
+    recovered, uptimes, unreadable = as_sink(recovered_dir), as_sink(uptimes_dir), as_sink(rejects_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            readable = batch.where(F.col("lastStartedAt").isNotNull())
+            recovered(readable.drop("value"), batch_id)
+            uptimes(readable.select(F.col("serial").alias("key"), F.col("days").cast("string").alias("value")), -1 - batch_id)
+            unreadable(batch.where(F.col("lastStartedAt").isNull()).select(*RECORD_ID, "value"), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(rows.writeStream.foreachBatch(write), checkpoint, trigger, name,
+                  state_partitions, rejects.sparkSession)
+
+
 def window_count_updates(records: DataFrame, size: str = WINDOW,
                          watermark: str | None = WATERMARK,
                          since: dt.datetime | str | None = None,

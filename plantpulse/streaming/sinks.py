@@ -41,6 +41,16 @@ def batch_writer(folder: str, partition_by: Sequence[str] = ()) -> Callable[[Dat
     return write
 
 
+def replace_partitions(df: DataFrame, folder: str, column: str) -> None:
+    """Write a table by the values of ``column``; those in ``df`` replace what the table has of them.
+
+    Other values keep their rows, so a rerun over some days leaves all others
+    as they are. Every value is written by one task.
+    """
+    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(folder))
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """All batches of a folder, with the ``batch_id`` column.
 

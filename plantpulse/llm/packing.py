@@ -19,7 +19,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
 from plantpulse.llm import words as W
+from plantpulse.llm.piece_memory import PieceMemory
 from plantpulse.llm.tables import saved, steps, text_buffer
 
 #: Turns of sources that share a queue; ``due`` orders them.
@@ -45,50 +46,23 @@ class Encoder:
 
     The tokenizer never joins characters across the start of a word with its
     leading white space. So texts are cut there, and only pieces that are not
-    in memory go through the tokenizer. The memory starts anew when it holds
-    more than ``most`` pieces.
+    in memory go through the tokenizer. With ``plain``, the names of special
+    tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, most: int = 1_500_000):
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        lists = [e.ids for a in range(0, len(pieces), 4096)
-                 for e in self.tokenizer.encode_batch_fast(pieces[a:a + 4096], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        begins = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))])
-        at = np.searchsorted(self.keys, keys)
-        self.keys, self.begins, self.sizes = (np.insert(old, at, new) for old, new in (
-            (self.keys, keys), (self.begins, begins), (self.sizes, sizes)))
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
+        self.memory = PieceMemory(lambda pieces: [
+            e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text's begin."""
         raw, offsets = text_buffer(column)
-        if not len(raw):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         starts = np.zeros(len(raw), bool)
         starts[:-1] = W.marked(raw, W.WHITE)[:-1] & W.marked(raw, _STARTS)[1:]
-        # a text's last character begins no piece with the next text's first
-        starts[offsets[1:-1][offsets[1:-1] > 0] - 1] = False
-        starts[offsets[:-1][np.diff(offsets) > 0]] = True
-        start = np.flatnonzero(starts)
-        end = np.append(start[1:], len(raw))
-        hashes = W.hash_spans(raw, start, end, lower=False)
-        keys, one = np.unique(hashes, return_index=True)
-        if len(self.keys) > self.most:
-            self._forget()
-        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
-        data = raw.tobytes()
-        self._learn(keys[new], [data[a:b].decode() for a, b in zip(start[one[new]].tolist(), end[one[new]].tolist())])
-        at, ends = W.runs(self.begins, self.sizes, np.searchsorted(self.keys, hashes))
-        return self.ids[at], np.append(0, ends)[np.searchsorted(start, offsets)]
+        return self.memory.look_up(raw, offsets, starts)
 
 
 @lru_cache(1)

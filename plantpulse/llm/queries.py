@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantpulse.llm import (chat_views, exact_dedup, interpolated_lm, license_scan, near_dedup, neighbour_quality,
+from plantpulse.llm import (best_fit, chat_views, exact_dedup, interpolated_lm, license_scan, near_dedup, neighbour_quality,
                             packing, piece_encoding, quality_rules, toxicity)
 from plantpulse.llm.tables import read_table, remainder
 
@@ -56,6 +56,13 @@ def packed_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
                          "sequence_id", "offset")
 
 
+def fullest_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in as few sequences of 2048 tokens as possible, with a checksum of each piece's ids."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = best_fit.fit_sequences(read_table(spark, data_dir, "documents"), path, end_id=0)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and passages in every document."""
     docs = read_table(spark, data_dir, "documents")

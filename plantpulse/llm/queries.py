@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantpulse.llm import (best_fit, chat_views, exact_dedup, interpolated_lm, license_scan, near_dedup, neighbour_quality,
+from plantpulse.llm import (alignment, best_fit, chat_views, exact_dedup, interpolated_lm, license_scan, near_dedup, neighbour_quality,
                             packing, piece_encoding, quality_rules, toxicity)
 from plantpulse.llm.tables import read_table, remainder
 
@@ -63,6 +63,13 @@ def fullest_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of two tokenizers aligned in every document, and how usual their links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                  os.path.join(folder, "piece_bpe_32k.model"))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and passages in every document."""
     docs = read_table(spark, data_dir, "documents")

@@ -18,7 +18,7 @@ import argparse
 from plantpulse.session import build_session
 from plantpulse.sources.topics import read_kafka, read_topic_stream
 from plantpulse.streaming import jobs
-from plantpulse.streaming.sinks import kafka_sink
+from plantpulse.streaming.sinks import kafka_sink, upsert_sink
 
 
 def _source(spark, where: str, kafka: str | None):
@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
                                              state_partitions=args.state_partitions))
     if args.pipeline in ("counts", "all"):
         src = _source(spark, args.source if args.pipeline == "counts" else args.events_source, args.kafka)
-        aggregate = kafka_sink(args.kafka, "aggregate") if args.to_kafka else f"{out}/aggregate"
+        aggregate = kafka_sink(args.kafka, "aggregate") if args.to_kafka else upsert_sink(f"{out}/aggregate", ["key"])
         started.append(jobs.start_window_count_job(src, aggregate, f"{out}/checkpoints/aggregate",
                                                    since=args.since, trigger=trigger, name="aggregate",
                                                    clock=args.clock,

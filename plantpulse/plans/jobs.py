@@ -21,13 +21,13 @@ from plantpulse.plans.checks import period_days_sql
 from plantpulse.plans.health import HEALTH_DECODE_CTE, health_records
 from plantpulse.plans.ticks import distinct_ticks
 from plantpulse.session import cluster_cores, new_run_folder
-from plantpulse.sources.topics import read_topic_stream, table_path, write_topic
+from plantpulse.sources.topics import read_topic, read_topic_stream, table_path, write_by_day, write_topic
 from plantpulse.streaming import jobs
-from plantpulse.streaming.sinks import BATCH_COLUMN, latest_rows, read_batches
+from plantpulse.streaming.sinks import BATCH_COLUMN, read_batches, read_upserted, upsert_sink
 
 AS_OF = "2024-02-01"
 ZONE = "UTC"
-#: Input of one batch of the jobs that keep no window of time.
+#: Input of one batch.
 BATCH_BYTES = 256 << 30
 SINCE = "2024-01-02T00:00:00Z"
 
@@ -38,15 +38,23 @@ AGGREGATE_SCHEMA = "key STRING, value STRING"
 HEALTH_TABLE_SCHEMA = f"partition INT, offset BIGINT, timestamp TIMESTAMP, record_date DATE, key STRING, {HEALTH_DDL}"
 
 
-def topic_stream(spark: SparkSession, data_dir: str, name: str,
-                 max_batch_bytes: int | None = None) -> DataFrame:
-    """A raw topic of a data folder read as a stream, in batches of about ``max_batch_bytes``.
+def topic_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw topic of a data folder read as a stream, in batches of about :data:`BATCH_BYTES`."""
+    return read_topic_stream(spark, table_path(data_dir, name), max_bytes_per_trigger=BATCH_BYTES)
 
-    Counts by window take the whole backlog as one batch: its files need not
-    be in time order, and a record behind the watermark of an earlier batch
-    would be dropped.
+
+def backlog_stream(spark: SparkSession, data_dir: str, name: str, run_dir: str,
+                   batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A raw topic as a stream in the order of record time, with the columns that counts need.
+
+    The files of a dump need not be in time order, and a count would lose the
+    records that are behind the watermark of an earlier batch. Sorted by day,
+    any number of batches gives the counts of a single one.
     """
-    return read_topic_stream(spark, table_path(data_dir, name), max_bytes_per_trigger=max_batch_bytes)
+    folder = f"{run_dir}/backlog-{name}"
+    write_by_day(read_topic(spark, table_path(data_dir, name)).select("partition", "offset", "timestamp"), folder)
+    return read_topic_stream(spark, folder, single_file=False, max_bytes_per_trigger=batch_bytes,
+                             schema="partition INT, offset BIGINT, timestamp TIMESTAMP")
 
 
 def run_uptime_job(spark: SparkSession, records: DataFrame, run_dir: str,
@@ -64,7 +72,7 @@ def read_uptimes(spark: SparkSession, run_dir: str) -> DataFrame:
 def uptime_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the health-check stream and publish uptime records keyed by serial."""
     run_dir = new_run_folder(spark, "uptime-job")
-    run_uptime_job(spark, topic_stream(spark, data_dir, "healthchecks", BATCH_BYTES), run_dir)
+    run_uptime_job(spark, topic_stream(spark, data_dir, "healthchecks"), run_dir)
     return read_uptimes(spark, run_dir)
 
 
@@ -88,26 +96,21 @@ def reject_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_window_count_job(spark: SparkSession, records: DataFrame, run_dir: str,
                          since: str | None = None) -> None:
-    q = jobs.start_window_count_job(records, f"{run_dir}/aggregate",
+    q = jobs.start_window_count_job(records, upsert_sink(f"{run_dir}/aggregate", ["key"]),
                                     f"{run_dir}/checkpoints/aggregate", since=since,
                                     state_partitions=cluster_cores(spark))
     q.awaitTermination()
 
 
-def read_changelog(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Every update written by the window count job, with its batch id."""
-    return read_batches(spark, f"{run_dir}/aggregate", AGGREGATE_SCHEMA)
-
-
 def read_latest_counts(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Latest value per window of the window count job's changelog."""
-    return latest_rows(read_changelog(spark, run_dir), ["key"])
+    """Latest value per window that the window count job has written."""
+    return read_upserted(spark, f"{run_dir}/aggregate", ["key"], AGGREGATE_SCHEMA)
 
 
 def window_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event topic into a changelog of window counts; return the latest per window."""
     run_dir = new_run_folder(spark, "window-count-job")
-    run_window_count_job(spark, topic_stream(spark, data_dir, "event_log"), run_dir)
+    run_window_count_job(spark, backlog_stream(spark, data_dir, "event_log", run_dir), run_dir)
     return read_latest_counts(spark, run_dir)
 
 
@@ -121,14 +124,14 @@ def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_only_start(spark: SparkSession, data_dir: str, since: str = SINCE) -> DataFrame:
     """Count job that starts at the latest point: records before ``since`` are skipped."""
     run_dir = new_run_folder(spark, "latest-only")
-    run_window_count_job(spark, topic_stream(spark, data_dir, "event_log"), run_dir, since=since)
+    run_window_count_job(spark, backlog_stream(spark, data_dir, "event_log", run_dir), run_dir, since=since)
     return read_latest_counts(spark, run_dir)
 
 
 def write_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the event stream to a topic folder, each record once; return the folder."""
     run_dir = new_run_folder(spark, "write-records")
-    q = jobs.start_record_copy(topic_stream(spark, data_dir, "event_log", BATCH_BYTES), f"{run_dir}/topic",
+    q = jobs.start_record_copy(topic_stream(spark, data_dir, "event_log"), f"{run_dir}/topic",
                                f"{run_dir}/checkpoints/topic", state_partitions=cluster_cores(spark))
     q.awaitTermination()
     return spark.read.parquet(f"{run_dir}/topic").select("key", "value", "timestamp")
@@ -138,7 +141,7 @@ def replay_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the event stream on with each record once although copies arrive later."""
     run_dir = new_run_folder(spark, "replay-dedupe")
     cols = ("partition", "offset", "timestamp", "key", "value")
-    q = jobs.start_record_copy(topic_stream(spark, data_dir, "event_log", BATCH_BYTES), f"{run_dir}/topic",
+    q = jobs.start_record_copy(topic_stream(spark, data_dir, "event_log"), f"{run_dir}/topic",
                                f"{run_dir}/checkpoints/topic", columns=cols,
                                state_partitions=cluster_cores(spark))
     q.awaitTermination()
@@ -149,19 +152,18 @@ def uptime_latest(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                   zone: str = ZONE) -> DataFrame:
     """Table of the latest uptime per serial, upserted as health checks arrive."""
     run_dir = new_run_folder(spark, "uptime-latest")
-    q = jobs.start_uptime_latest(topic_stream(spark, data_dir, "healthchecks", BATCH_BYTES),
-                                 f"{run_dir}/latest", f"{run_dir}/checkpoints/latest",
+    q = jobs.start_uptime_latest(topic_stream(spark, data_dir, "healthchecks"),
+                                 upsert_sink(f"{run_dir}/latest", ["serial"]), f"{run_dir}/checkpoints/latest",
                                  as_of=as_of, zone=zone, state_partitions=cluster_cores(spark))
     q.awaitTermination()
-    changelog = read_batches(spark, f"{run_dir}/latest",
-                             "serial STRING, timestamp TIMESTAMP, lastStartedAt TIMESTAMP, days INT")
-    return latest_rows(changelog, ["serial"])
+    return read_upserted(spark, f"{run_dir}/latest", ["serial"],
+                         "serial STRING, timestamp TIMESTAMP, lastStartedAt TIMESTAMP, days INT")
 
 
 def health_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the health-check topic into a typed table partitioned by record date."""
     run_dir = new_run_folder(spark, "health-load")
-    q = jobs.start_health_load(topic_stream(spark, data_dir, "healthchecks", BATCH_BYTES), f"{run_dir}/table",
+    q = jobs.start_health_load(topic_stream(spark, data_dir, "healthchecks"), f"{run_dir}/table",
                                f"{run_dir}/rejects", f"{run_dir}/checkpoints/load",
                                state_partitions=cluster_cores(spark))
     q.awaitTermination()
@@ -176,11 +178,11 @@ def run_both_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     the result is both outputs tagged by topic (``uptimes``, ``aggregate``).
     """
     run_dir = new_run_folder(spark, "both-jobs")
-    up = jobs.start_uptime_job(topic_stream(spark, data_dir, "healthchecks", BATCH_BYTES), f"{run_dir}/uptimes",
+    up = jobs.start_uptime_job(topic_stream(spark, data_dir, "healthchecks"), f"{run_dir}/uptimes",
                                f"{run_dir}/rejects", f"{run_dir}/checkpoints/uptimes",
                                as_of=AS_OF, zone=ZONE, state_partitions=cluster_cores(spark))
-    wc = jobs.start_window_count_job(topic_stream(spark, data_dir, "event_log"),
-                                     f"{run_dir}/aggregate", f"{run_dir}/checkpoints/aggregate",
+    wc = jobs.start_window_count_job(backlog_stream(spark, data_dir, "event_log", run_dir),
+                                     upsert_sink(f"{run_dir}/aggregate", ["key"]), f"{run_dir}/checkpoints/aggregate",
                                      state_partitions=cluster_cores(spark))
     up.awaitTermination()
     wc.awaitTermination()
@@ -228,7 +230,7 @@ def uptime_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_folder(spark, "uptime-fail-fast")
     error = None
     try:
-        run_uptime_job(spark, topic_stream(spark, data_dir, "healthchecks", BATCH_BYTES), run_dir, fail_fast=True)
+        run_uptime_job(spark, topic_stream(spark, data_dir, "healthchecks"), run_dir, fail_fast=True)
     except StreamingQueryException as exc:
         found = re.search(r"health check does not decode: [a-z_]*", str(exc))
         error = found.group(0) if found else str(exc).splitlines()[0][:500]

@@ -143,6 +143,20 @@ def stamped(df: DataFrame, ts: Column | None = None) -> DataFrame:
     return df.withColumn("timestamp", ts if ts is not None else F.current_timestamp())
 
 
+def write_by_day(records: DataFrame, folder: str) -> None:
+    """Write records to a folder one UTC day after the other.
+
+    A stream takes files in the order in which they were written, so it reads
+    the folder in the order of record time, to the day. Each day reads only
+    those parts of the source that hold its records.
+    """
+    day = F.window("timestamp", "1 day")
+    days = records.groupBy(day.alias("day")).count().select(F.unix_millis("day.start").alias("start")).collect()
+    for start in sorted(row["start"] for row in days):
+        begin, end = (F.timestamp_millis(F.lit(start + after)) for after in (0, 86_400_000))
+        records.where((F.col("timestamp") >= begin) & (F.col("timestamp") < end)).write.mode("append").parquet(folder)
+
+
 def write_topic(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append records (``key``, ``value``, ``timestamp``) to a topic folder."""
     (stamped(df).select(*[F.col(c) for c in RECORD_COLUMNS])

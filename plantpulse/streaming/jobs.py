@@ -214,9 +214,10 @@ def start_window_count_job(records: DataFrame, aggregate_dir: str | BatchSink, c
 
     Update mode: every batch writes each window whose total changed, with its
     new total, to ``aggregate_dir/batch_id=<n>`` as ``key`` (window start in
-    epoch ms) and ``value`` (count). The latest value per key is the table;
-    see :func:`plantpulse.streaming.sinks.latest_rows`. ``aggregate_dir`` may
-    instead be a ``foreachBatch`` function, such as a Kafka sink. ``clock``:
+    epoch ms) and ``value`` (count). The latest value per key is the table.
+    ``aggregate_dir`` may instead be a ``foreachBatch`` function: a Kafka
+    sink, or :func:`plantpulse.streaming.sinks.upsert_sink`, which keeps that
+    table. ``clock``:
     see :func:`window_count_updates`.
     """
     updates = window_count_updates(records, size, watermark, since, clock).select(
@@ -246,7 +247,7 @@ def start_record_copy(records: DataFrame, topic_dir: str | BatchSink, checkpoint
     return _start(writer, checkpoint, trigger, name, state_partitions, records.sparkSession)
 
 
-def start_uptime_latest(records: DataFrame, changelog_dir: str, checkpoint: str,
+def start_uptime_latest(records: DataFrame, changelog_dir: str | BatchSink, checkpoint: str,
                         as_of: dt.date | str | None = None, zone: str = "UTC",
                         trigger: dict | None = None, name: str | None = None,
                         spread: bool = False,

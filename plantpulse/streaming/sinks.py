@@ -80,6 +80,24 @@ def latest_rows(changelog: DataFrame, keys: Sequence[str], order: str = BATCH_CO
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
+def _completed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a path pattern that Spark has written to the end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
+def _newer_batches(spark: SparkSession, folder: str, table: DataFrame) -> DataFrame:
+    """Batches written after the newest one in ``table``, found by their numbers, without a list of all."""
+    paths, batch = [], _last_batch(table) + 1
+    while _completed(spark, batch_path(folder, batch)):
+        paths.append(batch_path(folder, batch))
+        batch += 1
+    if not paths:
+        return table.limit(0)
+    return spark.read.schema(table.schema).option("basePath", folder).parquet(*paths)
+
+
 BatchSink = Callable[[DataFrame, int], None]
 
 
@@ -107,6 +125,14 @@ def _last_batch(table: DataFrame) -> int:
     return table.agg(F.coalesce(F.max(BATCH_COLUMN), F.lit(-1))).first()[0]
 
 
+def _log(spark: SparkSession, folder: str, snapshot_dir: str | None, schema: str | None) -> DataFrame:
+    """A snapshot and the batches after it, or all batches without one."""
+    if not snapshot_dir:
+        return read_batches(spark, folder, schema)
+    base = spark.read.parquet(snapshot_dir)
+    return base.unionByName(_newer_batches(spark, folder, base))
+
+
 def snapshot_latest(spark: SparkSession, folder: str, keys: Sequence[str], snapshot_dir: str,
                     schema: str | None = None, previous: str | None = None) -> int:
     """Write the current table of a changelog folder as a snapshot.
@@ -119,10 +145,7 @@ def snapshot_latest(spark: SparkSession, folder: str, keys: Sequence[str], snaps
     long the job runs. Nothing is deleted: old batch folders can be removed
     by whoever owns them once a snapshot covers them.
     """
-    log = read_batches(spark, folder, schema)
-    if previous:
-        base = spark.read.parquet(previous)
-        log = log.where(F.col(BATCH_COLUMN) > _last_batch(base)).unionByName(base)
+    log = _log(spark, folder, previous, schema)
     upto = _last_batch(log)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(
@@ -135,8 +158,32 @@ def snapshot_latest(spark: SparkSession, folder: str, keys: Sequence[str], snaps
 def read_latest(spark: SparkSession, folder: str, keys: Sequence[str], snapshot_dir: str | None = None,
                 schema: str | None = None) -> DataFrame:
     """Current table of a changelog folder, starting from a snapshot if given."""
-    log = read_batches(spark, folder, schema)
-    if snapshot_dir:
-        base = spark.read.parquet(snapshot_dir)
-        log = log.where(F.col(BATCH_COLUMN) > _last_batch(base)).unionByName(base)
-    return latest_rows(log, keys)
+    return latest_rows(_log(spark, folder, snapshot_dir, schema), keys)
+
+
+def _newest_snapshot(spark: SparkSession, folder: str) -> str | None:
+    snapshots = _completed(spark, f"{folder.rstrip('/')}/snapshots/upto=*")
+    return max(snapshots, key=lambda path: int(path.rpartition("=")[2]), default=None)
+
+
+def upsert_sink(folder: str, keys: Sequence[str], every: int = 50) -> BatchSink:
+    """A ``foreachBatch`` function that keeps a table of the latest row per key.
+
+    Each batch is written to its own folder, and every ``every`` batches the
+    table so far goes to a new snapshot. Readers (:func:`read_upserted`) turn
+    to a snapshot once it is complete, so they never see half of one. A batch
+    that is replayed replaces its own rows only, and a complete snapshot is
+    not written again.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        write_batch(df, folder, batch_id)
+        snapshot = f"{folder.rstrip('/')}/snapshots/upto={batch_id}"
+        if (batch_id + 1) % every == 0 and not _completed(spark, snapshot):
+            snapshot_latest(spark, folder, keys, snapshot, previous=_newest_snapshot(spark, folder))
+    return write
+
+
+def read_upserted(spark: SparkSession, folder: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+    """The table that :func:`upsert_sink` keeps: its newest snapshot and the few batches after it."""
+    return read_latest(spark, folder, keys, _newest_snapshot(spark, folder), schema)

@@ -1,7 +1,7 @@
 """Encoding with a subword vocabulary by suffix-array matching, and decoding.
 
-The distinct words of a batch of texts are put one after the other and their
-suffixes sorted. Two binary searches for each piece of the vocabulary then
+The words of a batch of texts that are not known from earlier ones are put one
+after the other and their suffixes sorted. Two binary searches for each piece of the vocabulary then
 find all the places where it stands. These occurrences are the edges of a
 graph over character positions. Starting from single characters, every word
 takes its best edge that joins two neighbouring pieces, until none is left.
@@ -11,16 +11,20 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
-from plantpulse.llm import words as W
+from plantpulse.llm.piece_memory import PieceMemory
 from plantpulse.llm.tables import steps, text_buffer
 
 SPACE = "▁"
+#: Text that is encoded at a time, and new words whose suffixes are sorted together.
+STEP_BYTES = 1 << 20
+WORDS_AT_ONCE = 1 << 16
 #: Words up to this many characters are relaxed side by side, longer ones each on its own.
 SHORT = 64
 
@@ -185,26 +189,34 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return ids, np.bincount(word, minlength=len(words))
 
 
-def encode(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all texts, one after the other, and where each text's begin."""
-    texts = pa.array(vocabulary.model.normalize(["" if t is None else t for t in column.to_pylist()]), pa.large_string())
-    raw, offsets = text_buffer(texts)
-    if not len(raw):
-        return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    begins = np.zeros(len(raw), bool)
-    begins[offsets[:-1][np.diff(offsets) > 0]] = True
-    if not vocabulary.spans_words:
-        mark = np.zeros(len(raw) + 3, bool)
-        mark[:len(raw) - 2] = (raw[:-2] == 0xE2) & (raw[1:-1] == 0x96) & (raw[2:] == 0x81)
-        begins[3:] |= mark[3:len(raw)] & ~mark[:len(raw) - 3]
-        begins[:3] |= mark[:3][:len(raw)]
-    start = np.flatnonzero(begins)
-    end = np.append(start[1:], len(raw))
-    _, one, which = np.unique(W.hash_spans(raw, start, end, lower=False), return_index=True, return_inverse=True)
-    data = raw.tobytes()
-    ids, sizes = encode_words([data[a:b].decode() for a, b in zip(start[one].tolist(), end[one].tolist())], vocabulary)
-    at, ends = W.runs(np.cumsum(sizes) - sizes, sizes, which)
-    return ids[at], np.append(0, ends)[np.searchsorted(start, offsets)]
+class PieceEncoder:
+    """Piece ids of texts; words that were encoded before come from memory."""
+
+    def __init__(self, model: str):
+        self.vocabulary = Vocabulary.load(model)
+        self.memory = PieceMemory(self._encode, at_once=WORDS_AT_ONCE)
+
+    def _encode(self, words: list[str]) -> list[np.ndarray]:
+        ids, sizes = encode_words(words, self.vocabulary)
+        return np.split(ids, np.cumsum(sizes)[:-1])
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and where each text's begin."""
+        texts = self.vocabulary.model.normalize(["" if t is None else t for t in column.to_pylist()])
+        raw, offsets = text_buffer(pa.array(texts, pa.large_string()))
+        begins = np.zeros(len(raw), bool)
+        if not self.vocabulary.spans_words:
+            mark = np.zeros(len(raw) + 3, bool)
+            mark[:max(len(raw) - 2, 0)] = (raw[:-2] == 0xE2) & (raw[1:-1] == 0x96) & (raw[2:] == 0x81)
+            begins[3:] = mark[3:len(raw)] & ~mark[:max(len(raw) - 3, 0)]
+            begins[:3] = mark[:3][:len(raw)]
+        return self.memory.look_up(raw, offsets, begins)
+
+
+@lru_cache(1)
+def _encoder(model: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return PieceEncoder(model)
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
@@ -218,19 +230,19 @@ def encode_texts(docs: DataFrame, model: str, text_col: str = "text", ids_col: s
     """Add each text's piece ids, and whether they decode to the text again.
 
     ``model`` is the path of a SentencePiece byte-pair model. Null and empty
-    texts have no ids. The ids are those that the SentencePiece library gives.
+    texts have no ids, and repeated rows have the same ones. The ids are those
+    that the SentencePiece library gives.
     New columns replace input columns of the same name.
     """
 
     @F.arrow_udf("struct<ids:array<int>,same:boolean>")
     def convert(column: pa.Array) -> pa.Array:
-        vocabulary, ids, same, sizes = Vocabulary.load(model), [], [], []
-        for step in steps([pa.RecordBatch.from_arrays([column], ["text"])], limit=8 << 20):
-            own, first = encode(step.column(0), vocabulary)
+        encoder, ids, same, sizes = _encoder(model), [], [], []
+        for step in steps([pa.RecordBatch.from_arrays([column], ["text"])], limit=STEP_BYTES):
+            own, first = encoder.encode(step.column(0))
             ids.append(own.astype(np.int32))
             sizes.append(np.diff(first))
-            listed = own.tolist()
-            same += [decode(listed[a:b], vocabulary) == (t or "")
+            same += [decode(own[a:b].tolist(), encoder.vocabulary) == (t or "")
                      for a, b, t in zip(first[:-1].tolist(), first[1:].tolist(), step.column(0).to_pylist())]
         offsets = np.append(0, np.cumsum(np.concatenate(sizes or [np.zeros(0, np.int64)]))).astype(np.int32)
         return pa.StructArray.from_arrays(

@@ -13,12 +13,12 @@ from plantpulse.llm import words as W
 class PieceMemory:
     """Encodes texts piece by piece, and only pieces that are not in memory.
 
-    ``encode`` gives the ids of each of a list of pieces. The memory starts
-    anew when it holds more than ``most`` pieces.
+    ``encode`` gives the ids of each of ``at_once`` pieces or fewer. The memory
+    starts anew when it holds more than ``most`` pieces.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 1_500_000):
-        self.encode, self.most = encode, most
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 1_500_000, at_once: int = 4096):
+        self.encode, self.most, self.at_once = encode, most, at_once
         self._forget()
 
     def _forget(self) -> None:
@@ -26,7 +26,7 @@ class PieceMemory:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        lists = [ids for a in range(0, len(pieces), 4096) for ids in self.encode(pieces[a:a + 4096])]
+        lists = [ids for a in range(0, len(pieces), self.at_once) for ids in self.encode(pieces[a:a + self.at_once])]
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
         begins = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, functions as F
 _SPOKEN = """transform(said, t -> struct(
     concat('<|', case when t.speaker = assistant then 'assistant'
                       when array_contains(narrators, t.speaker) then t.speaker
-                      else concat('user name=', coalesce(t.speaker, 'unknown')) end, '|>\\n') as head,
+                      else concat('user name=', regexp_replace(coalesce(t.speaker, 'unknown'), '[|<>\\\\p{Cntrl}]+', ' ')) end,
+           '|>\\n') as head,
     replace(coalesce(t.text, ''), '<|', '< |') as body,
     coalesce(t.speaker = assistant, false) as trained))"""
 
@@ -30,14 +31,16 @@ def participant_views(turns: DataFrame, narrators: tuple[str, ...] = ("system",)
     and all others as users with a name; ``narrators`` keep their own role and
     get no view. ``mask`` has the half-open character spans to train on: what
     the assistant says, with the end mark. Marks within a message are broken
-    up by a blank.
+    up by a blank, and characters that could form one are left out of names.
 
     Turns are in order of their number, then of speaker and text; one without
     a number comes first. Repeated rows count once. A null text is an empty
     message, and a turn without a speaker belongs to a user named unknown.
     Turns without a conversation are left out, as are conversations in which
     only narrators speak. Every ``part_turns`` turn numbers begin a new
-    ``part``, so a very long conversation never stands in one row.
+    ``part``, so a very long conversation never stands in one row. The texts
+    of all parts in order, one after the other, are the whole view, and spans
+    count from the start of their part.
     """
     rows = turns.where(F.col(conversation).isNotNull()).select(
         F.col(conversation).alias("conversation"), F.coalesce(F.col(turn).cast("long"), F.lit(-1)).alias("turn"),

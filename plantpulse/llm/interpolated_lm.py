@@ -119,8 +119,8 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.table({
         "block": pa.array([*table["block"].to_pylist(), None], pa.int64()),
         "shard": pa.array([shard] * (rows + 1), pa.int32()), "role": pa.array([*roles, None], pa.int32()),
-        "counts": pa.array([*(_planes(total[p].astype(np.uint32)) for p in parts), None], pa.binary()),
-        "deleted": pa.array([*(_planes(rest[p].astype(np.uint32)) if r == TUNING else None
+        "counts": pa.array([*(_planes(total[p].astype(np.uint64)) for p in parts), None], pa.binary()),
+        "deleted": pa.array([*(_planes(rest[p].astype(np.uint64)) if r == TUNING else None
                                for p, r in zip(parts, roles)), None], pa.binary()),
         "words": pa.array([None] * rows + [int(single.sum())], pa.int64()),
         "tokens": pa.array([None] * rows + [int(total[single].sum())], pa.int64())})
@@ -130,7 +130,7 @@ def _counts(block: pa.Table, answers: pa.Table, column: str):
     """Counts of each token, of its pair and of the context before it, and where texts begin."""
     token, pair, first = token_keys(block["texts"][0].values)
     answers = answers.sort_by("shard")
-    count = np.concatenate([_from_planes(c, np.uint32) for c in answers[column].to_pylist()]).astype(np.float64)
+    count = np.concatenate([_from_planes(c, np.uint64) for c in answers[column].to_pylist()]).astype(np.float64)
     _, which = np.unique(np.concatenate([token, pair]), return_inverse=True)
     single, double = count[which[:len(token)]], count[which[len(token):]]
     context = np.empty_like(single)

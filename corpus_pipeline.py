@@ -34,8 +34,19 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str
     return neighbour_quality(docs, model, score_col="neighbour_score").where("neighbour_score >= 0.5").select(docs.columns)
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Rows that are equal in every column once; only ids that occur several times are compared."""
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    several = F.broadcast(repeated) if repeated.count() <= 100_000 else repeated
+    return (docs.join(several, "doc_id", "left_anti")
+            .unionByName(docs.join(several, "doc_id", "left_semi").dropDuplicates()).select(docs.columns))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each distinct text."""
+    docs = without_repeats(docs)
     copies = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

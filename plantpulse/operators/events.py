@@ -7,7 +7,7 @@ decimal digits count as missing event times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions.events import (WINDOW_MS, decode_event_value, encode_event_value,
@@ -85,21 +85,25 @@ def event_records(rows: DataFrame, sent: str = "sent_at", event: str = "event_at
                     F.timestamp_millis("s").alias("timestamp"))
 
 
-def event_time_windows(records: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """``window_start_ms, count`` by the event time in the key (numeric keys only)."""
-    keyed = records.select(numeric_key("key").alias("key_ms")).where(F.col("key_ms").isNotNull())
+def event_time_windows(records: DataFrame, size_ms: int = WINDOW_MS, key_ms: Column | None = None) -> DataFrame:
+    """``window_start_ms, count`` by the event time in the key (numeric keys only).
+
+    ``key_ms`` is the column with that time where the key was read before.
+    """
+    keyed = records.select((numeric_key("key") if key_ms is None else key_ms).alias("key_ms")).where(F.col("key_ms").isNotNull())
     return ms_window_counts(keyed, F.col("key_ms"), size_ms).where(F.col("window_start_ms").isNotNull())
 
 
-def clock_compare(records: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+def clock_compare(records: DataFrame, size_ms: int = WINDOW_MS, key_ms: Column | None = None) -> DataFrame:
     """Per window, the count by record time beside the count by key time.
 
     Each record is expanded into (record window, 1, 0) and, when its key is
     numeric, (event window, 0, 1); one aggregation then sums both, so there is
-    a single shuffle with map-side pre-aggregation and no join.
+    a single shuffle with map-side pre-aggregation and no join. ``key_ms``: see
+    :func:`event_time_windows`.
     """
     rec = floor_multiple(epoch_ms("timestamp"), size_ms)
-    evt = floor_multiple(numeric_key("key"), size_ms)
+    evt = floor_multiple(numeric_key("key") if key_ms is None else key_ms, size_ms)
     both = records.select(F.explode(F.array(
         F.struct(rec.alias("w"), F.lit(1).alias("r"), F.lit(0).alias("e")),
         F.struct(evt.alias("w"), F.lit(0).alias("r"), F.lit(1).alias("e")))).alias("_c"))

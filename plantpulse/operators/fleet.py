@@ -99,6 +99,33 @@ def restart_intervals(decoded: DataFrame) -> DataFrame:
         (F.col("median") / HOUR_MS).alias("median_hours"))
 
 
+def hourly_status(decoded: DataFrame) -> DataFrame:
+    """``hour, status, machines`` at every full UTC hour, also those in which nothing was sent.
+
+    A machine is in the status of its latest check before the hour. It joins a
+    status, and leaves the one before, only in hours after a check. So changes
+    are counted per hour and added up over time, and no machine is repeated
+    for the hours in which it was silent.
+    """
+    order = F.struct("timestamp", "partition", "offset")
+    after = F.timestamp_millis(floor_multiple(epoch_ms("timestamp"), HOUR_MS) + HOUR_MS)
+    latest = (decoded.groupBy(machine_id("serial").alias("serial"), after.alias("hour"))
+              .agg(F.max_by("status", order).alias("status")))
+    before = F.lag("status").over(Window.partitionBy("serial").orderBy("hour"))
+    changes = (latest.withColumn("_before", before)
+               .select("hour", F.explode(F.array(F.struct("status", F.lit(1).alias("n")),
+                                                 F.struct(F.col("_before").alias("status"), F.lit(-1).alias("n")))).alias("_c"))
+               .where("_c.status is not null").groupBy("hour", "_c.status").agg(F.sum("_c.n").alias("n")))
+    span = Window.partitionBy("status").orderBy("hour")
+    totals = changes.select("hour", "status", F.sum("n").over(span).alias("machines"), F.lead("hour").over(span).alias("_next"))
+    last = latest.agg(F.max("hour").alias("_last"))  # one row
+    one_hour = F.expr("interval 1 hour")
+    # a total holds until the status changes again, or to the end of the report
+    hours = F.sequence("hour", F.coalesce(F.col("_next") - one_hour, "_last"), one_hour)
+    return (totals.where("machines > 0").join(F.broadcast(last))
+            .select(F.explode(hours).alias("hour"), "status", "machines"))
+
+
 def factory_days(decoded: DataFrame) -> DataFrame:
     """Per UTC day and factory: checks, distinct machines and the range of temperatures.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.times import epoch_ms, floor_multiple, ntz_as_utc, numeric_key
 from plantpulse.operators import events as ops
 from plantpulse.operators.windows import as_records, window_counts
-from plantpulse.sources.topics import distinct_records, read_table, read_topic, table_path
+from plantpulse.sources.topics import RECORD_ID, distinct_records, read_table, read_topic, table_path
 
 TOLERANCE_MS = 1000
 
@@ -25,8 +25,9 @@ def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, table_path(data_dir, "event_log"))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_records(event_log(spark, data_dir))
+def _timed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record once with its time and the event time in its key, read before the records are exchanged."""
+    return distinct_records(event_log(spark, data_dir).select(*RECORD_ID, "timestamp", numeric_key("key").alias("key_ms")))
 
 
 BUCKET_TIMES_SQL = f"""
@@ -79,7 +80,7 @@ FROM d
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event values split into window start, second and message, checked against the key."""
-    return ops.decode_events(_records(spark, data_dir))
+    return distinct_records(ops.decode_events(event_log(spark, data_dir)))
 
 
 EVENT_LATENESS_SQL = f"""
@@ -93,7 +94,7 @@ FROM l
 
 def event_lateness(spark: SparkSession, data_dir: str, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """Label each record late when its key time trails its record time by more than the tolerance."""
-    return ops.event_lateness(_records(spark, data_dir), tolerance_ms)
+    return distinct_records(ops.event_lateness(event_log(spark, data_dir), tolerance_ms))
 
 
 EVENT_TIME_COUNT_SQL = f"""
@@ -105,7 +106,7 @@ FROM r WHERE key_ms IS NOT NULL GROUP BY 1
 
 def event_time_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per 10-second window of the event time carried in the key."""
-    return ops.event_time_windows(_records(spark, data_dir))
+    return ops.event_time_windows(_timed_records(spark, data_dir), key_ms=F.col("key_ms"))
 
 
 CLOCK_COMPARE_COUNTS_SQL = f"""
@@ -121,7 +122,7 @@ FROM u GROUP BY w
 
 def clock_compare_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-window counts by record time and by key time, side by side."""
-    return ops.clock_compare(_records(spark, data_dir))
+    return ops.clock_compare(_timed_records(spark, data_dir), key_ms=F.col("key_ms"))
 
 
 WINDOW_COUNT_SQL = f"""
@@ -134,7 +135,7 @@ FROM r GROUP BY 1, 2
 
 def window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per 10-second tumbling window of record time, one global group."""
-    return window_counts(_records(spark, data_dir), "timestamp")
+    return window_counts(distinct_records(event_log(spark, data_dir)), "timestamp")
 
 
 ENTRY_WINDOW_COUNT_SQL = """
@@ -172,8 +173,7 @@ def late_share_hourly(spark: SparkSession, data_dir: str, tolerance_ms: int = TO
     A record is late when its record time trails the event time in its key by
     more than the tolerance; records without a numeric key are left out.
     """
-    recs = _records(spark, data_dir).select(epoch_ms("timestamp").alias("rec_ms"),
-                                            numeric_key("key").alias("key_ms"))
+    recs = _timed_records(spark, data_dir).select(epoch_ms("timestamp").alias("rec_ms"), "key_ms")
     late = (F.col("key_ms") < F.col("rec_ms") - tolerance_ms).cast("long")
     return (recs.where(F.col("key_ms").isNotNull())
             .groupBy(floor_multiple("rec_ms", 3_600_000).alias("hour_start_ms"))

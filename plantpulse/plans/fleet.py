@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.operators import fleet as ops
-from plantpulse.operators.arrival import audit_offsets
+from plantpulse.operators.arrival import audit_offsets, count_repairs
 from plantpulse.operators.health import decode_health
+from plantpulse.operators.windows import WINDOW_MS, as_records
 from plantpulse.plans.health import HEALTH_DECODE_CTE, health_records
 from plantpulse.session import new_run_folder
 from plantpulse.sources.topics import read_topic, table_path
-from plantpulse.streaming.sinks import replace_partitions
+from plantpulse.streaming.sinks import append_new, replace_partitions
 
 AS_OF = "2024-02-01T00:00:00Z"
 REPORT_SCHEMA = ("factory STRING, checks BIGINT, machines BIGINT, min_temperature FLOAT, avg_temperature DOUBLE, "
@@ -53,6 +54,30 @@ def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_offsets(reduce(DataFrame.unionByName, dumps), by=("topic",))
 
 
+COUNT_REPAIR_SQL = f"""
+WITH {ARRIVAL_LAG_CTE.strip()}
+SELECT t - ((t % 10000) + 10000) % 10000 AS window_start_ms, count(*) FILTER (lag <= 86400000) AS published,
+       count(*) AS corrected
+FROM lags WHERE topic = 'events' GROUP BY 1 HAVING published < corrected
+"""
+
+
+def repair_counts(spark: SparkSession, data_dir: str, aggregate_dir: str) -> DataFrame:
+    """Publish corrected totals to a folder of window counts, each once, and return what was repaired.
+
+    A window's total only grows, so of several corrections the greatest is the newest.
+    """
+    repairs = count_repairs(read_topic(spark, table_path(data_dir, "event_log")), WINDOW_MS)
+    totals = repairs.withColumnRenamed("corrected", "count")
+    append_new(as_records(totals, F.col("window_start_ms")), aggregate_dir)
+    return repairs
+
+
+def count_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows whose count lacks records that came more than a day late, with the corrected totals published."""
+    return repair_counts(spark, data_dir, f"{new_run_folder(spark, 'count-repair')}/aggregate")
+
+
 RESTART_INTERVALS_SQL = _sql("""
 , s AS (SELECT DISTINCT type, serial, "lastStartedAt" AS began FROM valid
         WHERE "lastStartedAt" <= timezone('UTC', "timestamp")),
@@ -80,6 +105,22 @@ def silent_machines(spark: SparkSession, data_dir: str, as_of: str | None = AS_O
     return ops.silences(_checks(spark, data_dir), as_of=as_of)
 
 
+FLEET_STATUS_HOURLY_SQL = _sql("""
+, m AS (SELECT upper(trim(serial)) AS serial, status, timezone('UTC', "timestamp") AS seen, partition, "offset" FROM valid),
+hours AS (SELECT unnest(generate_series(date_trunc('hour', min(seen)) + INTERVAL 1 HOUR,
+                                        date_trunc('hour', max(seen)) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour FROM m),
+l AS (SELECT serial, date_trunc('hour', seen) + INTERVAL 1 HOUR AS since,
+             arg_max(status, (seen, partition, "offset")) AS status FROM m GROUP BY 1, 2),
+u AS (SELECT serial, status, since, lead(since) OVER (PARTITION BY serial ORDER BY since) AS until FROM l)
+SELECT hour, status, count(*) AS machines
+FROM hours JOIN u ON since <= hour AND (until IS NULL OR hour < until) GROUP BY 1, 2""")
+
+
+def fleet_status_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many machines are in each status at every full hour, by their latest check before it."""
+    return ops.hourly_status(_checks(spark, data_dir))
+
+
 FACTORY_DAILY_REPORT_SQL = _sql("""
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS report_date, lower(nfc_normalize(trim(factory))) AS factory,
        count(*) AS checks, count(DISTINCT lower(nfc_normalize(trim(serial)))) AS machines,

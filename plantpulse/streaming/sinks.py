@@ -161,6 +161,16 @@ def read_latest(spark: SparkSession, folder: str, keys: Sequence[str], snapshot_
     return latest_rows(_log(spark, folder, snapshot_dir, schema), keys)
 
 
+def append_new(df: DataFrame, folder: str) -> None:
+    """Append those rows to a folder that it does not have yet, so that a rerun adds nothing.
+
+    Rows are compared in all columns, which must not be null.
+    """
+    if _completed(df.sparkSession, folder):
+        df = df.join(df.sparkSession.read.schema(df.schema).parquet(folder), df.columns, "left_anti")
+    df.write.mode("append").parquet(folder)
+
+
 def _newest_snapshot(spark: SparkSession, folder: str) -> str | None:
     snapshots = _completed(spark, f"{folder.rstrip('/')}/snapshots/upto=*")
     return max(snapshots, key=lambda path: int(path.rpartition("=")[2]), default=None)

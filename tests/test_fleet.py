@@ -25,6 +25,8 @@ JOBS = [
     (fleet.silent_machines, fleet.SILENT_MACHINES_SQL),
     (fleet.factory_daily_report, fleet.FACTORY_DAILY_REPORT_SQL),
     (jobs.reject_recovery_job, jobs.REJECT_RECOVERY_SQL),
+    (fleet.count_repair_job, fleet.COUNT_REPAIR_SQL),
+    (fleet.fleet_status_hourly, fleet.FLEET_STATUS_HOURLY_SQL),
 ]
 UTC = dt.timezone.utc
 START = dt.datetime(2024, 1, 5, tzinfo=UTC)
@@ -190,3 +192,22 @@ def test_recovery_measures_to_today_without_a_date(spark, rejects, tmp_path):
     # started on the first of a month, so the day component is today's day less one
     days = {r["value"] for r in jobs.read_uptimes(spark, str(tmp_path)).collect()}
     assert days <= {str((dt.datetime.now(UTC) - dt.timedelta(minutes=m)).day - 1) for m in (0, 10)}
+
+
+def test_a_second_repair_publishes_no_correction_again(spark, tmp_path):
+    folder, table = data_dir("odd"), str(tmp_path / "aggregate")
+    for _ in range(2):
+        repairs = {(str(r["window_start_ms"]), str(r["corrected"])) for r in fleet.repair_counts(spark, folder, table).collect()}
+        published = [tuple(r) for r in spark.read.parquet(table).collect()]
+        assert len(published) == len(repairs) > 0 and set(published) == repairs
+
+
+def test_fleet_status_counts_every_machine_at_every_hour(spark):
+    hour = dt.timedelta(hours=1)
+    rows = [("a", "RUNNING", START, 0), ("A ", "SHUT_DOWN", START + hour / 2, 1), ("b", "RUNNING", START + 3 * hour, 2),
+            ("a", "RUNNING", START + 5 * hour - hour / 60, 3)]
+    table = spark.createDataFrame([(s, st, t, 0, o) for s, st, t, o in rows],
+                                  "serial string, status string, timestamp timestamp, partition int, offset long")
+    got = {((r["hour"].hour), r["status"]): r["machines"] for r in ops.hourly_status(table).collect()}
+    assert got == {(1, "SHUT_DOWN"): 1, (2, "SHUT_DOWN"): 1, (3, "SHUT_DOWN"): 1, (4, "SHUT_DOWN"): 1, (4, "RUNNING"): 1,
+                   (5, "RUNNING"): 2}

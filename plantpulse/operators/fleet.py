@@ -126,6 +126,84 @@ def hourly_status(decoded: DataFrame) -> DataFrame:
             .select(F.explode(hours).alias("hour"), "status", "machines"))
 
 
+def restart_storms(decoded: DataFrame, minutes: int = 10) -> DataFrame:
+    """Per factory and UTC day, the ``minutes`` in which the most machines started.
+
+    Returns ``factory, start_date, from_at, machines, starts``. Windows begin
+    at a start and may reach into the next day; of equal ones the earliest is
+    given. Names are compared as in :func:`factory_days`, and a start reported
+    from the future is a clock fault and does not count.
+
+    A machine counts in every window that begins up to ``minutes`` before one
+    of its starts, but after its start before that. Those times never overlap
+    for one machine, so adding up where they begin and end counts machines
+    without comparing starts with each other. Sums are carried from day to
+    day, and a factory's day has no more rows than milliseconds.
+    """
+    span = minutes * 60_000
+    names = [compare_form("factory").alias("factory"), compare_form("serial").alias("serial")]
+    reported = (decoded.where(F.col("lastStartedAt") <= F.col("timestamp"))
+                .select("factory", "serial", epoch_ms("lastStartedAt").alias("ms")).distinct())
+    starts = with_previous(reported.select(*names, "ms").distinct(), ["factory", "serial"], "ms")
+    begins = F.greatest(F.col("ms") - span, "previous") + 1
+    change = lambda ms, machines, start: F.struct(ms.alias("ms"), F.lit(machines).alias("machines"), F.lit(start).alias("starts"))
+    changes = (starts.select("factory", F.explode(F.array(change(begins, 1, 0), change(F.col("ms"), 0, 1),
+                                                          change(F.col("ms") + 1, -1, 0))).alias("_c"))
+               .groupBy("factory", "_c.ms").agg(F.sum("_c.machines").alias("change"), F.sum("_c.starts").alias("starts"))
+               .withColumn("_day", floor_multiple("ms", 24 * HOUR_MS)))
+    own = ["factory", "_day"]
+    before = Window.partitionBy("factory").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (changes.groupBy(*own).agg(F.sum("change").alias("_sum"))
+               .select(*own, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
+    upto = F.sum("change").over(Window.partitionBy(*own).orderBy("ms"))
+    counted = (changes.withColumn("_upto", upto).join(carried, own).where("starts > 0")
+               .withColumn("machines", F.col("_upto") + F.col("_before")))
+    best = F.max(F.struct("machines", (-F.col("ms")).alias("_ms")))
+    return (counted.groupBy(*own).agg(best.alias("_b"), F.sum("starts").alias("starts"))
+            .select("factory", local_date(F.timestamp_millis("_day"), "UTC").alias("start_date"),
+                    F.timestamp_millis(-F.col("_b._ms")).alias("from_at"), "_b.machines", "starts"))
+
+
+def reconcile_checks(checks: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Compare each typed check with the last record that its machine had sent by then.
+
+    Returns ``check_id, partition, offset, age_ms, verdict``; the middle three
+    describe that record and are null without one. Times are compared in
+    milliseconds. ``verdict`` is the first that applies:
+
+    - ``incomplete``: the check has no serial or no start time
+    - ``unseen``: there is no such record
+    - ``same``: both give the same start time
+    - ``restarted``: the machine started after the record and by the time of the check
+    - ``conflict``: the start times disagree in another way
+
+    Checks and records are put in one order within each machine and hour, and
+    an hour takes the last record of the hours before it. So a machine with
+    very many checks is worked on in many places.
+    """
+    record = F.struct(epoch_ms("timestamp").alias("ms"), "partition", "offset", epoch_ms("lastStartedAt").alias("started"))
+    sent = decoded.select(machine_id("serial").alias("machine"), record.alias("record"))
+    asked = checks.select(machine_id("serial").alias("machine"), "check_id", epoch_ms("checked_at").alias("ms"),
+                          epoch_ms("lastStartedAt").alias("started"))
+    both = (sent.withColumn("ms", F.col("record.ms")).unionByName(asked, allowMissingColumns=True)
+            # checks without a machine match nothing and are spread by their id
+            .withColumn("_hour", F.when(F.col("machine").isNull(), F.col("check_id")).otherwise(floor_multiple("ms", HOUR_MS))))
+    own = ["machine", "_hour"]
+    before = Window.partitionBy("machine").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (both.where("machine is not null").groupBy(*own).agg(F.max("record").alias("_last"))
+               .select(*own, F.max("_last").over(before).alias("_earlier")))
+    # all records of a millisecond come before its checks
+    within = F.max("record").over(Window.partitionBy(*own).orderBy("ms"))
+    matched = (both.withColumn("_within", within).where("check_id is not null").join(earlier, own, "left")
+               .withColumn("_match", F.when(F.col("machine").isNotNull(), F.coalesce("_within", "_earlier"))))
+    match, started = F.col("_match"), F.col("started")
+    verdict = (F.when(F.col("machine").isNull() | started.isNull(), "incomplete").when(match.isNull(), "unseen")
+               .when(started == match["started"], "same")
+               .when((started > match["ms"]) & (started <= F.col("ms")), "restarted").otherwise("conflict"))
+    return matched.select("check_id", match["partition"].alias("partition"), match["offset"].alias("offset"),
+                          (F.col("ms") - match["ms"]).alias("age_ms"), verdict.alias("verdict"))
+
+
 def factory_days(decoded: DataFrame) -> DataFrame:
     """Per UTC day and factory: checks, distinct machines and the range of temperatures.
 

@@ -13,7 +13,7 @@ from plantpulse.operators.health import decode_health
 from plantpulse.operators.windows import WINDOW_MS, as_records
 from plantpulse.plans.health import HEALTH_DECODE_CTE, health_records
 from plantpulse.session import new_run_folder
-from plantpulse.sources.topics import read_topic, table_path
+from plantpulse.sources.topics import read_table, read_topic, table_path
 from plantpulse.streaming.sinks import append_new, replace_partitions
 
 AS_OF = "2024-02-01T00:00:00Z"
@@ -121,6 +121,45 @@ def fleet_status_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hourly_status(_checks(spark, data_dir))
 
 
+#: Every start against all starts of its factory in the ten minutes from it.
+RESTART_STORMS_SQL = _sql("""
+, s AS (SELECT DISTINCT lower(nfc_normalize(trim(factory))) AS factory, lower(nfc_normalize(trim(serial))) AS serial,
+               "lastStartedAt" AS began
+        FROM valid WHERE "lastStartedAt" <= timezone('UTC', "timestamp")),
+b AS (SELECT DISTINCT factory, began FROM s),
+n AS (SELECT b.factory, b.began, count(DISTINCT s.serial) AS machines FROM b JOIN s
+      ON s.factory = b.factory AND s.began >= b.began AND s.began < b.began + INTERVAL 10 MINUTE GROUP BY 1, 2),
+d AS (SELECT factory, CAST(began AS DATE) AS start_date, count(*) AS starts FROM s GROUP BY 1, 2)
+SELECT factory, start_date, arg_max(began, (machines, -epoch_ms(began))) AS from_at, max(machines) AS machines,
+       any_value(starts) AS starts
+FROM (SELECT *, CAST(began AS DATE) AS start_date FROM n) JOIN d USING (factory, start_date) GROUP BY 1, 2""")
+
+
+def restart_storms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely site outages: the ten minutes of each factory's day in which the most machines started."""
+    return ops.restart_storms(_checks(spark, data_dir))
+
+
+RECONCILE_CHECKS_SQL = _sql("""
+, r AS (SELECT upper(trim(serial)) AS machine, epoch_us("timestamp") // 1000 AS ms, partition, "offset",
+               epoch_ms("lastStartedAt") AS started FROM valid),
+m AS (SELECT check_id, upper(trim(serial)) AS machine, epoch_us(checked_at) // 1000 AS ms,
+             epoch_us("lastStartedAt") // 1000 AS started
+      FROM machine_checks),
+b AS (SELECT m.check_id, arg_max(r, (r.ms, r.partition, r."offset")) AS r
+      FROM m JOIN r ON r.machine = m.machine AND r.ms <= m.ms GROUP BY 1)
+SELECT check_id, b.r.partition AS partition, b.r."offset" AS "offset", m.ms - b.r.ms AS age_ms,
+       CASE WHEN machine IS NULL OR started IS NULL THEN 'incomplete' WHEN b.r IS NULL THEN 'unseen'
+            WHEN started = b.r.started THEN 'same' WHEN started > b.r.ms AND started <= m.ms THEN 'restarted'
+            ELSE 'conflict' END AS verdict
+FROM m LEFT JOIN b USING (check_id)""")
+
+
+def reconcile_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed health checks against the last record that their machine had sent by then."""
+    return ops.reconcile_checks(read_table(spark, data_dir, "machine_checks"), _checks(spark, data_dir))
+
+
 FACTORY_DAILY_REPORT_SQL = _sql("""
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS report_date, lower(nfc_normalize(trim(factory))) AS factory,
        count(*) AS checks, count(DISTINCT lower(nfc_normalize(trim(serial)))) AS machines,

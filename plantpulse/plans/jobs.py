@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.health import HEALTH_DDL, HEALTH_FIELDS, encode_health
 from plantpulse.operators.events import event_records
 from plantpulse.operators.health import health_rejects
+from plantpulse.operators.heat import ALERT_SCHEMA
 from plantpulse.plans.checks import period_days_sql
 from plantpulse.plans.health import HEALTH_DECODE_CTE, health_records
 from plantpulse.plans.ticks import distinct_ticks
@@ -160,6 +161,24 @@ def uptime_latest(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                          "serial STRING, timestamp TIMESTAMP, lastStartedAt TIMESTAMP, days INT")
 
 
+def run_overheating_alerts(spark: SparkSession, records: DataFrame, run_dir: str) -> None:
+    q = jobs.start_overheating_alerts(records, f"{run_dir}/runs", f"{run_dir}/alerts", f"{run_dir}/checkpoints/alerts",
+                                      state_partitions=cluster_cores(spark))
+    q.awaitTermination()
+
+
+def read_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The alerts that stand after all checks so far."""
+    return read_upserted(spark, f"{run_dir}/alerts", ["serial", "day"], ALERT_SCHEMA).select("serial", F.inline("alerts"))
+
+
+def overheating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a machine kept reporting more than 80 degrees, raised from the stream."""
+    run_dir = new_run_folder(spark, "overheating")
+    run_overheating_alerts(spark, topic_stream(spark, data_dir, "healthchecks"), run_dir)
+    return read_alerts(spark, run_dir)
+
+
 def health_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the health-check topic into a typed table partitioned by record date."""
     run_dir = new_run_folder(spark, "health-load")
@@ -306,6 +325,15 @@ SELECT serial, timezone('UTC', ts) AS "timestamp", started AS "lastStartedAt",
        CAST({_period_days('sd', 'ed')} AS INT) AS days
 FROM u""")
 
+OVERHEATING_ALERTS_SQL = _health_sql("""
+, m AS (SELECT upper(trim(serial)) AS serial, timezone('UTC', "timestamp") AS ts, max(temperature) AS t
+        FROM valid GROUP BY 1, 2),
+s AS (SELECT *, lead(ts) OVER w AS following, count(*) FILTER (t <= 80) OVER w AS cooler
+      FROM m WINDOW w AS (PARTITION BY serial ORDER BY ts))
+SELECT serial, min(ts) AS started_at, list(ts ORDER BY ts)[3] AS alert_at, list(following ORDER BY ts)[-1] AS ended_at,
+       count(*) AS checks, max(t) AS max_temperature
+FROM s WHERE t > 80 GROUP BY serial, cooler HAVING count(*) >= 3""")
+
 HEALTH_TABLE_LOAD_SQL = _health_sql("""
 SELECT partition, "offset", timezone('UTC', "timestamp") AS "timestamp",
        CAST(timezone('UTC', "timestamp") AS DATE) AS record_date, key, event, factory, serial, type,

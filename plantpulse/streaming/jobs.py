@@ -24,8 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from plantpulse.functions.health import HEALTH_FIELDS
 from plantpulse.functions.times import as_date, epoch_ms, local_date, numeric_key, uptime_period
 from plantpulse.operators.health import checked_records, recovered_checks
+from plantpulse.operators.heat import alerts_by_day, day_runs, machine_days
 from plantpulse.sources.topics import RECORD_COLUMNS, RECORD_ID, drop_replays
-from plantpulse.streaming.sinks import BatchSink, as_sink, write_batch
+from plantpulse.streaming.sinks import BatchSink, as_sink, batch_path, read_upserted, upsert_sink, write_batch
 
 WINDOW = "10 seconds"
 WATERMARK = "1 day"
@@ -281,6 +282,37 @@ def start_uptime_latest(records: DataFrame, changelog_dir: str | BatchSink, chec
                   state_partitions, records.sparkSession)
 
 
+def start_overheating_alerts(records: DataFrame, runs_dir: str, alerts_dir: str, checkpoint: str,
+                             limit: float = 80, least: int = 3,
+                             trigger: dict | None = None, name: str | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
+    """Raise an alert for each stretch in which a machine sends ``least`` or more checks above ``limit``.
+
+    Checks count in the order of their own time, however late they arrive.
+    The job keeps two tables of latest rows (see
+    :func:`plantpulse.streaming.sinks.upsert_sink`): ``runs_dir`` has the hot
+    and other runs of each machine and day, and ``alerts_dir`` the alerts that
+    begin on it. A batch renews the runs of the days it has checks of, and
+    then the alerts of their machines, since a late check can join, split or
+    remove stretches that reach over several days.
+
+    Copies of a record add nothing to a day. A batch that is replayed writes
+    the same rows again to its own folders, so no alert is lost or repeated.
+    """
+    keys = ["serial", "day"]
+    keep_runs, keep_alerts = upsert_sink(runs_dir, keys), upsert_sink(alerts_dir, keys)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keep_runs(day_runs(batch.where(F.col("serial").isNotNull()), limit, least), batch_id)
+        machines = spark.read.parquet(batch_path(runs_dir, batch_id)).select("serial").distinct()
+        runs = read_upserted(spark, runs_dir, keys).join(machines, "serial", "left_semi")
+        keep_alerts(alerts_by_day(runs, least), batch_id)
+
+    return _start(machine_days(checked_records(records)).writeStream.outputMode("update").foreachBatch(write),
+                  checkpoint, trigger, name, state_partitions, records.sparkSession)
+
+
 def spread_dates(rows: DataFrame, files_per_date: int, rows_per_file: int) -> DataFrame:
     """Deal rows to tasks by ``record_date``, a date to ``files_per_date`` tasks or as many as its rows need.
 

@@ -16,6 +16,7 @@ from plantpulse.operators import fleet as ops
 from plantpulse.operators.arrival import arrival_lags, audit_offsets, count_repairs
 from plantpulse.operators.health import health_rejects
 from plantpulse.plans import fleet, jobs
+from plantpulse.sources.topics import read_topic_stream
 from plantpulse.streaming.sinks import read_batches
 from tests.support import assert_same, data_dir, duck
 
@@ -27,6 +28,9 @@ JOBS = [
     (jobs.reject_recovery_job, jobs.REJECT_RECOVERY_SQL),
     (fleet.count_repair_job, fleet.COUNT_REPAIR_SQL),
     (fleet.fleet_status_hourly, fleet.FLEET_STATUS_HOURLY_SQL),
+    (fleet.restart_storms, fleet.RESTART_STORMS_SQL),
+    (fleet.reconcile_checks, fleet.RECONCILE_CHECKS_SQL),
+    (jobs.overheating_alerts, jobs.OVERHEATING_ALERTS_SQL),
 ]
 UTC = dt.timezone.utc
 START = dt.datetime(2024, 1, 5, tzinfo=UTC)
@@ -211,3 +215,80 @@ def test_fleet_status_counts_every_machine_at_every_hour(spark):
     got = {((r["hour"].hour), r["status"]): r["machines"] for r in ops.hourly_status(table).collect()}
     assert got == {(1, "SHUT_DOWN"): 1, (2, "SHUT_DOWN"): 1, (3, "SHUT_DOWN"): 1, (4, "SHUT_DOWN"): 1, (4, "RUNNING"): 1,
                    (5, "RUNNING"): 2}
+
+
+def test_restart_storms_count_each_machine_once_in_every_window(spark):
+    r = random.Random(11)
+    minute = dt.timedelta(minutes=1)
+    starts = {(r.choice(["Oslo", " oslo", "Rome"]), r.choice("abcdefgh"), START + 0.5 * minute * r.randrange(-60, 60))
+              for _ in range(120)}
+    starts |= {("Edge", "a", START), ("Edge", "b", START + 10 * minute), ("Edge", "c", START - minute), ("Edge", "A", START + minute)}
+    rows = [(f, s, t, t) for f, s, t in starts] * 2 + [("Oslo", "late", START, START + minute)]
+    table = spark.createDataFrame(rows, "factory string, serial string, timestamp timestamp, lastStartedAt timestamp")
+    named = {(f.strip().lower(), s.lower(), t.replace(tzinfo=None)) for f, s, t in starts}
+    best, count = {}, defaultdict(int)
+    for f, _, t in named:
+        count[f, t.date()] += 1
+        machines = len({s for g, s, u in named if g == f and t <= u < t + 10 * minute})
+        best[f, t.date()] = max(best.get((f, t.date()), (0, 0)), (machines, -t.timestamp()))
+    got = {(x["factory"], x["start_date"]): (x["machines"], -x["from_at"].timestamp(), x["starts"])
+           for x in ops.restart_storms(table).collect()}
+    assert got == {k: (*v, count[k]) for k, v in best.items()}
+
+
+def test_checks_meet_the_last_record_before_them(spark):
+    hour, ms = dt.timedelta(hours=1), dt.timedelta(milliseconds=1)
+    sent = [("a", START, 0, 7, START - hour), (" A", START, 1, 2, START - 2 * hour), ("a", START + 30 * hour, 0, 9, START)]
+    asked = [(1, "A ", START - ms, START), (2, "a", START, START - 2 * hour), (3, "a", START + 29 * hour, START + hour),
+             (4, "a", START + 29 * hour, START + 30 * hour), (5, None, START, START), (6, "a", START + hour, None),
+             (7, "b", START, START), (8, "a", START + 30 * hour + 0.5 * ms, START + 0.5 * ms)]
+    decoded = spark.createDataFrame(sent * 2, "serial string, timestamp timestamp, partition int, offset long, lastStartedAt timestamp")
+    checks_ = spark.createDataFrame(asked, "check_id long, serial string, checked_at timestamp, lastStartedAt timestamp")
+    got = {x[0]: tuple(x)[1:] for x in ops.reconcile_checks(checks_, decoded).collect()}
+    h = 3_600_000
+    assert got == {1: (None, None, None, "unseen"), 2: (1, 2, 0, "same"), 3: (1, 2, 29 * h, "restarted"),
+                   4: (1, 2, 29 * h, "conflict"), 5: (None, None, None, "incomplete"), 6: (1, 2, h, "incomplete"),
+                   7: (None, None, None, "unseen"), 8: (0, 9, 0, "same")}
+
+
+def hot_runs(temperatures):
+    """Alerts of ``{(serial, time): temperature}``, one check after the other."""
+    alerts = set()
+    for serial in {s for s, _ in temperatures}:
+        times = sorted(t for s, t in temperatures if s == serial)
+        run = []
+        for t in [*times, None]:
+            if t is not None and temperatures[serial, t] > 80:
+                run.append(t)
+                continue
+            if len(run) >= 3:
+                alerts.add((serial, run[0], run[2], t, len(run), max(temperatures[serial, x] for x in run)))
+            run = []
+    return alerts
+
+
+def test_late_checks_correct_alerts_over_restarts(spark, tmp_path):
+    r = random.Random(2)
+    folder, run = str(tmp_path / "topic"), str(tmp_path / "run")
+    seen, offset = {}, 0
+    for batch in range(4):
+        rows = []
+        for _ in range(60):
+            # few checks a day, so that stretches last for several days
+            serial, at = r.choice(["a", "A ", "b"]), START + dt.timedelta(hours=8 * r.randrange(40))
+            temperature = r.choice([20, 80, 80.25, 90, 95, 95, 99])
+            value = {"event": "HEALTH_CHECK", "factory": "f", "serial": serial, "type": "WIND", "status": "RUNNING",
+                     "lastStartedAt": "2024-01-01T00:00:00.000Z", "temperature": temperature, "ipAddress": "1.2.3.4"}
+            rows += [(0, offset, at, None, json.dumps(value))] * r.randint(1, 2)
+            key = serial.strip().upper(), at.replace(tzinfo=None)
+            seen[key] = max(temperature, seen.get(key, 0))
+            offset += 1
+        rows.append((0, offset, START, None, "no health check"))
+        offset += 1
+        schema = "partition int, offset long, timestamp timestamp, key string, value string"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        # every run starts the job again on its checkpoint
+        jobs.run_overheating_alerts(spark, read_topic_stream(spark, folder), run)
+        alerts = [tuple(x) for x in jobs.read_alerts(spark, run).collect()]
+        assert len(alerts) == len(set(alerts)) and set(alerts) == hot_runs(seen)
+    assert any(a[2].date() > a[1].date() for a in alerts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 _SPOKEN = """transform(said, t -> struct(
     concat('<|', case when t.speaker = assistant then 'assistant'
@@ -25,7 +25,7 @@ _SPANS = """aggregate(spoken,
 def participant_views(turns: DataFrame, narrators: tuple[str, ...] = ("system",), part_turns: int = 200,
                       conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
                       text: str = "text") -> DataFrame:
-    """One row per conversation, participant and part: the dialogue from that participant's side.
+    """One row per conversation, participant, part and piece: the dialogue from that participant's side.
 
     In ``text`` the participant named in ``assistant`` speaks as the assistant
     and all others as users with a name; ``narrators`` keep their own role and
@@ -38,20 +38,25 @@ def participant_views(turns: DataFrame, narrators: tuple[str, ...] = ("system",)
     message, and a turn without a speaker belongs to a user named unknown.
     Turns without a conversation are left out, as are conversations in which
     only narrators speak. Every ``part_turns`` turn numbers begin a new
-    ``part``, so a very long conversation never stands in one row. The texts
-    of all parts in order, one after the other, are the whole view, and spans
-    count from the start of their part.
+    ``part``, and a part in which more turns share these numbers, or have
+    none, is cut into pieces of ``part_turns``. So a very long conversation
+    never stands in one row. The texts of all parts and pieces in order, one
+    after the other, are the whole view, and spans count from the start of
+    their piece.
     """
     rows = turns.where(F.col(conversation).isNotNull()).select(
         F.col(conversation).alias("conversation"), F.coalesce(F.col(turn).cast("long"), F.lit(-1)).alias("turn"),
         F.col(speaker).cast("string").alias("speaker"), F.col(text).alias("text"))
-    parts = (rows.groupBy("conversation", F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"))
+    numbered = rows.withColumn("part", F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)))
+    # repeated rows have one rank
+    rank = F.dense_rank().over(Window.partitionBy("conversation", "part").orderBy("turn", "speaker", "text"))
+    parts = (numbered.withColumn("piece", F.floor((rank - 1) / part_turns)).groupBy("conversation", "part", "piece")
              .agg(F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("said")))
     speakers = (rows.where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*narrators))
                 .select("conversation", F.col("speaker").alias("assistant")).distinct())
     return (parts.join(speakers, "conversation")
             .withColumn("narrators", F.array(*map(F.lit, narrators)).cast("array<string>"))
             .withColumn("spoken", F.expr(_SPOKEN))
-            .select(F.col("conversation").alias(conversation), "assistant", "part",
+            .select(F.col("conversation").alias(conversation), "assistant", "part", "piece",
                     F.expr("concat_ws('', transform(spoken, t -> concat(t.head, t.body, '<|end|>\\n')))").alias("text"),
                     F.expr(_SPANS).alias("mask"), F.size("said").cast("long").alias("n_turns")))

@@ -214,7 +214,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
     Repeated rows count as separate documents.
     """
     blocks = saved(docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-                   .mapInArrow(_align_blocks(byte_level, pieces), BLOCKS), "aligned-blocks")
+                   .mapInArrow(_align_blocks(byte_level, pieces), BLOCKS), "aligned-blocks", group_rows=1)
     asked = (blocks.select(F.col("block").alias("of_block"), F.explode(F.arrays_zip("pairs", "pair_docs")).alias("p"))
              .select("of_block", F.col("p.pairs").alias("pair"), F.col("p.pair_docs").alias("n")))
     counts = saved(asked.groupBy("pair").agg(F.sum("n").alias("count")), "pair-counts")

@@ -178,11 +178,11 @@ def score_texts(docs: DataFrame, role: Column, id_col: str = "doc_id", text_col:
     A task holds one block or one shard, or one text if that is larger.
     """
     blocks = saved(docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
-                               role.cast("int").alias("role")).mapInArrow(_block_rows, BLOCKS), "text-blocks")
+                               role.cast("int").alias("role")).mapInArrow(_block_rows, BLOCKS), "text-blocks", group_rows=1)
     size = blocks.agg(F.sum("bytes")).first()[0] or 0
     bits = max(5, (size // SHARD_BYTES).bit_length())
     asked = blocks.mapInArrow(_ask(bits), "shard int, block long, role int, keys binary, counts binary")
-    answers = saved(asked.groupBy("shard").applyInArrow(_answer, ANSWERS), "word-counts")
+    answers = saved(asked.groupBy("shard").applyInArrow(_answer, ANSWERS), "word-counts", group_rows=64)
     words, tokens = (x or 0 for x in answers.agg(F.sum("words"), F.sum("tokens")).first())
 
     def summarise(key, block: pa.Table, answer: pa.Table) -> pa.Table:

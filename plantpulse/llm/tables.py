@@ -16,15 +16,21 @@ from plantpulse.session import new_run_folder
 STEP_BYTES = 8 << 20
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
     executor costs no recomputation of what came before.
+
+    Readers load up to a whole row group at once. Tables with rows of
+    megabytes therefore set ``group_rows``, the most rows of a group.
     """
     spark = df.sparkSession
     path = new_run_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    if group_rows:
+        writer = writer.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -10,6 +10,8 @@ from plantpulse.sources.topics import RECORD_ID
 
 #: A record more than this far behind an earlier one is lost to a count that keeps windows for a day.
 RETENTION_MS = 86_400_000
+#: Records that one task sorts, about; a task holds them in memory.
+TASK_RECORDS = 250_000
 
 
 def arrival_lags(records: DataFrame, by: tuple[str, ...] = (), span: int = 100_000) -> DataFrame:
@@ -21,7 +23,8 @@ def arrival_lags(records: DataFrame, by: tuple[str, ...] = (), span: int = 100_0
     Topics can have few partitions with very many records. So the greatest
     time is first found for every ``span`` offsets, then carried from one
     span to the next, and only then followed within each span, which never
-    holds more than ``span`` records. All steps on records share one exchange.
+    holds more than ``span`` records. All steps on records share one exchange,
+    to as many tasks as the number of records needs, which is counted first.
     """
     part, place = [*by, "partition"], [*by, "partition", "_span"]
     rows = records.select(*by, *RECORD_ID, epoch_ms("timestamp").alias("timestamp_ms"),
@@ -29,7 +32,9 @@ def arrival_lags(records: DataFrame, by: tuple[str, ...] = (), span: int = 100_0
     before = Window.partitionBy(*part).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     earlier = (rows.groupBy(*place).agg(F.max("timestamp_ms").alias("_greatest"))
                .select(*place, F.max("_greatest").over(before).alias("_earlier")))
-    unique = (rows.repartition(*place).groupBy(*place, "offset")
+    # a number of tasks that is given is kept; Spark would merge others until few are left, however many records they get
+    tasks = max(1, -(-records.count() // TASK_RECORDS))
+    unique = (rows.repartition(tasks, *place).groupBy(*place, "offset")
               .agg(F.min("timestamp_ms").alias("timestamp_ms"), F.count(F.lit(1)).alias("rows")))
     within = Window.partitionBy(*place).orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     followed = unique.withColumn("_within", F.max("timestamp_ms").over(within)).join(earlier, place)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.text import compare_form
 from plantpulse.functions.times import parse_rolling_timestamp
+from plantpulse.operators import arrival
 from plantpulse.operators import fleet as ops
 from plantpulse.operators.arrival import arrival_lags, audit_offsets, count_repairs
 from plantpulse.operators.health import health_rejects
@@ -65,6 +66,17 @@ def test_lags_follow_offsets_when_one_partition_holds_most_records(spark, span):
     assert repairs == sum(x["expired"] for x in audit.values())
 
 
+def test_more_records_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(arrival, "TASK_RECORDS", 100, raising=False)
+    records = spark.createDataFrame([(0, o, START) for o in range(2000)], "partition int, offset long, timestamp timestamp")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # a join of so few rows would send them all to one task
+    try:
+        tasks = arrival_lags(records, span=10).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(t["count"] for t in tasks) == 2000 and max(t["count"] for t in tasks) <= 400
+
+
 def test_a_lag_of_exactly_the_retention_is_not_expired(spark):
     rows = [(0, 0, START), (0, 1, START - dt.timedelta(days=1)), (0, 2, START - dt.timedelta(days=1, milliseconds=1))]
     records = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp")

@@ -38,9 +38,9 @@ def participant_views(turns: DataFrame, narrators: tuple[str, ...] = ("system",)
     message, and a turn without a speaker belongs to a user named unknown.
     Turns without a conversation are left out, as are conversations in which
     only narrators speak. Every ``part_turns`` turn numbers begin a new
-    ``part``, and a part in which more turns share these numbers, or have
-    none, is cut into pieces of ``part_turns``. So a very long conversation
-    never stands in one row. The texts of all parts and pieces in order, one
+    ``part``. Two speakers may share each number; a part in which still more
+    turns do, or have none, is cut into pieces of ``part_turns``. So a very
+    long conversation never stands in one row. The texts of all parts and pieces in order, one
     after the other, are the whole view, and spans count from the start of
     their piece.
     """
@@ -49,8 +49,11 @@ def participant_views(turns: DataFrame, narrators: tuple[str, ...] = ("system",)
         F.col(speaker).cast("string").alias("speaker"), F.col(text).alias("text"))
     numbered = rows.withColumn("part", F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)))
     # repeated rows have one rank
-    rank = F.dense_rank().over(Window.partitionBy("conversation", "part").orderBy("turn", "speaker", "text"))
-    parts = (numbered.withColumn("piece", F.floor((rank - 1) / part_turns)).groupBy("conversation", "part", "piece")
+    part = Window.partitionBy("conversation", "part")
+    ranked = numbered.withColumn("rank", F.dense_rank().over(part.orderBy("turn", "speaker", "text")))
+    crowded = F.max("rank").over(part) > 2 * part_turns
+    piece = F.when(crowded, F.floor((F.col("rank") - 1) / part_turns)).otherwise(F.lit(0).cast("long"))
+    parts = (ranked.withColumn("piece", piece).groupBy("conversation", "part", "piece")
              .agg(F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("said")))
     speakers = (rows.where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*narrators))
                 .select("conversation", F.col("speaker").alias("assistant")).distinct())
